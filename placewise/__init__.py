@@ -1,3 +1,10 @@
 """Clean, explore and model end-of-match player statistics on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Ship this package's few task functions with the tasks, so that executors need not install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,9 @@
 """Aggregates whose answer must not depend on the order in which rows are added up."""
 
-from pyspark.sql import Column
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # 24 decimals leave any rounding far below the precision of a double; 14 digits remain for totals.
@@ -8,33 +11,43 @@ EXACT = "decimal(38,24)"
 EXACT_LIMIT = 1e14
 
 
-def exact(value: Column) -> Column:
-    """The decimal number that a double was written as; null if it is too large."""
-    return value.try_cast(EXACT)
+@dataclass(frozen=True)
+class Combined:
+    """A formula of several aggregates that can stand in for one, in ``agg`` or over a window."""
 
+    formula: Callable[..., Column]
+    aggregates: Sequence[Column]
 
-def exact_ratio(numerator: Column, denominator: Column | str) -> Column:
-    """A ratio of integers, precise enough for ``exact_mean``; null when the denominator is 0."""
-    return F.try_divide(exact(numerator), denominator)
+    def alias(self, name: str) -> Column:
+        """The named result, for ``agg``."""
+        return self.formula(*self.aggregates).alias(name)
+
+    def over(self, window: WindowSpec) -> Column:
+        """The result over a window."""
+        return self.formula(*(aggregate.over(window) for aggregate in self.aggregates))
 
 
-def _decimal_sum(value: Column) -> Column:
-    return F.when(F.max(F.abs(value)) < EXACT_LIMIT, F.try_sum(exact(value)))
+Aggregate = Column | Combined
 
 
-def exact_sum(value: Column) -> Column:
-    """The sum in decimal arithmetic, as a double. Totals of 1e14 or more are added as doubles."""
-    return F.coalesce(_decimal_sum(value).cast("double"), F.sum(value.cast("double")))
+def exact_ratio(numerator: Column, denominator: Column | str) -> Column:
+    """A ratio of integers, precise enough for ``exact_mean``; null when the denominator is 0."""
+    return F.try_divide(numerator.cast(EXACT), denominator)
 
 
-def exact_mean(value: Column) -> Column:
+def exact_mean(value: Column) -> Combined:
     """The mean in decimal arithmetic, as a double. Totals of 1e14 or more are added as doubles.
 
     Means that are equal on paper, like those of (0.1, 0.2) and (0.15), become the very same
     double and so tie when ranked. Whole numbers and halves add up exactly with plain ``avg``.
     """
-    in_decimals = F.try_divide(_decimal_sum(value), F.count(value))
-    return F.coalesce(in_decimals.cast("double"), F.avg(value.cast("double")))
+
+    def mean(total: Column, count: Column, largest: Column, in_doubles: Column) -> Column:
+        in_decimals = F.when(largest < EXACT_LIMIT, F.try_divide(total, count).cast("double"))
+        return F.coalesce(in_decimals, in_doubles)
+
+    total, in_doubles = F.try_sum(value.try_cast(EXACT)), F.avg(value.cast("double"))
+    return Combined(mean, (total, F.count(value), F.max(F.abs(value)), in_doubles))
 
 
 def pearson(x: Column, y: Column) -> Column:

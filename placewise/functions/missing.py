@@ -26,6 +26,11 @@ def any_missing(fields: Iterable[StructField]) -> Column:
     return reduce(operator.or_, map(is_missing, fields))
 
 
+def none_null(*columns: str) -> Column:
+    """True where none of the columns is null."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def known(value: Column | str) -> Column:
     """The number as a double, with null in place of NaN."""
     return F.nanvl(value, F.lit(None).cast("double"))

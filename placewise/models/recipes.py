@@ -103,8 +103,8 @@ class Recipe:
 
 
 # MLlib gives a booster's first tree full weight, so even a small learning rate needs few trees.
-DEFAULT_BOOSTING = Recipe("boosted", {"n_estimators": 20, "max_depth": 5, "learning_rate": 0.2})
-QUICK_BOOSTING = DEFAULT_BOOSTING.with_params(n_estimators=8, learning_rate=0.3)
+DEFAULT_BOOSTING = Recipe("boosted", {"n_estimators": 10, "max_depth": 5, "learning_rate": 0.35})
+UNSCALED_BOOSTING = replace(DEFAULT_BOOSTING, scaling=False)
 
 # The tuned presets.
 ROW_SAMPLED_BOOSTING = Recipe(

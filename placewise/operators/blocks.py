@@ -5,14 +5,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, cloudpickle
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
-import placewise
-
-# Ship this package's functions with the tasks, so that executors need not have it installed.
-cloudpickle.register_pickle_by_value(placewise)
-
 MERGE_FAN_IN = 64
 
 

@@ -3,8 +3,8 @@
 Windows are the cheapest way to compute these, but they put each group into one task. ``per_group``
 therefore splits the table once and runs the same calculation on both parts:
 
-* ordinary groups are shuffled by their key and handled with windows (``OrdinaryGroups``);
-* hot groups stay spread over the cluster and are handled with aggregates (``HotGroups``).
+* small groups are shuffled by their key, once, and handled with windows (``SmallGroups``);
+* hot groups stay spread over the cluster and are handled with aggregates (``SpreadGroups``).
 
 A calculation is written once, against ``Groups``::
 
@@ -18,25 +18,29 @@ A row with a null key belongs to no group: it is kept, and what it would get fro
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.functions.scalars import any_of, named
+from placewise.functions.aggregates import Aggregate
+from placewise.functions.missing import none_null
+from placewise.functions.scalars import named
 from placewise.operators.ordering import with_ordinal, with_running_total
-from placewise.operators.skew import find_hot_keys, lookup_join
+from placewise.operators.skew import HotKeys, lookup_join
+from placewise.operators.wide_ranks import rank_small_groups
 from placewise.runtime import checkpoint
 
-
-def _present(*columns: str) -> Column:
-    return ~any_of(map(F.isnull, columns))
+MAX_BROADCAST_CELLS = 2_000_000
 
 
 @dataclass(frozen=True)
 class Groups(ABC):
-    """The operations within groups that a calculation passed to ``per_group`` can use."""
+    """The operations within groups that a calculation passed to ``per_group`` can use.
+
+    An aggregate is one call such as ``F.max("kills")``, or a ``Combined`` of several.
+    """
 
     key: str
     subgroup: str | None = None
@@ -48,22 +52,18 @@ class Groups(ABC):
             raise ValueError("name the subgroup column when calling per_group")
         return [self.key, self.subgroup]
 
-    @abstractmethod
-    def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Give every row aggregates of its group; each is one call such as ``F.max("kills")``."""
+    def attach(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
+        """Give every row aggregates of its group."""
+        return self._attach(rows, [self.key], aggregates)
 
-    @abstractmethod
-    def attach_subgroup(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Like ``attach``, over the row's subgroup."""
+    def attach_subgroup(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
+        """Give every row aggregates of its subgroup."""
+        return self._attach(rows, self.subgroup_keys, aggregates)
 
     @abstractmethod
-    def subgroups(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+    def subgroups(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         """One row of aggregates per subgroup."""
 
-    @abstractmethod
-    def join_subgroups(self, rows: DataFrame, subgroups: DataFrame) -> DataFrame:
-        """Give every row the columns of its subgroup's row in ``subgroups``."""
-
     @abstractmethod
     def number(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Add ``ordinal``, the row's position from 1 in its group by an order without ties."""
@@ -81,94 +81,124 @@ class Groups(ABC):
 
         Equal values share the mean of their positions. A row takes ``weight`` positions (one by
         default), so a leading row of weight four ranks 2.5. A null value takes none and ranks
-        null. Each combination of the ``by`` columns is ranked separately.
+        null; mask NaN beforehand. Each combination of the ``by`` columns is ranked separately.
         """
 
-    def rank_subgroups(self, subgroups: DataFrame, weight: str) -> DataFrame:
-        """Rank subgroups on every statistic they carry, adding ``<statistic>_place`` for each.
+    @abstractmethod
+    def standings(
+        self,
+        rows: DataFrame,
+        of_group: Mapping[str, Aggregate],
+        of_subgroup: Mapping[str, Aggregate],
+        places: Mapping[str, Column],
+    ) -> DataFrame:
+        """Attach aggregates of both levels, and rank the subgroups on any number of formulas.
 
-        The statistics are stacked into one column, so one sort serves any number of them.
+        Each of ``places`` is a formula of those aggregates. A subgroup takes as many positions as
+        it has rows, and each of its rows gets the place, as in ``rank``.
         """
-        kept = [*self.subgroup_keys, weight]
-        statistics = [name for name in subgroups.columns if name not in kept]
-        values = F.array(*statistics).cast("array<double>")
-        stacked = subgroups.select(*kept, F.posexplode(values).alias("statistic", "value"))
-        ranked = self.rank(stacked, "value", "place", weight, by=["statistic"])
-        unstacked = {}
-        for position, name in enumerate(statistics):
-            is_this = F.col("statistic") == position
-            unstacked[name] = F.max(F.when(is_this, F.col("value")))
-            unstacked[f"{name}_place"] = F.max(F.when(is_this, F.col("place")))
-        return ranked.groupBy(*kept).agg(*named(unstacked))
-
-
-class OrdinaryGroups(Groups):
-    """Groups that fit a task. All operations share one partitioning, by the group key."""
 
-    @staticmethod
-    def _over(rows: DataFrame, keys: list[str], aggregates: dict[str, Column]) -> DataFrame:
-        window, in_group = Window.partitionBy(*keys), _present(*keys)
-        return rows.withColumns(
-            {name: F.when(in_group, value.over(window)) for name, value in aggregates.items()}
-        )
+    @abstractmethod
+    def _attach(
+        self, rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Aggregate]
+    ) -> DataFrame:
+        """Give every row aggregates of the rows that share its ``keys``."""
 
-    def attach(self, rows, **aggregates):
-        return self._over(rows, [self.key], aggregates)
 
-    def attach_subgroup(self, rows, **aggregates):
-        return self._over(rows, self.subgroup_keys, aggregates)
+class SmallGroups(Groups):
+    """Groups that are known to fit a task. All operations share one shuffle, by the group key."""
 
     def subgroups(self, rows, **aggregates):
         members = rows.dropna(subset=self.subgroup_keys).repartition(self.key)
         return members.groupBy(*self.subgroup_keys).agg(*named(aggregates))
 
-    def join_subgroups(self, rows, subgroups):
-        return rows.join(subgroups.hint("merge"), self.subgroup_keys, "left")
-
     def number(self, rows, order):
         position = F.row_number().over(Window.partitionBy(self.key).orderBy(*order))
-        return rows.withColumn("ordinal", F.when(_present(self.key), position.cast("long")))
+        return rows.withColumn("ordinal", F.when(none_null(self.key), position.cast("long")))
 
     def rank(self, rows, value, name, weight=None, by=()):
         positions = F.sum(weight or F.lit(1))
         down_to_here = Window.partitionBy(self.key, *by).orderBy(F.desc(value))
         ties = down_to_here.rangeBetween(Window.currentRow, Window.currentRow)
         place = positions.over(down_to_here) - (positions.over(ties) - 1) / 2
-        return rows.withColumn(name, F.when(_present(self.key, *by, value), place))
-
-
-class HotGroups(Groups):
-    """At most ``MAX_HOT_KEYS`` groups of any size. No operation gathers one in a single task."""
+        return rows.withColumn(name, F.when(none_null(self.key, *by, value), place))
+
+    def standings(self, rows, of_group, of_subgroup, places):
+        # Subgroups first: their sort order also serves the groups and the ranking.
+        described = self.attach(self.attach_subgroup(rows, **of_subgroup), **of_group)
+        no_values = F.array_repeat(F.lit(None), len(places))
+        values = F.when(none_null(*self.subgroup_keys), F.array(*places.values())).otherwise(no_values)
+        ranked = rank_small_groups(described, self.key, values, "_places")
+        return ranked.select(*described.columns, *_unpacked(places))
+
+    def _attach(self, rows, keys, aggregates):
+        window, is_member = Window.partitionBy(*keys), none_null(*keys)
+        return rows.withColumns(
+            {name: F.when(is_member, value.over(window)) for name, value in aggregates.items()}
+        )
 
-    def attach(self, rows, **aggregates):
-        per_hot_key = checkpoint(rows.groupBy(self.key).agg(*named(aggregates)))
-        return rows.join(F.broadcast(per_hot_key), self.key, "left")
 
-    def attach_subgroup(self, rows, **aggregates):
-        return self.join_subgroups(rows, self.subgroups(rows, **aggregates))
+class SpreadGroups(Groups):
+    """Groups of any size. Rows are aggregated where they lie, and the results joined back."""
 
     def subgroups(self, rows, **aggregates):
-        members = rows.dropna(subset=self.subgroup_keys)
-        return checkpoint(members.groupBy(*self.subgroup_keys).agg(*named(aggregates)))
-
-    def join_subgroups(self, rows, subgroups):
-        return lookup_join(rows, subgroups, self.subgroup_keys)
+        return self._summary(rows, self.subgroup_keys, aggregates).drop("_rows")
 
     def number(self, rows, order):
         numbered = with_ordinal(rows, order, by=[self.key])
-        return numbered.withColumn("ordinal", F.when(_present(self.key), F.col("ordinal")))
+        return numbered.withColumn("ordinal", F.when(none_null(self.key), F.col("ordinal")))
 
     def rank(self, rows, value, name, weight=None, by=()):
         ranking = [self.key, *by]
         distinct_values = (
-            rows.where(_present(*ranking, value))
+            rows.where(none_null(*ranking, value))
             .groupBy(*ranking, value)
-            .agg(F.sum(weight or F.lit(1)).alias("_tied"))
+            .agg(F.sum(weight or F.lit(1)).alias("_rows"))
         )
-        places = with_running_total(distinct_values, [F.desc(value)], F.col("_tied"), ranking)
-        place = F.col("weight_before") + (F.col("_tied") + 1) / 2
-        places = checkpoint(places.select(*ranking, value, place.alias(name)))
-        return lookup_join(rows, places, [*ranking, value])
+        totals = with_running_total(distinct_values, [F.desc(value)], F.col("_rows"), ranking)
+        place = F.col("weight_before") + (F.col("_rows") + 1) / 2
+        places = checkpoint(totals.select(*distinct_values.columns, place.alias(name)))
+        return self._join_back(rows, places, [*ranking, value])
+
+    def standings(self, rows, of_group, of_subgroup, places):
+        keys = self.subgroup_keys
+        groups = self._summary(rows, [self.key], of_group)
+        subgroups = self._summary(rows, keys, of_subgroup)
+
+        # Stacked into one column, all formulas are ranked by the same few stages.
+        values = F.array(*places.values()).cast("array<double>")
+        stacked = self._join_back(subgroups, groups, [self.key]).select(
+            *keys, "_rows", F.posexplode(values).alias("_formula", "_value")
+        )
+        ranked = self.rank(stacked.dropna(), "_value", "_place", weight="_rows", by=["_formula"])
+        one_per_formula = F.map_from_entries(F.collect_list(F.struct("_formula", "_place")))
+        unstacked = ranked.groupBy(*keys).agg(one_per_formula.alias("_places"))
+        placed = subgroups.join(unstacked, keys, "left").select(*subgroups.columns, *_unpacked(places))
+        return self._join_back(self._join_back(rows, checkpoint(placed), keys), groups, [self.key])
+
+    def _attach(self, rows, keys, aggregates):
+        return self._join_back(rows, self._summary(rows, keys, aggregates), keys)
+
+    @staticmethod
+    def _summary(
+        rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Aggregate]
+    ) -> DataFrame:
+        """A stored row per key with its aggregates and its number of ``_rows``."""
+        grouped = rows.dropna(subset=list(keys)).groupBy(*keys)
+        return checkpoint(grouped.agg(F.count("*").alias("_rows"), *named(aggregates)))
+
+    @staticmethod
+    def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Broadcast a stored summary if it proves small, and else only its hottest keys."""
+        if summary.count() * len(summary.columns) <= MAX_BROADCAST_CELLS:
+            return rows.join(F.broadcast(summary.drop("_rows")), list(keys), "left")
+        hot = HotKeys.find(summary, keys, weight="_rows")
+        return lookup_join(rows, summary.drop("_rows"), keys, hot=hot)
+
+
+def _unpacked(names: Iterable[str]) -> list[Column]:
+    places = F.col("_places")
+    return [places[position].alias(name) for position, name in enumerate(names)]
 
 
 Calculation = Callable[[DataFrame, Groups], DataFrame]
@@ -181,12 +211,16 @@ def per_group(
     subgroup: str | None = None,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Run a calculation that never looks across groups, whatever their sizes.
+    """Run a calculation that never looks across groups, without giving one task a hot group.
 
     Group sizes are counted on ``rows``, or on ``sized_by`` if a cheaper table has them.
     """
-    hot = find_hot_keys(rows if sized_by is None else sized_by, [key])
-    if hot is None:
-        return calculate(rows, OrdinaryGroups(key, subgroup))
-    ordinary = calculate(rows.where(~hot), OrdinaryGroups(key, subgroup))
-    return ordinary.unionByName(calculate(checkpoint(rows.where(hot)), HotGroups(key, subgroup)))
+    small, spread = SmallGroups(key, subgroup), SpreadGroups(key, subgroup)
+    hot = HotKeys.find(rows if sized_by is None else sized_by, [key])
+    if not hot:
+        return calculate(rows, small)
+    if not hot.lists_all:
+        return calculate(rows, spread)
+    # The hot rows are read several times, so they are set aside instead of searched for again.
+    hot_rows = checkpoint(rows.where(hot.rows))
+    return calculate(rows.where(~hot.rows), small).unionByName(calculate(hot_rows, spread))

@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task, and joining without shuffling them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,41 +11,64 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the rows of hot keys, or None if no key is hot. Reads only ``keys``.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the keys with more than ``spark.placewise.hotKeyRows`` rows.
 
-    A key is hot if it has more than ``spark.placewise.hotKeyRows`` rows and is among the
-    ``MAX_HOT_KEYS`` largest. So a table with a row per hot key is small enough to broadcast, and
-    any other key has few rows or less than one part in ``MAX_HOT_KEYS`` of the table. The
-    predicate only chooses between two exact ways of computing a result.
+    At most the ``MAX_HOT_KEYS`` largest are listed, so a table with one row for each can be
+    broadcast. The list never changes a result; it only chooses between exact ways to compute it.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fingerprint = F.xxhash64(*keys)
-    hottest = (
-        rows.groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") > threshold)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return fingerprint.isin([key.fingerprint for key in hottest]) if hottest else None
+
+    keys: Sequence[str]
+    hashes: Sequence[int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "HotKeys":
+        """Count the ``keys`` of ``rows``, each of which may stand for ``weight`` rows."""
+        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        hottest = (
+            rows.groupBy(F.xxhash64(*keys).alias("hash"))
+            .agg(F.sum(weight or F.lit(1)).alias("size"))
+            .where(F.col("size") > limit)
+            .orderBy(F.desc("size"))
+            .take(MAX_HOT_KEYS)
+        )
+        return cls(keys, [key.hash for key in hottest])
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    @property
+    def lists_all(self) -> bool:
+        """Whether every key that is not listed is known to be small."""
+        return len(self.hashes) < MAX_HOT_KEYS
+
+    @property
+    def rows(self) -> Column:
+        """True for the rows of the listed keys."""
+        return F.xxhash64(*self.keys).isin(list(self.hashes))
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, however skewed ``rows`` is.
 
     Rows of hot keys stay in their partitions and meet a broadcast of just those keys' entries.
-    The others take an ordinary join. ``how`` is left, inner, left_semi or left_anti.
+    The others take an ordinary join, in which a key has few rows or less than one part in
+    ``MAX_HOT_KEYS`` of them. ``how`` is left, inner, left_semi or left_anti.
     """
     keys = list(keys)
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides")
-    hot = find_hot_keys(rows, keys)
-    if hot is None:
+    hot = HotKeys.find(rows, keys) if hot is None else hot
+    if not hot:
         return rows.join(table, keys, how)
-    in_place = rows.where(hot).join(F.broadcast(table.where(hot)), keys, how)
-    return rows.where(~hot).join(table, keys, how).unionByName(in_place)
+    in_place = rows.where(hot.rows).join(F.broadcast(table.where(hot.rows)), keys, how)
+    return rows.where(~hot.rows).join(table, keys, how).unionByName(in_place)

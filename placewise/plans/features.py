@@ -13,12 +13,7 @@ from placewise.operators.ranges import column_ranges, scale_to_ranges
 from placewise.plans.repairs import count_gaps
 from placewise.players.full_features import features_for_scoring, features_for_training
 from placewise.players.light_features import analyst_table, compact_table
-from placewise.players.match_features import (
-    COMPARED_MEASURES,
-    adjusted_for_size,
-    relative_to_match,
-    with_match_means,
-)
+from placewise.players.match_features import COMPARED_MEASURES, adjusted_for_size, match_means
 from placewise.players.matches import per_match
 from placewise.players.modes import MODE_WORDS
 from placewise.players.row_features import own_row_features
@@ -49,14 +44,14 @@ def match_relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide each player's measures by the match's mean, and their damage by its total."""
 
     def calculate(rows: DataFrame, matches: Groups) -> DataFrame:
-        rows = with_match_means(rows, matches, COMPARED_MEASURES)
-        return matches.attach(rows, match_damage=F.sum(known("damage_dealt")))
+        damage = F.sum(known("damage_dealt"))
+        return matches.attach(rows, **match_means(COMPARED_MEASURES), match_damage=damage)
 
     players = training_players(spark, data_dir).select(*IDS, *COMPARED_MEASURES)
     return per_match(players, calculate).select(
         "player_id",
         "match_id",
-        *named(relative_to_match(COMPARED_MEASURES)),
+        *(F.try_divide(known(m), f"{m}_match_mean").alias(f"{m}_per") for m in COMPARED_MEASURES),
         or_zero(F.try_divide("damage_dealt", "match_damage")).alias("damage_share"),
     )
 
@@ -65,8 +60,8 @@ def size_adjusted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjust measures for the size of the match or team, so that small and full games compare."""
 
     def calculate(rows: DataFrame, matches: Groups) -> DataFrame:
-        rows = matches.attach(rows, match_rows=F.count("*"))
-        return matches.attach_subgroup(rows, team_size=F.count("*"))
+        rows = matches.attach_subgroup(rows, team_size=F.count("*"))
+        return matches.attach(rows, match_rows=F.count("*"))
 
     sized = per_match(training_players(spark, data_dir), calculate)
     return sized.select("player_id", "match_rows", "team_size", *named(adjusted_for_size()))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.functions.missing import known
-from placewise.functions.scalars import any_of, as_rows, double
+from placewise.functions.missing import known, none_null
+from placewise.functions.scalars import as_rows, double
 from placewise.operators.frequencies import frequent_values, value_counts
 from placewise.operators.ordering import first_rows
 from placewise.operators.profile import describe, profile_columns
@@ -96,7 +96,7 @@ def approx_mode_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the matches, teams and players of each game mode from fixed-size sketches."""
 
     def distinct(*keys: str) -> Column:
-        identity = F.when(~any_of(map(F.isnull, keys)), F.xxhash64(*keys))
+        identity = F.when(none_null(*keys), F.xxhash64(*keys))
         return F.hll_sketch_estimate(F.hll_sketch_agg(identity, SKETCH_BITS))
 
     return (

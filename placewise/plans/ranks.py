@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.functions.aggregates import exact_mean, exact_ratio, exact_sum
+from placewise.functions.aggregates import exact_mean, exact_ratio
 from placewise.functions.missing import finite
 from placewise.functions.scalars import as_rows
 from placewise.operators.groups import Groups, per_group
@@ -36,12 +36,14 @@ def team_stat_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         teams = matches.subgroups(
             players,
             team_size=F.count("*"),
-            team_mean=F.array(*map(team_mean, COMPARED_MEASURES)),
-            team_max=F.array(*map(team_max, COMPARED_MEASURES)),
-        ).withColumn("feature", F.lit(list(COMPARED_MEASURES)))
-        statistics = teams.select(
-            *TEAM, "team_size", F.inline(F.arrays_zip("feature", "team_mean", "team_max"))
+            **{f"{measure}_mean": team_mean(measure) for measure in COMPARED_MEASURES},
+            **{f"{measure}_max": team_max(measure) for measure in COMPARED_MEASURES},
         )
+        per_measure = as_rows(
+            {"feature": m, "team_mean": F.col(f"{m}_mean"), "team_max": F.col(f"{m}_max")}
+            for m in COMPARED_MEASURES
+        )
+        statistics = teams.select(*TEAM, "team_size", per_measure)
         for value, place in (("team_mean", "mean_place"), ("team_max", "max_place")):
             statistics = matches.rank(statistics, value, place, "team_size", by=["feature"])
         return statistics.select(
@@ -60,7 +62,7 @@ def team_relative_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
             players.dropna(),
             team_size=F.count("*"),
             damage_mean=team_mean("damage_dealt"),
-            damage=exact_sum(F.col("damage_dealt")),
+            damage=F.sum("damage_dealt"),
             headshot_rate=exact_mean(F.zeroifnull(exact_ratio(F.col("headshot_kills"), "kills"))),
             revives_per=F.sum("revives") / size_squared,
             team_kills_per=F.sum("team_kills") / size_squared,
@@ -91,7 +93,7 @@ def order_ranks_in_customer(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("line_count"),
             exact_mean(price).alias("price_mean"),
             F.max(price).alias("price_max"),
-            exact_sum(price).alias("spent"),
+            F.sum(price).alias("spent"),
             F.count(price).alias("priced"),
         )
     )

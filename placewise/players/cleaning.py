@@ -62,9 +62,14 @@ def in_possible_matches(players: DataFrame, matches: Groups) -> DataFrame:
     return sized.where(is_possible_match()).drop("max_kills")
 
 
+def sound_rows(players: DataFrame) -> DataFrame:
+    """The rows that pass the first two stages, which judge each row on its own."""
+    return players.dropna().where(~is_outlier())
+
+
 def trusted(players: DataFrame, matches: Groups) -> DataFrame:
     """The rows that pass all three stages, with ``match_rows`` counted over them."""
-    return in_possible_matches(players.dropna().where(~is_outlier()), matches)
+    return in_possible_matches(sound_rows(players), matches)
 
 
 def clean(players: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placewise.functions.aggregates import exact_mean
+from placewise.functions.aggregates import Aggregate, exact_mean
 from placewise.functions.missing import is_floating, known
-from placewise.operators.groups import Groups
 from placewise.schema import MEASURES, PLAYERS
 
 # Ratings, the last place and friendly fire say nothing about how a team played against the others.
@@ -15,7 +14,7 @@ NOT_COMPARED = ("kill_points", "max_place", "rank_points", "team_kills", "win_po
 COMPARED_MEASURES = tuple(name for name in MEASURES if name not in NOT_COMPARED)
 
 
-def team_mean(measure: str) -> Column:
+def team_mean(measure: str) -> Aggregate:
     """The aggregate for a measure's mean, exact enough for equal means to tie."""
     return exact_mean(known(measure)) if is_floating(PLAYERS[measure]) else F.avg(measure)
 
@@ -25,14 +24,9 @@ def team_max(measure: str) -> Column:
     return F.max(known(measure))
 
 
-def with_match_means(players: DataFrame, matches: Groups, measures: Iterable[str]) -> DataFrame:
-    """Add ``<measure>_match_mean`` for each measure."""
-    return matches.attach(players, **{f"{m}_match_mean": F.avg(known(m)) for m in measures})
-
-
-def relative_to_match(measures: Iterable[str]) -> dict[str, Column]:
-    """``<measure>_per``, the measure over its match mean, for rows of ``with_match_means``."""
-    return {f"{m}_per": F.try_divide(known(m), f"{m}_match_mean") for m in measures}
+def match_means(measures: Iterable[str]) -> dict[str, Column]:
+    """The aggregate ``<measure>_match_mean`` for each measure."""
+    return {f"{measure}_match_mean": F.avg(known(measure)) for measure in measures}
 
 
 def adjusted_for_size() -> dict[str, Column]:

@@ -20,6 +20,11 @@ def total_distance() -> Column:
     return F.col("ride_distance") + F.col("walk_distance") + F.col("swim_distance")
 
 
+def large_map() -> Column:
+    """1 if the match lasted as long as those on the large maps do, else 0; null if unknown."""
+    return (F.col("match_duration") >= LARGE_MAP_SECONDS).cast("int")
+
+
 def is_crawling() -> Column:
     """The cautious style of play that tends to last: well boosted, fighting from mid-range."""
     return (
@@ -46,6 +51,6 @@ def own_row_features() -> dict[str, Column]:
         "skill_rate": F.try_divide(skill, "kills"),
         # Kills per headshot. The share of kills that were headshots is called headshot_rate.
         "headshotrate": F.try_divide("kills", "headshot_kills"),
-        "large_map": (F.col("match_duration") >= LARGE_MAP_SECONDS).cast("int"),
+        "large_map": large_map(),
         "crawling": flag(is_crawling()),
     }

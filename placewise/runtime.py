@@ -13,8 +13,10 @@ MAX_CONCURRENT_JOBS = 6
 
 # These only make jobs cheaper. Every result is the same in a session without them.
 TUNING = {
-    # Players and teams that are already partitioned by match join without another shuffle.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # The JVM never compiles longer methods, which fusing the stages of wide tables would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Batches of numbers are bounded by their row count; measuring them after each row is costly.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

@@ -17,7 +17,9 @@ ORIGIN = ("file_name", "line_no")
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The lines of ``parse_player_lines`` that do not load, as they were and with the reason."""
-    return parsed.where(F.isnotnull("reason")).select(*ORIGIN, "reason", "bad_column", "line_text")
+    # A filter would be pushed below the parsing, and repeat it for every column that it reads.
+    if_rejected = F.explode(F.when(F.isnotnull("reason"), F.array("reason")))
+    return parsed.select(*ORIGIN, if_rejected.alias("reason"), "bad_column", "line_text")
 
 
 @dataclass(frozen=True)

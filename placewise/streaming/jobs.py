@@ -4,8 +4,6 @@ Each returns its table once it has caught up with the feed. Run again on the sam
 it continues where it stopped, and no delivery is lost or counted twice.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from placewise.functions.missing import any_missing, known
 from placewise.functions.scalars import any_of, first_matching
 from placewise.models.examples import Examples
 from placewise.models.model import Model
-from placewise.models.recipes import QUICK_BOOSTING
+from placewise.models.recipes import UNSCALED_BOOSTING
 from placewise.operators.missing import fill_with_zero, nullify_non_finite
 from placewise.players.cleaning import clean, outlier_rules, row_fault
 from placewise.players.deliveries import RECENCY, winning_deliveries
@@ -132,7 +130,7 @@ def stream_score_players(
     folder = Folder.for_job(spark, "stream_score_players", output_dir)
     if (model := Model.load(folder)) is None:
         examples = Examples.prepare(clean(training_players(spark, data_dir)), MEASURES)
-        model = Model.fit(replace(QUICK_BOOSTING, scaling=False), examples)
+        model = Model.fit(UNSCALED_BOOSTING, examples)
         model.save(folder)
     kept = ["delivery_id", "player_id", LABEL]
     deliveries = once_each(read_feed(spark, data_dir, pace).select(*kept, *MEASURES))

@@ -35,10 +35,26 @@ def awkward_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def hot_above(spark):
+def configure(spark):
+    """Call it with a Spark setting and a value to change that setting during the test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def hot_above(configure):
     """Call it with a row count to have every larger key treated as hot during the test."""
-    yield lambda rows: spark.conf.set(HOT_KEY_ROWS_SETTING, rows)
-    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    return lambda rows: configure(HOT_KEY_ROWS_SETTING, rows)
 
 
 @pytest.fixture(params=["ordinary", "hot"])

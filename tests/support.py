@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,6 +80,44 @@ def in_pandas(data_dir: str, table: str = "train_players") -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{table}.parquet")
 
 
+def from_pandas(table: pd.DataFrame) -> list[list]:
+    """The rows as plain values, with None for whatever is missing."""
+    return table.astype(object).where(table.notna(), None).to_numpy().tolist()
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file in the folder with its modification time."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(
+    owner: object, function: str, when: Callable[..., bool], seen_as: type = Stopped
+) -> Iterator[None]:
+    """Expect the block to be killed just before a call whose arguments satisfy ``when``."""
+    original = getattr(owner, function)
+
+    def unless_stopped(*arguments, **named):
+        if when(*arguments):
+            raise Stopped
+        return original(*arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(seen_as):
+        patch.setattr(owner, function, unless_stopped)
+        yield
+
+
 def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     """The values of one column, or tuples of several, by ``key``."""
     found = rows.select(key, *columns).collect()
