@@ -1,4 +1,4 @@
-"""Lets ``python -m placewise`` and ``spark-submit`` start the command line."""
+"""Lets ``python -m placewise`` start the command line."""
 
 from placewise.cli import main
 

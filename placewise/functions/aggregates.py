@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 EXACT = "decimal(38,24)"
 EXACT_LIMIT = 1e14
 
+SKETCH_LANES = 512
+
 
 @dataclass(frozen=True)
 class Combined:
@@ -56,3 +58,8 @@ def pearson(x: Column, y: Column) -> Column:
     both_vary = (F.min(paired_x) < F.max(paired_x)) & (F.min(paired_y) < F.max(paired_y))
     spread = F.stddev_pop(paired_x) * F.stddev_pop(paired_y)
     return F.when(both_vary, F.try_divide(F.covar_pop(x, y), spread))
+
+
+def sketch_lane() -> Column:
+    """A grouping key for merging sketches in two steps, so that no task merges those of all."""
+    return (F.spark_partition_id() % SKETCH_LANES).alias("_lane")

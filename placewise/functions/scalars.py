@@ -48,12 +48,10 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
-def equal_width_bin(value: Column, low: float | None, high: float | None, bins: int) -> Column:
+def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Column:
     """The bin, from 0, among equal bins of ``[low, high]``; 0 if that range has no width."""
-    if low == high:
-        return F.lit(0)
-    position = F.floor(bins * (value.cast("double") - low) / (high - low))
-    return F.least(position, F.lit(bins - 1)).cast("int")
+    position = F.floor(F.try_divide(bins * (value.cast("double") - low), high - low))
+    return F.least(F.zeroifnull(position), F.lit(bins - 1)).cast("int")
 
 
 def r_squared(correlation: Column) -> Column:

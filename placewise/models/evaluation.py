@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from placewise.functions.scalars import double
 from placewise.models.examples import Examples
+from placewise.models.model import Model
 from placewise.operators.quantiles import exact_quantiles
 from placewise.operators.sampling import TRAIN, VALIDATION
-from placewise.schema import LABEL
+from placewise.players.modes import is_standard_mode
+from placewise.schema import BIGINT, DOUBLE, INT, LABEL, struct
+
+SCORECARD = struct(feature_count=INT, row_count=BIGINT, train_mae=DOUBLE, validation_mae=DOUBLE)
 
 
 def absolute_error() -> Column:
@@ -34,8 +38,42 @@ def errors_by_split(scored: DataFrame) -> dict[str, dict]:
     return means_by_split(scored, mae=absolute_error())
 
 
+def scorecard(model: Model, examples: Examples) -> dict:
+    """The ``SCORECARD`` of a model that was fitted on the training part of ``examples``."""
+    errors = errors_by_split(model.predict(examples.rows))
+    return {
+        "feature_count": len(examples.features),
+        "row_count": errors[TRAIN]["rows"] + errors[VALIDATION]["rows"],
+        "train_mae": errors[TRAIN]["mae"],
+        "validation_mae": errors[VALIDATION]["mae"],
+    }
+
+
 def baseline_error(examples: Examples) -> float | None:
     """The validation error of always predicting the median training label."""
     median = exact_quantiles(examples.train.rows, examples.label, {"median": 0.5}).first().median
     error = F.abs(F.col(examples.label) - double(median))
     return examples.validation.rows.agg(F.avg(error)).first()[0]
+
+
+def errors_by_mode(scored: DataFrame) -> DataFrame:
+    """Mean absolute error and bias on labelled rows: per standard mode, for 'other' and 'all'."""
+    mode = F.when(is_standard_mode(), F.col("match_type")).otherwise("other")
+    sums = (
+        scored.dropna(subset=LABEL)
+        .groupBy(mode.alias("mode_name"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(absolute_error()).alias("absolute"),
+            F.sum(F.col("prediction") - F.col(LABEL)).alias("signed"),
+        )
+    )
+    overall = sums.agg(
+        F.lit("all"), F.zeroifnull(F.sum("row_count")), F.sum("absolute"), F.sum("signed")
+    )
+    return sums.union(overall).select(
+        "mode_name",
+        "row_count",
+        F.try_divide("absolute", "row_count").alias("mae"),
+        F.try_divide("signed", "row_count").alias("bias"),
+    )

@@ -68,7 +68,8 @@ class _Fit:
         hessian = np.zeros((size, size))
         hessian[np.triu_indices(size)] = hessian.T[np.triu_indices(size)] = sums[2 + size :]
         gradient = sums[2 : 2 + size][self.used] + penalty * weights
-        self.inverse_hessian = np.linalg.inv(hessian[np.ix_(self.used, self.used)] + np.diag(penalty))
+        hessian = hessian[np.ix_(self.used, self.used)] + np.diag(penalty)
+        self.inverse_hessian = np.linalg.inv(hessian)
         self.loss, self.step = loss, -self.inverse_hessian @ gradient
         if -gradient @ self.step <= RELATIVE_TOLERANCE * max(loss, 1):
             self.hits = int(sums[0])

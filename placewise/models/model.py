@@ -23,7 +23,7 @@ class Model:
 
     @classmethod
     def fit(cls, recipe: Recipe, examples: Examples) -> "Model":
-        """Fit on all of ``examples``. Scaling is learnt from them alone and reused in predicting."""
+        """Fit on all of ``examples``. Their ranges alone decide the scaling, for later rows too."""
         if recipe.scaling:
             scaler = MinMaxScaler(inputCol=VECTOR, outputCol=SCALED_VECTOR)
             stages = [scaler, recipe.estimator(SCALED_VECTOR, examples.label)]

@@ -41,7 +41,7 @@ def _best(candidates: Sequence[str], scores: Sequence[float], tolerance: float)
 def select_forward(
     features: Sequence[str], scorer: Scorer, keep: int, tolerance: float = 0.0
 ) -> list[Step]:
-    """Add the best feature ``keep`` times. Within ``tolerance`` of the best, the first name wins."""
+    """Add the best feature ``keep`` times. Within ``tolerance``, the first name wins."""
     steps: list[Step] = []
     while len(steps) < min(keep, len(features)):
         chosen = [step.feature for step in steps]

@@ -12,7 +12,7 @@ MERGE_FAN_IN = 64
 
 
 def matrix_blocks(rows: DataFrame) -> RDD:
-    """The numeric ``rows`` as distributed matrices of doubles, one per Arrow batch, NaN for null."""
+    """The numeric ``rows`` as matrices of doubles, one per Arrow batch, with NaN for null."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -22,7 +22,9 @@ def matrix_blocks(rows: DataFrame) -> RDD:
     return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def reduce_blocks(blocks: RDD, summarise: Callable, merge: Callable, empty: np.ndarray) -> np.ndarray:
+def reduce_blocks(
+    blocks: RDD, summarise: Callable, merge: Callable, empty: np.ndarray
+) -> np.ndarray:
     """Summarise every block into an array shaped like ``empty`` and merge those arrays.
 
     Each task merges its own blocks. The tasks' results meet in a tree, so no machine receives

@@ -20,7 +20,8 @@ def correlate_all(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     is constant on the pair's rows.
     """
     totals = moments.table_moments(rows.select(*columns))
-    pairs, products = totals[moments.COUNT], totals[moments.PRODUCTS]
+    pairs = totals[moments.COUNT]
+    products = (totals[moments.PRODUCTS] + totals[moments.PRODUCTS].T) / 2
     varies = totals[moments.LOW] < totals[moments.HIGH]
     spread = np.where(varies, np.sqrt(totals[moments.SQUARES]), np.nan)
     covariance = products / np.where(pairs > 0, pairs, np.nan)

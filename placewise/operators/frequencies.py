@@ -22,27 +22,25 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values, as text, that fill at least ``share`` of a column's non-null rows.
 
-    A first pass sketches at most ``2 / share`` candidates per column, among which every such value
-    must be. A second counts those and lumps the rest together, so no frequency table is built.
+    A first pass counts rows per hash bucket. Only a bucket with that share can hold such a value,
+    and there are at most ``1 / share`` of them, so the second pass counts just their values.
     """
-    candidates = rows.freqItems(list(columns), share / 2).first()
     items = rows.select(
-        as_rows(
-            {
-                "column_name": name,
-                "filled": F.isnotnull(name),
-                "item": F.when(F.col(name).isin(likely), F.col(name).cast("string")),
-            }
-            for name, likely in zip(columns, candidates)
-        )
+        as_rows({"column_name": name, "item": F.col(name).cast("string")} for name in columns)
+    )
+    hashed = items.dropna().withColumn("bucket", F.pmod(F.xxhash64("item"), round(40 / share)))
+    heavy_buckets = (
+        hashed.groupBy("column_name", "bucket")
+        .count()
+        .withColumn("value_count", F.sum("count").over(Window.partitionBy("column_name")))
+        .where(F.col("count") / F.col("value_count") >= share)
+    )
+    return (
+        hashed.join(F.broadcast(heavy_buckets), ["column_name", "bucket"])
+        .groupBy("column_name", "item", "value_count")
+        .agg(F.count("*").alias("row_count"))
+        .where(F.col("row_count") / F.col("value_count") >= share)
     )
-    counts = items.where("filled").groupBy("column_name", "item").count()
-    return counts.select(
-        "column_name",
-        "item",
-        F.sum("count").over(Window.partitionBy("column_name")).alias("value_count"),
-        F.col("count").alias("row_count"),
-    ).where(F.isnotnull("item") & (F.col("row_count") / F.col("value_count") >= share))
 
 
 class Scatter(NamedTuple):
@@ -58,23 +56,30 @@ def pair_density(rows: DataFrame, plots: Sequence[Scatter], bins: int) -> DataFr
 
     All plots share one pass for their ranges and one for their counts.
     """
-    shown = [plot.where & F.isnotnull(known(plot.x) + known(plot.y)) for plot in plots]
-
-    def extent(name: str, where: Column) -> Column:
-        value = F.when(where, known(name))
-        return F.struct(F.min(value).alias("low"), F.max(value).alias("high"))
-
-    ranges = rows.agg(
-        *(F.array(extent(plot.x, where), extent(plot.y, where)) for plot, where in zip(plots, shown))
-    ).first()
-    cells = as_rows(
-        {
-            "x_column": plot.x,
-            "y_column": plot.y,
-            "x_bin": F.when(where, equal_width_bin(F.col(plot.x), *x_range, bins)),
-            "y_bin": F.when(where, equal_width_bin(F.col(plot.y), *y_range, bins)),
-        }
-        for plot, where, (x_range, y_range) in zip(plots, shown, ranges)
+    points = rows.select(
+        as_rows(
+            {"plot": number, "x": F.when(plot.where, known(plot.x)), "y": known(plot.y)}
+            for number, plot in enumerate(plots)
+        )
+    ).dropna()
+    range_per_plot = points.groupBy("plot").agg(
+        *(F.min(axis).alias(f"{axis}_low") for axis in "xy"),
+        *(F.max(axis).alias(f"{axis}_high") for axis in "xy"),
+    )
+
+    def cell(axis: str) -> Column:
+        low, high = F.col(f"{axis}_low"), F.col(f"{axis}_high")
+        return equal_width_bin(F.col(axis), low, high, bins).alias(f"{axis}_bin")
+
+    return (
+        points.join(F.broadcast(range_per_plot), "plot")
+        .groupBy("plot", cell("x"), cell("y"))
+        .agg(F.count("*").alias("row_count"))
+        .select(
+            F.get(F.lit([plot.x for plot in plots]), "plot").alias("x_column"),
+            F.get(F.lit([plot.y for plot in plots]), "plot").alias("y_column"),
+            "x_bin",
+            "y_bin",
+            "row_count",
+        )
     )
-    occupied = rows.select(cells).where(F.isnotnull("x_bin"))
-    return occupied.groupBy(*occupied.columns).agg(F.count("*").alias("row_count"))

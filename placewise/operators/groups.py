@@ -28,12 +28,10 @@ from placewise.functions.aggregates import Aggregate
 from placewise.functions.missing import none_null
 from placewise.functions.scalars import named
 from placewise.operators.ordering import with_ordinal, with_running_total
-from placewise.operators.skew import HotKeys, lookup_join
+from placewise.operators.skew import HotKeys, fits_broadcast, lookup_join
 from placewise.operators.wide_ranks import rank_small_groups
 from placewise.runtime import checkpoint
 
-MAX_BROADCAST_CELLS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Groups(ABC):
@@ -126,8 +124,8 @@ class SmallGroups(Groups):
     def standings(self, rows, of_group, of_subgroup, places):
         # Subgroups first: their sort order also serves the groups and the ranking.
         described = self.attach(self.attach_subgroup(rows, **of_subgroup), **of_group)
-        no_values = F.array_repeat(F.lit(None), len(places))
-        values = F.when(none_null(*self.subgroup_keys), F.array(*places.values())).otherwise(no_values)
+        values = F.when(none_null(*self.subgroup_keys), F.array(*places.values()))
+        values = values.otherwise(F.array_repeat(F.lit(None), len(places)))
         ranked = rank_small_groups(described, self.key, values, "_places")
         return ranked.select(*described.columns, *_unpacked(places))
 
@@ -173,8 +171,9 @@ class SpreadGroups(Groups):
         ranked = self.rank(stacked.dropna(), "_value", "_place", weight="_rows", by=["_formula"])
         one_per_formula = F.map_from_entries(F.collect_list(F.struct("_formula", "_place")))
         unstacked = ranked.groupBy(*keys).agg(one_per_formula.alias("_places"))
-        placed = subgroups.join(unstacked, keys, "left").select(*subgroups.columns, *_unpacked(places))
-        return self._join_back(self._join_back(rows, checkpoint(placed), keys), groups, [self.key])
+        placed = subgroups.join(unstacked, keys, "left")
+        placed = checkpoint(placed.select(*subgroups.columns, *_unpacked(places)))
+        return self._join_back(self._join_back(rows, placed, keys), groups, [self.key])
 
     def _attach(self, rows, keys, aggregates):
         return self._join_back(rows, self._summary(rows, keys, aggregates), keys)
@@ -190,7 +189,7 @@ class SpreadGroups(Groups):
     @staticmethod
     def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Broadcast a stored summary if it proves small, and else only its hottest keys."""
-        if summary.count() * len(summary.columns) <= MAX_BROADCAST_CELLS:
+        if fits_broadcast(summary):
             return rows.join(F.broadcast(summary.drop("_rows")), list(keys), "left")
         hot = HotKeys.find(summary, keys, weight="_rows")
         return lookup_join(rows, summary.drop("_rows"), keys, hot=hot)

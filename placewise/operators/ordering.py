@@ -9,13 +9,18 @@ from placewise.runtime import checkpoint
 
 
 def with_running_total(
-    rows: DataFrame, order: Sequence[Column | str], weight: Column, by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    weight: Column,
+    by: Sequence[str] = (),
+    **sums: Column,
 ) -> DataFrame:
     """Add a row's ``ordinal`` in its group, the ``weight_before`` it and the ``weight_total``.
 
     A plain window would sort each group in one task. Here a range shuffle cuts the order into
     slices, each slice is totalled on its own, and only one subtotal per slice meets the others.
-    ``order`` must tell the rows of a group apart, so count equal values first.
+    ``order`` must tell the rows of a group apart, so count equal values first. Each of ``sums``
+    becomes a column with that value's total over the group.
     """
     # The checkpoint fixes the slice boundaries, which both passes below have to agree on.
     sliced = checkpoint(
@@ -25,15 +30,17 @@ def with_running_total(
     )
     group = Window.partitionBy("_group")
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = (F.sum(value).alias(name) for name, value in sums.items())
     offsets = (
         sliced.groupBy("_group", "_slice")
-        .agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
+        .agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"), *subtotals)
         .select(
             "_group",
             "_slice",
             F.zeroifnull(F.sum("rows").over(earlier_slices)).alias("_rows_offset"),
             F.zeroifnull(F.sum("weight").over(earlier_slices)).alias("_weight_offset"),
             F.sum("weight").over(group).alias("weight_total"),
+            *(F.sum(name).over(group).alias(name) for name in sums),
         )
     )
     so_far = (
@@ -46,6 +53,7 @@ def with_running_total(
         (F.col("_rows_offset") + F.row_number().over(so_far)).alias("ordinal"),
         (F.col("_weight_offset") + F.sum(weight).over(so_far) - weight).alias("weight_before"),
         "weight_total",
+        *sums,
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placewise.functions.missing import is_floating, is_missing, known
 from placewise.functions.scalars import as_rows
 from placewise.operators.columns import stack_numbers
-from placewise.operators.quantiles import exact_quantiles
+from placewise.operators.quantiles import distribution, quantile
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -32,32 +32,29 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, moments, range and exact quartiles of each column, per occurring ``by`` group."""
+    if not by:
+        # A row of nulls counts for nothing, but keeps the columns of an empty table listed.
+        rows = rows.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
     keys = [*by, "column_name"]
-    values = stack_numbers(rows, columns, keep=by).select(F.struct(*keys).alias("key"), "value")
-    moments = values.groupBy("key").agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.var_pop("value").alias("variance_pop"),
-        F.stddev_samp("value").alias("std_sample"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    return moments.join(exact_quantiles(values, "value", QUARTILES, ["key"]), "key", "left").select(
-        "key.*",
-        "value_count",
-        "mean_value",
-        "variance_pop",
-        F.sqrt("variance_pop").alias("std_pop"),
-        "std_sample",
-        "min_value",
-        *QUARTILES,
-        "max_value",
+    values = distribution(stack_numbers(rows, columns, keep=by), "value", keys)
+    count, low, high = F.sum("row_count"), F.min("value"), F.max("value")
+    deviation = F.col("value") - F.col("mean_value")
+    squares = F.when(low == high, 0.0).otherwise(F.sum(F.col("row_count") * deviation * deviation))
+    return values.groupBy(*keys).agg(
+        count.alias("value_count"),
+        F.max("mean_value").alias("mean_value"),
+        F.try_divide(squares, count).alias("variance_pop"),
+        F.sqrt(F.try_divide(squares, count)).alias("std_pop"),
+        F.sqrt(F.try_divide(squares, count - 1)).alias("std_sample"),
+        low.alias("min_value"),
+        *(quantile("value", fraction).alias(name) for name, fraction in QUARTILES.items()),
+        high.alias("max_value"),
     )
 
 
 def conflicting_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per key and column in which the key's rows disagree; missing values never do."""
-    values = [known(name).alias(name) if is_floating(rows.schema[name]) else name for name in columns]
+    values = [known(c).alias(c) if is_floating(rows.schema[c]) else c for c in columns]
     variants = rows.dropna(subset=key).groupBy(key, *values).count()
     per_key = variants.groupBy(key).agg(
         F.sum("count").alias("row_count"), *(F.count_distinct(name).alias(name) for name in columns)

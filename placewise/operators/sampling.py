@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.scalars import flag
-from placewise.operators.skew import lookup_join
+from placewise.operators.skew import fits_broadcast, lookup_join
 from placewise.runtime import checkpoint
 
 TRAIN, VALIDATION = "train", "validation"
 
 MAX_SORTED_TICKETS = 100_000
 BITS_PER_PASS = 12
-MAX_BROADCAST_KEYS = 1_000_000
 COPIES_PER_CHUNK = 10_000
 
 
@@ -70,12 +69,9 @@ def sample_rows(rows: DataFrame, key: str, count: int, seed: int) -> DataFrame:
     Rows that share the non-null ``key`` must be copies. Each copy has a ticket of its own.
     """
     lottery = Lottery(_numbered_copies(rows, key), seed)
-    drawn = lottery.units.where(lottery.among_first(count)).select(key)
-    if count <= MAX_BROADCAST_KEYS:
-        candidates = rows.join(F.broadcast(drawn), key, "left_semi")
-    else:
-        candidates = rows
-    return lookup_join(drawn, candidates.dropDuplicates([key]), [key]).select(*rows.columns)
+    drawn = checkpoint(lottery.units.where(lottery.among_first(count)).select(key))
+    candidates = rows.join(F.broadcast(drawn), key, "left_semi") if fits_broadcast(drawn) else rows
+    return lookup_join(drawn, candidates.distinct(), [key]).select(*rows.columns)
 
 
 def _numbered_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.placewise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_CELLS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -72,3 +73,14 @@ def lookup_join(
         return rows.join(table, keys, how)
     in_place = rows.where(hot.rows).join(F.broadcast(table.where(hot.rows)), keys, how)
     return rows.where(~hot.rows).join(table, keys, how).unionByName(in_place)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table that is cheap to count, such as a checkpoint, may go to every executor."""
+    return stored.count() * len(stored.columns) <= MAX_BROADCAST_CELLS
+
+
+def exclude_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` do not occur in ``unwanted``."""
+    kept = lookup_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
+    return kept.select(*rows.columns)

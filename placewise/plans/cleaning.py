@@ -20,6 +20,7 @@ from placewise.players.repairs import repair_counts
 from placewise.runtime import cached
 from placewise.schema import IDS, LABEL, MEASURES
 from placewise.sources.folder import Folder
+from placewise.sources.literals import small_table
 from placewise.sources.tables import scoring_players, training_players
 
 
@@ -75,9 +76,7 @@ def outlier_cap_calibration(
     value, rows = F.col("value"), F.col("row_count")
     rows_above = F.col("value_count") - F.col("rows_below") - rows
     within_budget = rows_above <= max_removed
-    caps = spark.range(1).select(
-        as_rows({"column_name": name, "current_cap": float(cap)} for name, cap in COMBAT_CAPS.items())
-    )
+    caps = small_table(spark, COMBAT_CAPS.items(), "column_name string, current_cap double")
     findings = (
         distribution(values, "value", ["column_name"])
         .join(F.broadcast(caps), "column_name")

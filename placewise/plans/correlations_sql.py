@@ -39,7 +39,8 @@ FEATURE_LABEL_R_SQUARED = f"""
 SELECT *, {r_squared("correlation")} AS r_squared,
     row_number() OVER (ORDER BY r_squared DESC NULLS LAST, feature)::INT AS ordinal
 FROM (
-    SELECT unnest([{each(_WITH_LABEL, FULL_FEATURES)}], recursive := true) FROM ({TRAINING_FEATURES})
+    SELECT unnest([{each(_WITH_LABEL, FULL_FEATURES)}], recursive := true)
+    FROM ({TRAINING_FEATURES})
 )
 """
 

@@ -35,7 +35,7 @@ CANDIDATE_FEATURES = (
 
 
 def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive mode flags, totals, ratios and play-style flags from each row alone; 0 if undefined."""
+    """Derive mode flags, totals, ratios and play-style flags from each row; 0 if undefined."""
     players = training_players(spark, data_dir)
     return fill_with_zero(players.select("player_id", *named(own_row_features())))
 

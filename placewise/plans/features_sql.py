@@ -90,8 +90,8 @@ WITH seen AS {COMPLETE} SELECT player_id, {each(_SCALED, MEASURES)} FROM {SCORIN
 """
 
 COMPACT_FEATURES = f"""
-SELECT player_id, group_id, match_id, {each("coalesce(#, 0)::DOUBLE AS #", light_features.COMPACT_FEATURES)},
-    win_place_perc
+SELECT player_id, group_id, match_id,
+    {each("coalesce(#, 0)::DOUBLE AS #", light_features.COMPACT_FEATURES)}, win_place_perc
 FROM (
     SELECT *, {_OWN_ROW_COLUMNS}, n AS num, kills / n AS kill_per_matchnum,
         total_item AS healthitems, total_distance AS totaldistance,

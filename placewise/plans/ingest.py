@@ -11,7 +11,7 @@ from placewise.sources.csv_files import read_csv, write_csv
 from placewise.sources.csv_lines import infer_column_types, parse_player_lines
 from placewise.sources.exports import ExportStore, rejected
 from placewise.sources.folder import Folder
-from placewise.sources.tables import read_table, training_players
+from placewise.sources.tables import export_lines, training_players
 
 
 def ingest_player_csv(
@@ -22,18 +22,18 @@ def ingest_player_csv(
     Files that an earlier run loaded are skipped. Returns every line accepted so far.
     """
     store = ExportStore(Folder.for_job(spark, "ingest_player_csv", output_dir))
-    store.load(read_table(spark, data_dir, "player_csv_lines"))
+    store.load(export_lines(spark, data_dir))
     return store.read("training").unionByName(store.read("scoring"), allowMissingColumns=True)
 
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the export lines that cannot be loaded and why, so that their source can be fixed."""
-    return rejected(parse_player_lines(read_table(spark, data_dir, "player_csv_lines")))
+    return rejected(parse_player_lines(export_lines(spark, data_dir)))
 
 
 def inferred_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export's column types from its values, to spot files that drift."""
-    return infer_column_types(read_table(spark, data_dir, "player_csv_lines"))
+    return infer_column_types(export_lines(spark, data_dir))
 
 
 def player_csv_round_trip(

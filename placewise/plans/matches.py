@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placewise.functions.missing import known
 from placewise.operators.groups import Groups
 from placewise.operators.profile import conflicting_values
+from placewise.operators.skew import exclude_keys
 from placewise.players.matches import LARGEST_TEAM, per_match
 from placewise.players.modes import is_standard_mode, standard_games
 from placewise.schema import IDS, LABEL, TEAM
@@ -52,6 +53,13 @@ def nesting_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_teams.union(conflicting_values(players, "match_id", SHARED_BY_MATCH))
 
 
+def coherent_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the matches whose rows disagree on mode, duration or counts: several games in one id."""
+    players = training_players(spark, data_dir)
+    misfiled = conflicting_values(players, "match_id", SHARED_BY_MATCH)
+    return exclude_keys(players, misfiled.withColumnRenamed("id_value", "match_id"), ["match_id"])
+
+
 def oversized_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the teams of more than four rows, and whether they played a custom mode."""
     return find_oversized_teams(training_players(spark, data_dir))

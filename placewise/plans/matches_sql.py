@@ -19,6 +19,14 @@ NESTING_VIOLATIONS = f"WITH players AS {TRAINING} " + " UNION ALL ".join(
     for column in columns
 )
 
+COHERENT_MATCH_ROWS = """
+SELECT * FROM train_players ANTI JOIN (
+    SELECT match_id FROM train_players GROUP BY match_id
+    HAVING min(match_type) < max(match_type) OR min(match_duration) < max(match_duration)
+        OR min(max_place) < max(max_place) OR min(num_groups) < max(num_groups)
+) USING (match_id)
+"""
+
 OVERSIZED_TEAMS = f"""
 SELECT match_id, group_id, count(*) AS team_size, count(DISTINCT player_id) AS distinct_players,
     coalesce(bool_or(NOT {IS_STANDARD}), false) AS custom_mode

@@ -1,10 +1,11 @@
 """What the player tables contain: shapes, distributions and frequencies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.functions.aggregates import sketch_lane
 from placewise.functions.missing import known, none_null
-from placewise.functions.scalars import as_rows, double
+from placewise.functions.scalars import as_rows, double, named
 from placewise.operators.frequencies import frequent_values, value_counts
 from placewise.operators.ordering import first_rows
 from placewise.operators.profile import describe, profile_columns
@@ -94,19 +95,19 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
 
 def approx_mode_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the matches, teams and players of each game mode from fixed-size sketches."""
-
-    def distinct(*keys: str) -> Column:
-        identity = F.when(none_null(*keys), F.xxhash64(*keys))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(identity, SKETCH_BITS))
-
+    units = {"matches": ["match_id"], "teams": TEAM, "players": ["player_id"]}
+    sketches = {
+        name: F.hll_sketch_agg(F.when(none_null(*keys), F.xxhash64(*keys)), SKETCH_BITS)
+        for name, keys in units.items()
+    }
     return (
         training_players(spark, data_dir)
         .where(F.isnotnull("match_type"))
+        .groupBy("match_type", sketch_lane())
+        .agg(F.count("*").alias("row_count"), *named(sketches))
         .groupBy("match_type")
         .agg(
-            F.count("*").alias("row_count"),
-            distinct("match_id").alias("matches"),
-            distinct(*TEAM).alias("teams"),
-            distinct("player_id").alias("players"),
+            F.sum("row_count").alias("row_count"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in units),
         )
     )

@@ -71,15 +71,12 @@ def repair_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_gap_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows per gap between last place and team count, marking the top 1% as the tail."""
-    gaps, gap = distribution(_repaired(spark, data_dir), "place_gap"), F.col("place_gap")
-    mean, p99 = gaps.agg(
-        F.sum(gap.cast("double") * F.col("row_count")) / F.sum("row_count"),
-        quantile("place_gap", 0.99),
-    ).first()
+    gaps = distribution(_repaired(spark, data_dir), "place_gap")
+    p99 = double(gaps.agg(quantile("place_gap", 0.99)).first()[0])
     return gaps.select(
-        gap,
+        "place_gap",
         "row_count",
-        double(mean).alias("mean_gap"),
-        double(p99).alias("p99_gap"),
-        (gap > double(p99)).alias("in_tail"),
+        F.col("mean_value").alias("mean_gap"),
+        p99.alias("p99_gap"),
+        (F.col("place_gap") > p99).alias("in_tail"),
     )

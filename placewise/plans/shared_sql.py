@@ -72,7 +72,8 @@ def repaired(rows: str) -> str:
     ), gaps AS (
         SELECT *, CASE WHEN in_squads THEN n // 4 WHEN in_duos THEN n // 2 ELSE n END AS expected,
             abs(expected - num_groups) AS gap,
-            CASE WHEN in_squads THEN 'squad' WHEN in_duos THEN 'duo' ELSE 'other' END AS mode_family,
+            CASE WHEN in_squads THEN 'squad' WHEN in_duos THEN 'duo' ELSE 'other' END
+                AS mode_family,
             CASE WHEN in_squads AND gap >= 8 THEN n // 4 - 4
                 WHEN in_duos AND gap >= 5 THEN n // 2 - 1
                 WHEN NOT in_squads AND NOT in_duos AND gap > 9 THEN n - 3 END AS new_count,

@@ -1,14 +1,10 @@
-"""Checking, writing and judging predictions, with a rule of thumb in place of a model."""
+"""Checking, before any model runs, that the submission can be filled."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.scalars import first_matching
-from placewise.players.modes import is_standard_mode
-from placewise.players.submission import rule_of_thumb, write_submission
-from placewise.schema import LABEL
-from placewise.sources.folder import Folder
-from placewise.sources.tables import read_table, scoring_players, training_players
+from placewise.sources.tables import read_table, scoring_players
 
 
 def template_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,38 +27,3 @@ def template_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("problem", first_matching(problems))
         .where(F.isnotnull("problem"))
     )
-
-
-def submission_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write a submission from rule-of-thumb predictions, and return it as read back."""
-    return write_submission(
-        Folder.for_job(spark, "submission_export", output_dir),
-        read_table(spark, data_dir, "submission_template"),
-        scoring_players(spark, data_dir).withColumn("prediction", rule_of_thumb()),
-    )
-
-
-def error_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the rule of thumb's error on the training table, overall and per game mode."""
-    scored = training_players(spark, data_dir).withColumn("prediction", rule_of_thumb())
-    return errors_per_mode(scored)
-
-
-def errors_per_mode(scored: DataFrame) -> DataFrame:
-    """Mean absolute error and bias of ``prediction`` per standard mode, 'other' and 'all'."""
-    error = F.col("prediction") - F.col(LABEL)
-    mode = F.when(is_standard_mode(), F.col("match_type")).otherwise("other")
-    sums = (
-        scored.dropna(subset=LABEL)
-        .groupBy(mode.alias("mode_name"))
-        .agg(F.count("*").alias("n"), F.sum(F.abs(error)).alias("off"), F.sum(error).alias("over"))
-    )
-    overall = sums.agg(F.lit("all"), F.zeroifnull(F.sum("n")), F.sum("off"), F.sum("over"))
-    return sums.union(overall).select(
-        "mode_name",
-        F.col("n").alias("row_count"),
-        F.try_divide("off", "n").alias("mae"),
-        F.try_divide("over", "n").alias("bias"),
-    )

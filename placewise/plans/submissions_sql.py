@@ -1,9 +1,5 @@
 """The results of ``plans.submissions`` in DuckDB SQL."""
 
-from placewise.plans.shared_sql import IS_STANDARD, SCORING, TRAINING
-
-_RULE_OF_THUMB = "least(1, coalesce(walk_distance, 0) / 3000)"
-
 TEMPLATE_MISMATCHES = """
 SELECT player_id, coalesce(s.n, 0) AS score_rows, coalesce(t.n, 0) AS template_rows,
     CASE WHEN t.n IS NULL THEN 'not_in_template' WHEN s.n IS NULL THEN 'not_in_scoring'
@@ -13,20 +9,3 @@ FULL JOIN (SELECT player_id, count(*) AS n FROM submission_template GROUP BY pla
     USING (player_id)
 WHERE s.n IS DISTINCT FROM t.n
 """
-
-SUBMISSION_EXPORT = f"""
-SELECT player_id, prediction AS win_place_perc
-FROM submission_template
-LEFT JOIN (SELECT DISTINCT player_id, {_RULE_OF_THUMB} AS prediction FROM {SCORING})
-    USING (player_id)
-"""
-
-ERROR_BY_MODE = f"""
-SELECT coalesce(kind, 'all') AS mode_name, count(*) AS row_count, avg(abs(miss)) AS mae,
-    avg(miss) AS bias
-FROM (
-    SELECT CASE WHEN {IS_STANDARD} THEN match_type ELSE 'other' END AS kind,
-        {_RULE_OF_THUMB} - win_place_perc AS miss
-    FROM {TRAINING} WHERE win_place_perc IS NOT NULL
-) GROUP BY ROLLUP (kind)
-"""

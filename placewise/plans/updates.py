@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from placewise.players.deliveries import merge_deliveries, player_store
 from placewise.players.matches import per_match, rank_teams_on_damage
-from placewise.schema import BIGINT, DOUBLE, TEAM, TEXT, struct
+from placewise.schema import BIGINT, BOOLEAN, DOUBLE, TEAM, TEXT, struct
 from placewise.sources.folder import Folder
 from placewise.sources.keyed_table import KeyedTable, refresh_groups
 from placewise.sources.tables import read_table, training_players
@@ -17,7 +16,7 @@ TEAM_RANKS = struct(
     team_size=BIGINT,
     damage_mean=DOUBLE,
     damage_mean_place=DOUBLE,
-    refreshed=BooleanType(),
+    refreshed=BOOLEAN,
 )
 
 

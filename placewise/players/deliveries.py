@@ -38,13 +38,13 @@ def merge_deliveries(store: KeyedTable, feed: DataFrame) -> None:
     Stored rows remember their delivery, so feeds can be merged in any order and any number of
     times. ``merge_action`` always relates a row to the initial players.
     """
-    stored = store.read().select(
+    winners = checkpoint(winning_deliveries(feed))
+    stored = store.read(among=winners.select("player_id")).select(
         "player_id", F.struct(*RECENCY).alias("stored"), F.col("merge_action").alias("origin")
     )
     is_new = F.isnull("origin") | (F.col("origin") == "inserted")
     news = checkpoint(
-        winning_deliveries(feed)
-        .join(stored, "player_id", "left")
+        winners.join(stored, "player_id", "left")
         .where(F.isnull("stored.delivery_id") | (F.struct(*RECENCY) > F.col("stored")))
         .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
     )

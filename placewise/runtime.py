@@ -11,13 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 6
 
-# These only make jobs cheaper. Every result is the same in a session without them.
-TUNING = {
-    # The JVM never compiles longer methods, which fusing the stages of wide tables would generate.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Batches of numbers are bounded by their row count; measuring them after each row is costly.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+# Both sets only make jobs cheaper. Every result is the same in a session without them.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     # Recording a Python call site per expression dominates the planning of wide feature tables.
@@ -25,14 +20,34 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SQL_DEFAULTS = {
+    # The JVM never compiles longer methods, which fusing the stages of wide tables would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Batches of numbers are bounded by their row count; measuring them after each row is costly.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stream state holds every delivery id, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a tuned session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("placewise").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a tuned session. Leave ``master`` out under ``spark-submit``.
+
+    ``settings`` win over the tuning, and so do SQL settings that the cluster has made.
+    """
+    builder = SparkSession.builder.appName("placewise")
+    builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

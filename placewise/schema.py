@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -14,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, BIGINT, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-UTC_TIME = TimestampNTZType()
+BOOLEAN, UTC_TIME = BooleanType(), TimestampNTZType()
 
 
 class SchemaError(ValueError):

@@ -4,11 +4,12 @@ Spark's CSV reader takes one column order for all files and cannot say why a lin
 differ in both, so here every line is joined to its own file's header and judged against it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from placewise.functions.scalars import first_matching
+from placewise.operators.ordering import with_ordinal
 from placewise.operators.skew import lookup_join
 from placewise.schema import DOUBLE, INT, LABEL, LABELLED_PLAYERS, PLAYERS, numeric_columns
 
@@ -23,6 +24,18 @@ WHOLE_NUMBER = r"\A-?[0-9]+(\.0+)?\z"
 FITS_BIGINT = r"\A-?[0-9]{1,18}\z"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the text files in a folder. A large file is read by many tasks."""
+    lines = spark.read.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_name"),
+        F.col("_metadata.file_block_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = with_ordinal(lines, ["file_block_start", "read_order"], by=["file_name"])
+    return numbered.select("file_name", F.col("ordinal").cast(INT).alias("line_no"), "line_text")
+
+
 def split_fields(text: Column) -> Column:
     """The unquoted fields of a line, or null if it leaves a quote open."""
 

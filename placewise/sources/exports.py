@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.operators.skew import lookup_join
+from placewise.operators.skew import exclude_keys
 from placewise.runtime import checkpoint
 from placewise.schema import LABELLED_PLAYERS, PLAYERS
 from placewise.sources.csv_lines import parse_player_lines
@@ -35,7 +35,7 @@ class ExportStore:
     def load(self, lines: DataFrame) -> None:
         """Add the files among ``lines`` that have not been loaded yet."""
         if self._loads():
-            lines = lookup_join(lines, self.read("files"), ["file_name"], "left_anti")
+            lines = exclude_keys(lines, self.read("files"), ["file_name"])
             if lines.isEmpty():
                 return
         parsed = checkpoint(parse_player_lines(lines))

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from placewise.operators.skew import lookup_join
+from placewise.operators.skew import fits_broadcast, lookup_join
 from placewise.operators.versions import latest_per_key
 from placewise.runtime import checkpoint
-from placewise.schema import BIGINT, struct
+from placewise.schema import BIGINT, BOOLEAN, struct
 from placewise.sources.folder import Folder
 
 SNAPSHOTS, CHANGES = "snapshots", "changes"
@@ -34,26 +34,30 @@ class KeyedTable:
         """The latest version, or None while nothing is stored."""
         return max(self._versions(SNAPSHOTS) + self._versions(CHANGES), default=None)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest.
+
+        ``among``, a stored table of distinct values of some columns, keeps only the rows with
+        those values. They are picked out before the changes are applied, and so before a shuffle.
+        """
         base = max(self._versions(SNAPSHOTS, until=version), default=None)
-        if base is None:
-            rows = self.folder.spark.createDataFrame([], self.schema).limit(0)
-        else:
-            rows = (self.folder / SNAPSHOTS).read_table(str(base), self.schema)
         later = self._versions(CHANGES, after=base, until=version)
+        pick = self._picker(among)
+        rows = self.folder.spark.createDataFrame([], self.schema).limit(0)
+        if base is not None:
+            rows = pick((self.folder / SNAPSHOTS).read_table(str(base), self.schema))
         if not later:
-            return rows
+            return rows.select(*self.schema.names)
         changes = self._changes(later)
         untouched = rows.join(changes, list(self.keys), "left_anti")
         if len(later) > 1:
             changes = latest_per_key(changes, self.keys, ["_version"])
-        live = changes.where(~F.col("_deleted"))
+        live = pick(changes.where(~F.col("_deleted")))
         return untouched.select(*self.schema.names).union(live.select(*self.schema.names))
 
-    def changed_keys(self, after: int, until: int) -> DataFrame:
-        """The keys that were upserted or deleted between two versions, possibly repeated."""
-        return self._changes(self._versions(CHANGES, after, until)).select(*self.keys)
+    def changes(self, after: int, until: int) -> DataFrame:
+        """Every row written between two versions. A deleted row has nothing but its keys."""
+        return self._changes(self._versions(CHANGES, after, until)).select(*self.schema.names)
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Store the first version."""
@@ -77,6 +81,15 @@ class KeyedTable:
         if len(self._versions(CHANGES, after=base)) >= self.changes_per_snapshot:
             self._snapshot(self.read(), version)
 
+    def _picker(self, among: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        if among is None:
+            return lambda rows: rows
+        if fits_broadcast(among):
+            return lambda rows: rows.join(F.broadcast(among), among.columns, "left_semi")
+        if set(self.keys) <= set(among.columns):
+            return lambda rows: rows.join(among, among.columns, "left_semi")
+        return lambda rows: lookup_join(rows, among, among.columns, "left_semi")
+
     def _snapshot(self, rows: DataFrame, version: int) -> None:
         (self.folder / SNAPSHOTS).write_table(str(version), rows.select(*self.schema.names))
 
@@ -85,7 +98,7 @@ class KeyedTable:
         return [v for v in stored if (after is None or v > after) and (until is None or v <= until)]
 
     def _changes(self, versions: list[int]) -> DataFrame:
-        schema = struct(self.schema, _deleted=BooleanType(), _version=BIGINT)
+        schema = struct(self.schema, _deleted=BOOLEAN, _version=BIGINT)
         paths = [(self.folder / CHANGES / str(version)).path for version in versions]
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
@@ -106,16 +119,12 @@ def refresh_groups(
     wanted, reached = source.version(), derived.version()
     if wanted == reached:
         return
-    current = source.read(wanted)
     if reached is None:
-        derived.create(derive(current.select(*inputs)), wanted)
+        derived.create(derive(source.read(wanted).select(*inputs)), wanted)
         return
 
-    changed = source.changed_keys(after=reached, until=wanted)
-    old_and_new = source.read(reached).union(current).join(changed, list(source.keys), "left_semi")
-    touched = checkpoint(old_and_new.select(group).dropna().distinct())
-    derived.upsert(
-        derive(checkpoint(lookup_join(current.select(*inputs), touched, [group], "left_semi"))),
-        wanted,
-        replacing=lookup_join(derived.read(), touched, [group], "left_semi"),
-    )
+    changes = source.changes(after=reached, until=wanted)
+    replaced = source.read(reached, among=checkpoint(changes.select(*source.keys).distinct()))
+    touched = checkpoint(changes.union(replaced).select(group).dropna().distinct())
+    current = checkpoint(source.read(wanted, among=touched).select(*inputs))
+    derived.upsert(derive(current), wanted, replacing=derived.read(among=touched))

@@ -1,6 +1,6 @@
 """Tables made of a few figures that a job has worked out."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Iterable], columns: StructType | str
+) -> DataFrame:
     """A DataFrame of ``rows``. Handing them over as Arrow spares its readers a Python task."""
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

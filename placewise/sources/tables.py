@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewise import schema
 from placewise.sources.csv_files import read_csv
+from placewise.sources.csv_lines import read_lines
 from placewise.sources.folder import Folder
 
 DECLARED_SCHEMAS = {
@@ -47,3 +48,11 @@ def training_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose placement is to be predicted."""
     return read_table(spark, data_dir, "score_players")
+
+
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV lines: those of the files in ``player_exports``, or else ``player_csv_lines``."""
+    files = Folder(spark, str(data_dir)) / "player_exports"
+    if files.exists():
+        return read_lines(spark, files.path)
+    return read_table(spark, data_dir, "player_csv_lines")

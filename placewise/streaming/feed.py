@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placewise.schema import FEED
@@ -41,14 +42,22 @@ class Pace:
 
 def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The Parquet files of ``player_feed`` as a stream with the declared schema."""
+    data = Folder(spark, str(data_dir))
+    if not (data / "player_feed.parquet").exists():
+        raise FileNotFoundError(f"{data_dir} has no player_feed.parquet")
     reader = spark.readStream.schema(FEED).option("maxFilesPerTrigger", pace.files_per_batch)
     # As a pattern, the path may be a single file as well as a folder that keeps filling.
-    return reader.parquet(f"{data_dir}/{{player_feed}}.parquet")
+    return reader.parquet((data / "{player_feed}.parquet").path)
 
 
 def once_each(deliveries: DataFrame) -> DataFrame:
-    """The stream without the repeats of a delivery."""
-    return deliveries.dropDuplicates(["delivery_id"])
+    """The stream without the repeats of a delivery.
+
+    A stream's ``dropDuplicates`` shuffles every repeat to the task that owns its id. Repeats are
+    therefore first thinned to one per Arrow batch, so that a flood of them cannot swamp that task.
+    """
+    is_first_in_batch = F.pandas_udf(lambda ids: ~ids.duplicated(), "boolean").asNondeterministic()
+    return deliveries.where(is_first_in_batch("delivery_id")).dropDuplicates(["delivery_id"])
 
 
 def appending(rows: DataFrame, folder: Folder, table: str) -> DataStreamWriter:

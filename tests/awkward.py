@@ -18,13 +18,16 @@ MODES = (
     'flare "é, 컵" 🏁',
 )
 LEAGUE = struct(club=TEXT, gf=INT, ga=INT, league_id=BIGINT, season=INT, played=INT, points=INT)
+ORDERS = struct(o_orderkey=BIGINT, o_custkey=BIGINT)
+LINE_ITEMS = struct(l_orderkey=BIGINT, l_extendedprice=DOUBLE)
 
 
 def write_awkward_tables(folder: Path) -> str:
     """Write every input table into ``folder``, and return it."""
     chance = random.Random(5)
     training, scoring = _players(chance, "t"), _players(chance, "s")
-    template = [{"player_id": row["player_id"], LABEL: 1.0} for row in scoring[5:] + scoring[:2] * 3]
+    asked_for = scoring[5:] + scoring[:2] * 3
+    template = [{"player_id": row["player_id"], LABEL: 1.0} for row in asked_for]
     template.append({"player_id": "unknown", LABEL: None})
     _write_other_hierarchies(chance, folder)
     return data_folder(
@@ -129,7 +132,8 @@ def _csv_lines(chance: random.Random, training: list[dict]) -> list[dict]:
 
     def quoted(value: object) -> str:
         text = "" if value is None else str(value).replace("nan", "NaN")
-        return '"' + text.replace('"', '""') + '"' if '"' in text or chance.random() < 0.05 else text
+        needs_quotes = '"' in text or chance.random() < 0.05
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     rows = []
     for file_name, header in headers.items():
@@ -163,5 +167,5 @@ def _write_other_hierarchies(chance: random.Random, folder: Path) -> None:
         {"l_orderkey": chance.randrange(130), "l_extendedprice": chance.choice(prices)}
         for _ in range(300)
     ]
-    write_rows(folder / "orders.parquet", orders, struct(o_orderkey=BIGINT, o_custkey=BIGINT))
-    write_rows(folder / "lineitem.parquet", lines, struct(l_orderkey=BIGINT, l_extendedprice=DOUBLE))
+    write_rows(folder / "orders.parquet", orders, ORDERS)
+    write_rows(folder / "lineitem.parquet", lines, LINE_ITEMS)

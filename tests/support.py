@@ -57,7 +57,9 @@ def delivery(delivery_id: int, player_id: str, minute: int = 0, **values) -> dic
     return {"delivery_id": delivery_id, **times, **player(player_id, **values)}
 
 
-def frame(spark: SparkSession, rows: list[dict], schema: StructType = LABELLED_PLAYERS) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[dict], schema: StructType = LABELLED_PLAYERS
+) -> DataFrame:
     """The rows as a DataFrame."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
@@ -139,7 +141,8 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
     found, expected = (sorted(map(tuple, rows), key=order) for rows in (found, expected))
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for row, wanted in zip(found, expected):
-        wrong = [(i, a, b) for i, (a, b) in enumerate(zip(row, wanted, strict=True)) if not same(a, b)]
+        pairs = enumerate(zip(row, wanted, strict=True))
+        wrong = [(position, a, b) for position, (a, b) in pairs if not same(a, b)]
         assert not wrong, f"(position, found, expected) in the row {row[:3]}: {wrong}"
 
 

@@ -8,7 +8,7 @@ from placewise.players.repairs import repair_counts
 from placewise.sources.folder import Folder
 from placewise.sources.literals import small_table
 from placewise.sources.tables import training_players
-from tests.support import assert_same_rows, by_key, data_folder, frame, player
+from tests.support import assert_same_rows, by_key, data_folder, player
 
 # A rule, the values that just break it, and the change that just satisfies it.
 BOUNDARIES = [

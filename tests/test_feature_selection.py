@@ -70,7 +70,8 @@ def test_cross_validation_from_moments_equals_refitting(spark, planted):
         inputs, predicted = with_intercept(planted, subset), np.zeros(len(planted))
         for fold in range(FOLDS):
             tested = planted.fold == fold
-            predicted[tested] = inputs[tested] @ np.linalg.lstsq(inputs[~tested], planted.y[~tested])[0]
+            weights = np.linalg.lstsq(inputs[~tested], planted.y[~tested])[0]
+            predicted[tested] = inputs[tested] @ weights
         return r_squared(planted.y, predicted)
 
     scorer = CrossValidatedLeastSquares(spark.createDataFrame(planted), FEATURES, "y", FOLDS)

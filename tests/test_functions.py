@@ -32,9 +32,9 @@ def test_r_squared_rounds_true_halves_to_even(spark):
 
 
 def test_the_maximum_falls_into_the_last_bin(spark):
-    x = F.col("x")
-    assert values_of(spark, [0, 4, 5, 100], "int", equal_width_bin(x, 0, 100, 20)) == [0, 0, 1, 19]
-    assert values_of(spark, [3], "int", equal_width_bin(x, 3, 3, 20)) == [0]
+    wide, flat = (equal_width_bin(F.col("x"), F.lit(0), F.lit(high), 20) for high in (100, 0))
+    assert values_of(spark, [0, 4, 5, 100], "int", wide) == [0, 0, 1, 19]
+    assert values_of(spark, [0], "int", flat) == [0]
 
 
 def test_means_that_are_equal_on_paper_are_the_same_double(spark):
@@ -84,9 +84,8 @@ def test_masking_and_filling_non_finite_numbers(spark):
     stored = [("a", math.inf, -1), ("b", -math.inf, None), (None, math.nan, 3), ("", 2.5, 0)]
     rows = small_table(spark, stored, "name string, x double, n int")
     assert [row.x for row in nullify_non_finite(rows).collect()] == [None, None, None, 2.5]
-    assert_same_rows(
-        fill_with_zero(rows).collect(), [("a", 0.0, -1), ("b", 0.0, 0), (None, 0.0, 3), ("", 2.5, 0)]
-    )
+    filled = [("a", 0.0, -1), ("b", 0.0, 0), (None, 0.0, 3), ("", 2.5, 0)]
+    assert_same_rows(fill_with_zero(rows).collect(), filled)
     missing = by_key(rows_with_missing(rows), "name", "missing_columns")
     assert missing == {"b": ["n"], None: ["name", "x"]}
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from placewise.operators import groups, skew
+from placewise.operators import skew
 from placewise.operators.groups import per_group
 from placewise.operators.ordering import with_running_total
 from placewise.operators.skew import HotKeys, lookup_join
@@ -30,7 +30,8 @@ def purchases() -> pd.DataFrame:
         + (pick(values), pick(values))
         for n in range(400)
     ]
-    return pd.DataFrame(rows, columns=["id", "shop", "basket", "x", "y"]).astype({"basket": "Int32"})
+    table = pd.DataFrame(rows, columns=["id", "shop", "basket", "x", "y"])
+    return table.astype({"basket": "Int32"})
 
 
 @pytest.fixture(params=["all small", "one hot", "too big to broadcast", "too many hot to list"])
@@ -41,7 +42,7 @@ def any_skew(request, hot_above, monkeypatch, configure):
     if request.param != "all small":
         hot_above(40)
     if request.param == "too big to broadcast":
-        monkeypatch.setattr(groups, "MAX_BROADCAST_CELLS", 0)
+        monkeypatch.setattr(skew, "MAX_BROADCAST_CELLS", 0)
     if request.param == "too many hot to list":
         hot_above(5)
         monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
@@ -56,7 +57,8 @@ def test_standings_match_pandas(spark, purchases, any_skew):
             places={"share_place": F.try_divide("mean", "shop_total"), "best_place": F.col("best")},
         )
 
-    found = per_group(small_table(spark, from_pandas(purchases), COLUMNS), "shop", calculate, "basket")
+    rows = small_table(spark, from_pandas(purchases), COLUMNS)
+    found = per_group(rows, "shop", calculate, "basket")
 
     expected = purchases.assign(
         y_place=purchases.groupby("shop").y.rank(ascending=False),
@@ -99,7 +101,9 @@ def test_running_totals_continue_across_slices(spark, purchases, configure):
     expected = purchases[["id", "shop"]].sort_values("id", ascending=False)
     shops = expected.groupby("shop", dropna=False).id
     expected = expected.assign(
-        ordinal=shops.cumcount() + 1, before=shops.cumsum() - expected.id, all=shops.transform("sum")
+        ordinal=shops.cumcount() + 1,
+        before=shops.cumsum() - expected.id,
+        total=shops.transform("sum"),
     )
     assert_same_rows(found.collect(), from_pandas(expected))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placewise.models import early_stopping, recipes
 from placewise.models.early_stopping import fit_until_stale, stopping_point
-from placewise.models.evaluation import errors_by_split
+from placewise.models.evaluation import errors_by_mode, errors_by_split
 from placewise.models.examples import Examples, HoldOut
 from placewise.models.model import Model
 from placewise.models.recipes import Recipe
@@ -16,12 +16,14 @@ from placewise.plans.features import compact_features
 from placewise.players.light_features import COMPACT_FEATURES
 from placewise.schema import LABEL, MEASURES
 from placewise.sources.folder import Folder
-from tests.support import by_key, in_pandas
+from placewise.sources.literals import small_table
+from tests.support import assert_same_rows, by_key, in_pandas
 
 
 def errors_of(scored: pd.DataFrame) -> tuple[float, float]:
     """The validation error of the predictions, and that of the training median."""
-    held_out, median = scored[scored.split == "validation"], scored[scored.split == "train"][LABEL].median()
+    held_out = scored[scored.split == "validation"]
+    median = scored[scored.split == "train"][LABEL].median()
     assert scored.player_id.is_unique and np.isfinite(scored.prediction).all()
     assert 0.07 <= len(held_out) / len(scored) <= 0.13
     return tuple((held_out[LABEL] - guess).abs().mean() for guess in (held_out.prediction, median))
@@ -127,7 +129,8 @@ def test_the_curve_ends_where_the_rule_says(spark, small_data):
 def test_the_log_label_fit_equals_numpy(spark, small_data):
     scored = models.log_label_regression(spark, small_data).toPandas()
     measures = in_pandas(small_data).drop_duplicates().set_index("player_id")[list(MEASURES)]
-    inputs, fitted = measures.loc[scored.player_id].assign(one=1).to_numpy(), scored.split == "train"
+    inputs = measures.loc[scored.player_id].assign(one=1).to_numpy()
+    fitted = scored.split == "train"
     weights = np.linalg.lstsq(inputs[fitted], np.log1p(scored[LABEL][fitted]))[0]
     np.testing.assert_allclose(scored.log_prediction, inputs @ weights, atol=1e-6)
     np.testing.assert_allclose(scored.prediction, np.expm1(scored.log_prediction))
@@ -177,6 +180,26 @@ def test_cross_validation_holds_out_whole_matches(spark, medium_data, tmp_path):
     assert reported["fold_mae"] == pytest.approx(list(errors.groupby(scored.fold).mean()))
 
 
+def test_errors_by_mode_by_hand(spark):
+    scored = small_table(
+        spark,
+        [("duo", 0.5, 0.75), ("duo", 0.5, 0.25), (None, 1.0, 0.5), ("solo", np.nan, 0.5)],
+        f"match_type string, {LABEL} double, prediction double",
+    )
+    expected = [("duo", 2, 0.25, 0.0), ("other", 1, 0.5, -0.5), ("all", 3, 1 / 3, -1 / 6)]
+    assert_same_rows(errors_by_mode(scored).collect(), expected)
+    assert_same_rows(errors_by_mode(scored.limit(0)).collect(), [("all", 0, None, None)])
+
+
+def test_hold_out_errors_by_mode_cover_the_held_out_players(spark, small_data):
+    modes = model_studies.validation_error_by_mode(spark, small_data).toPandas()
+    modes = modes.set_index("mode_name")
+    players = HoldOut().mark(compact_features(spark, small_data)).distinct().toPandas()
+    held_out = players[players.split == "validation"][LABEL]
+    assert modes.row_count["all"] == modes.row_count.drop("all").sum() == len(held_out)
+    assert modes.mae["all"] <= 0.5 * (held_out - held_out.median()).abs().mean()
+
+
 def test_derived_features_pay_off(spark, medium_data):
     runs = model_studies.feature_set_comparison(spark, medium_data).toPandas()
     assert list(runs.feature_count) == [24, 24, 43, 43, 156, 156]

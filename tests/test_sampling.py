@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from placewise.operators import sampling
+from placewise.operators import sampling, skew
 from placewise.operators.sampling import Lottery, deal_into_folds, sample_groups, sample_rows
 from placewise.plans import sampling as plans
 from placewise.schema import LABEL, MEASURES
@@ -41,7 +41,7 @@ def test_each_copy_is_drawn_on_its_own(spark, awkward_data, monkeypatch, hot_abo
 
     hot_above(10)
     monkeypatch.setattr(sampling, "COPIES_PER_CHUNK", 8)
-    monkeypatch.setattr(sampling, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_CELLS", 0)
     reordered = players.repartition(5, "kills")
     assert tally(sample_rows(reordered, "player_id", sample.count(), seed=42)) == tally(sample)
     assert tally(sample_rows(reordered, "player_id", sample.count(), seed=43)) != tally(sample)
@@ -56,7 +56,8 @@ def test_a_row_sample_is_spread_over_matches_and_modes(spark, medium_data):
 
 
 def test_matches_are_sampled_whole(spark, medium_data):
-    players, sample = training_players(spark, medium_data), plans.whole_match_sample(spark, medium_data)
+    players = training_players(spark, medium_data)
+    sample = plans.whole_match_sample(spark, medium_data)
     drawn = {row.match_id for row in sample.collect()}
     assert len(drawn) == math.ceil(in_pandas(medium_data).match_id.nunique() / 10)
     assert tally(sample) == tally(players.where(players.match_id.isin(drawn)))

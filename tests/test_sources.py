@@ -92,9 +92,22 @@ def test_every_export_is_loaded_once_despite_stops_and_reruns(spark, tmp_path):
     assert_same_rows(quarantined.collect(), [("train.csv", 3, "bad_number")])
 
 
+def test_export_files_keep_their_line_numbers_across_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4096)
+    (tmp_path / "player_exports").mkdir()
+    for name, size in (("long.csv", 400), ("short.csv", 3)):
+        lines = export(name, PLAYERS.names, *(player(f"{name}:{n + 2}") for n in range(size)))
+        text = "".join(line["line_text"] + "\r\n" for line in lines)
+        (tmp_path / "player_exports" / name).write_bytes(text.encode("utf-8-sig"))
+    loaded = ingest_player_csv(spark, str(tmp_path)).collect()
+    assert len(loaded) == 403
+    assert all(row.player_id == f"{row.file_name}:{row.line_no}" for row in loaded)
+
+
 def test_csv_round_trip_keeps_difficult_values(spark, tmp_path):
     texts = [" pad ", 'a,"b"', '"', '""', "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#1", "NaN", "null"]
-    texts += ["\t", " ", "\n", "컵 🏁", "x" * 100_000, "1e5", "007", "player_id", "\ufeffmark", "a\0b"]
+    texts += ["\t", " ", "\n", "컵 🏁", "x" * 100_000, "1e5", "007"]
+    texts += ["player_id", "\ufeffmark", "a\0b"]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, 1e7]
     rows = [player(text, match_type=text) for text in texts]
     rows += [player(f"n{number}", damage_dealt=number) for number in numbers]

@@ -14,6 +14,7 @@ from placewise.operators.profile import describe
 from placewise.operators.quantiles import exact_quantiles, values_beyond
 from placewise.plans import profiling
 from placewise.plans.exploration import exploration_report
+from placewise.players.ratings import RATINGS
 from placewise.sources.folder import Folder
 from placewise.sources.literals import small_table
 from tests.support import assert_same_rows, by_key, data_folder, from_pandas, in_pandas, player
@@ -47,7 +48,8 @@ def test_exact_quantiles_across_many_slices(spark, configure):
 
 def test_values_beyond_a_quantile_exclude_the_quantile_itself(spark):
     assert values_beyond(spark.range(31), "id", lower=0.1, upper=0.9) == (2, 28)
-    assert values_beyond(spark.range(9).select(F.lit(1).alias("id")), "id", 0.1, 0.9) == (None, None)
+    constant = spark.range(9).withColumn("id", F.lit(1))
+    assert values_beyond(constant, "id", lower=0.1, upper=0.9) == (None, None)
 
 
 def test_correlations_use_pairwise_rows_and_survive_large_offsets(spark, monkeypatch):
@@ -85,7 +87,7 @@ def test_approximate_quantiles_are_within_their_rank_error(spark, data):
 
 def test_frequent_values_are_exactly_those_of_one_percent(spark, data):
     players, expected = in_pandas(data).convert_dtypes(), []
-    for column in ("match_id", "match_type", "max_place", "kill_points", "win_points", "rank_points"):
+    for column in ("match_id", "match_type", "max_place", *RATINGS):
         counts = players[column].value_counts()
         total = int(counts.sum())
         expected += [(column, str(v), total, int(n)) for v, n in counts.items() if n * 100 >= total]
@@ -113,7 +115,8 @@ def test_mode_sizes_are_within_five_percent(spark, data):
 def test_a_second_exploration_replaces_the_first(spark, small_data, tmp_path):
     output = str(tmp_path / "out")
     exploration_report(spark, small_data, output)
-    rows = [player(f"p{n}", group_id="crowd") for n in range(5)] + [player("x", win_place_perc=None)]
+    rows = [player(f"p{n}", group_id="crowd") for n in range(5)]
+    rows.append(player("unplaced", win_place_perc=None))
     counts = exploration_report(spark, data_folder(tmp_path, train_players=rows), output)
 
     totals = by_key(counts.where("section = 'rows'"), "item", "row_count")

@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from placewise.catalog import equivalent_sql
 from placewise.schema import FEED, LABEL, MEASURES
+from placewise.sources.folder import Folder
 from placewise.sources.keyed_table import KeyedTable
 from placewise.streaming import jobs
-from placewise.streaming.feed import Pace
+from placewise.streaming.feed import Pace, appending, once_each, read_feed
 from tests.support import (
     assert_matches_sql,
     by_key,
@@ -62,6 +63,16 @@ def test_shuffled_batches_with_a_replay(spark, awkward_data, tmp_path, job):
     assert_matches_sql(result, equivalent_sql(job), awkward_data)
 
 
+def test_a_flood_of_repeats_is_thinned_before_the_shuffle(spark, tmp_path):
+    deliver(tmp_path, [delivery(1, "echo")] * 30_000 + [delivery(2, "other")])
+    stream = once_each(read_feed(spark, str(tmp_path), Pace()))
+    writer = appending(stream, Folder(spark, str(tmp_path)), "out")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numRowsTotal == 2 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_corrections_lower_maxima_and_empty_matches(spark, tmp_path):
     def summarise():
         return jobs.stream_match_summary(spark, str(tmp_path), str(tmp_path / "out"))

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from placewise.operators import skew
 from placewise.plans import updates_sql
 from placewise.plans.updates import merge_feed_into_players, refresh_team_ranks
 from placewise.schema import INT, TEXT, struct
@@ -36,7 +37,7 @@ def test_versions_deletes_and_snapshots(spark, tmp_path):
     assert (folder / "snapshots").names() == ["10", "7"]
     assert by_key(table.read(), "k", "v") == {"a": 5, "b": 2, "c": None, "d": 4}
     assert by_key(table.read(9), "k", "v") == {"b": 2, "c": None}
-    assert {row.k for row in table.changed_keys(after=8, until=10).collect()} == {"a", "c", "d"}
+    assert {row.k for row in table.changes(after=8, until=10).collect()} == {"a", "c", "d"}
     with pytest.raises(ValueError, match="already at version 11"):
         table.upsert(rows(a=6), 11)
 
@@ -57,6 +58,13 @@ def test_merging_in_any_batches_gives_the_same_table(spark, awkward_data, tmp_pa
     assert files_under(output) == before
 
 
+def test_a_refresh_too_large_to_broadcast(spark, awkward_data, hot_above, monkeypatch):
+    hot_above(20)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_CELLS", 0)
+    ranks = refresh_team_ranks(spark, awkward_data)
+    assert_matches_sql(ranks, updates_sql.REFRESH_TEAM_RANKS, awkward_data)
+
+
 def test_a_refresh_redoes_only_touched_matches_even_after_a_stop(spark, tmp_path):
     training = [
         player("mover", match_id="left", damage_dealt=90.0),
