@@ -62,6 +62,11 @@ def r_squared(correlation: Column) -> Column:
     return F.bround(F.round(F.pow(correlation, 2), 13), 2)
 
 
+def name_at(position: str, names: Iterable[str]) -> Column:
+    """The one of ``names`` that the column ``position`` points to, counting from 0."""
+    return F.get(F.lit(list(names)), position)
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions aliased by their keys, ready for ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

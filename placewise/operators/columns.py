@@ -37,6 +37,9 @@ def update_where(rows: DataFrame, condition: Column, **values: Column) -> DataFr
 
 
 def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(column_name, value)`` row per row and column. Values are doubles; NaN becomes null."""
-    numbers = rows.select(*keep, *(known(name).alias(name) for name in columns))
-    return numbers.unpivot(list(keep), list(columns), "column_name", "value")
+    """One ``(position, value)`` row per row and column. Values are doubles; NaN becomes null.
+
+    Positions are cheaper to group by than names; ``name_at`` turns them back afterwards.
+    """
+    values = F.array(*map(known, columns))
+    return rows.select(*keep, F.posexplode(values).alias("position", "value"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.functions.missing import known
-from placewise.functions.scalars import as_rows, equal_width_bin
+from placewise.functions.scalars import as_rows, equal_width_bin, name_at
 from placewise.operators.ordering import with_running_total
 
 
@@ -76,8 +76,8 @@ def pair_density(rows: DataFrame, plots: Sequence[Scatter], bins: int) -> DataFr
         .groupBy("plot", cell("x"), cell("y"))
         .agg(F.count("*").alias("row_count"))
         .select(
-            F.get(F.lit([plot.x for plot in plots]), "plot").alias("x_column"),
-            F.get(F.lit([plot.y for plot in plots]), "plot").alias("y_column"),
+            name_at("plot", [plot.x for plot in plots]).alias("x_column"),
+            name_at("plot", [plot.y for plot in plots]).alias("y_column"),
             "x_bin",
             "y_bin",
             "row_count",

@@ -18,7 +18,7 @@ A row with a null key belongs to no group: it is kept, and what it would get fro
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +30,7 @@ from placewise.functions.scalars import named
 from placewise.operators.ordering import with_ordinal, with_running_total
 from placewise.operators.skew import HotKeys, fits_broadcast, lookup_join
 from placewise.operators.wide_ranks import rank_small_groups
-from placewise.runtime import checkpoint
+from placewise.runtime import scratch_table
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,8 @@ class SmallGroups(Groups):
         values = F.when(none_null(*self.subgroup_keys), F.array(*places.values()))
         values = values.otherwise(F.array_repeat(F.lit(None), len(places)))
         ranked = rank_small_groups(described, self.key, values, "_places")
-        return ranked.select(*described.columns, *_unpacked(places))
+        unpacked = (F.get("_places", position).alias(name) for position, name in enumerate(places))
+        return ranked.select(*described.columns, *unpacked)
 
     def _attach(self, rows, keys, aggregates):
         window, is_member = Window.partitionBy(*keys), none_null(*keys)
@@ -155,7 +156,7 @@ class SpreadGroups(Groups):
         )
         totals = with_running_total(distinct_values, [F.desc(value)], F.col("_rows"), ranking)
         place = F.col("weight_before") + (F.col("_rows") + 1) / 2
-        places = checkpoint(totals.select(*distinct_values.columns, place.alias(name)))
+        places = scratch_table(totals.select(*distinct_values.columns, place.alias(name)))
         return self._join_back(rows, places, [*ranking, value])
 
     def standings(self, rows, of_group, of_subgroup, places):
@@ -169,10 +170,12 @@ class SpreadGroups(Groups):
             *keys, "_rows", F.posexplode(values).alias("_formula", "_value")
         )
         ranked = self.rank(stacked.dropna(), "_value", "_place", weight="_rows", by=["_formula"])
-        one_per_formula = F.map_from_entries(F.collect_list(F.struct("_formula", "_place")))
-        unstacked = ranked.groupBy(*keys).agg(one_per_formula.alias("_places"))
-        placed = subgroups.join(unstacked, keys, "left")
-        placed = checkpoint(placed.select(*subgroups.columns, *_unpacked(places)))
+        one_per_formula = {
+            name: F.max(F.when(F.col("_formula") == position, F.col("_place")))
+            for position, name in enumerate(places)
+        }
+        unstacked = ranked.groupBy(*keys).agg(*named(one_per_formula))
+        placed = scratch_table(subgroups.join(unstacked, keys, "left"))
         return self._join_back(self._join_back(rows, placed, keys), groups, [self.key])
 
     def _attach(self, rows, keys, aggregates):
@@ -184,7 +187,7 @@ class SpreadGroups(Groups):
     ) -> DataFrame:
         """A stored row per key with its aggregates and its number of ``_rows``."""
         grouped = rows.dropna(subset=list(keys)).groupBy(*keys)
-        return checkpoint(grouped.agg(F.count("*").alias("_rows"), *named(aggregates)))
+        return scratch_table(grouped.agg(F.count("*").alias("_rows"), *named(aggregates)))
 
     @staticmethod
     def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -195,11 +198,6 @@ class SpreadGroups(Groups):
         return lookup_join(rows, summary.drop("_rows"), keys, hot=hot)
 
 
-def _unpacked(names: Iterable[str]) -> list[Column]:
-    places = F.col("_places")
-    return [places[position].alias(name) for position, name in enumerate(names)]
-
-
 Calculation = Callable[[DataFrame, Groups], DataFrame]
 
 
@@ -221,5 +219,5 @@ def per_group(
     if not hot.lists_all:
         return calculate(rows, spread)
     # The hot rows are read several times, so they are set aside instead of searched for again.
-    hot_rows = checkpoint(rows.where(hot.rows))
+    hot_rows = scratch_table(rows.where(hot.rows))
     return calculate(rows.where(~hot.rows), small).unionByName(calculate(hot_rows, spread))

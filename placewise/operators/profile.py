@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.missing import is_floating, is_missing, known
-from placewise.functions.scalars import as_rows
+from placewise.functions.scalars import as_rows, name_at
 from placewise.operators.columns import stack_numbers
 from placewise.operators.quantiles import distribution, quantile
 
@@ -35,12 +35,12 @@ def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     if not by:
         # A row of nulls counts for nothing, but keeps the columns of an empty table listed.
         rows = rows.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
-    keys = [*by, "column_name"]
+    keys = [*by, "position"]
     values = distribution(stack_numbers(rows, columns, keep=by), "value", keys)
     count, low, high = F.sum("row_count"), F.min("value"), F.max("value")
     deviation = F.col("value") - F.col("mean_value")
     squares = F.when(low == high, 0.0).otherwise(F.sum(F.col("row_count") * deviation * deviation))
-    return values.groupBy(*keys).agg(
+    return values.groupBy(*by, name_at("position", columns).alias("column_name")).agg(
         count.alias("value_count"),
         F.max("mean_value").alias("mean_value"),
         F.try_divide(squares, count).alias("variance_pop"),

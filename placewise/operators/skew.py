@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewise.runtime import checkpoint
+
 HOT_KEY_ROWS_SETTING = "spark.placewise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
@@ -76,11 +78,20 @@ def lookup_join(
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a table that is cheap to count, such as a checkpoint, may go to every executor."""
+    """Whether a table that is cheap to count, being stored, may go to every executor."""
     return stored.count() * len(stored.columns) <= MAX_BROADCAST_CELLS
 
 
+def join_stored(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup_join`` to a stored table, without any shuffle of ``rows`` if it proves small."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return lookup_join(rows, stored, keys, how)
+
+
 def exclude_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` do not occur in ``unwanted``."""
-    kept = lookup_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
+    kept = join_stored(rows, checkpoint(unwanted.select(*keys).distinct()), keys, "left_anti")
     return kept.select(*rows.columns)

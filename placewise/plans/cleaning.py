@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.missing import finite
-from placewise.functions.scalars import as_rows, flag, matching, percent
+from placewise.functions.scalars import as_rows, flag, matching, name_at, percent
 from placewise.operators.columns import stack_numbers
 from placewise.operators.missing import fill_with_zero, rows_with_missing
 from placewise.operators.quantiles import distribution
@@ -78,7 +78,8 @@ def outlier_cap_calibration(
     within_budget = rows_above <= max_removed
     caps = small_table(spark, COMBAT_CAPS.items(), "column_name string, current_cap double")
     findings = (
-        distribution(values, "value", ["column_name"])
+        distribution(values, "value", ["position"])
+        .withColumn("column_name", name_at("position", COMBAT_CAPS))
         .join(F.broadcast(caps), "column_name")
         .groupBy("column_name")
         .agg(

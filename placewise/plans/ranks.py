@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions.aggregates import exact_mean, exact_ratio
 from placewise.functions.missing import finite
-from placewise.functions.scalars import as_rows
+from placewise.functions.scalars import as_rows, name_at
 from placewise.operators.groups import Groups, per_group
 from placewise.players.cleaning import trusted
 from placewise.players.match_features import COMPARED_MEASURES, team_max, team_mean
@@ -40,14 +40,15 @@ def team_stat_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
             **{f"{measure}_max": team_max(measure) for measure in COMPARED_MEASURES},
         )
         per_measure = as_rows(
-            {"feature": m, "team_mean": F.col(f"{m}_mean"), "team_max": F.col(f"{m}_max")}
-            for m in COMPARED_MEASURES
+            {"position": position, "team_mean": F.col(f"{m}_mean"), "team_max": F.col(f"{m}_max")}
+            for position, m in enumerate(COMPARED_MEASURES)
         )
         statistics = teams.select(*TEAM, "team_size", per_measure)
         for value, place in (("team_mean", "mean_place"), ("team_max", "max_place")):
-            statistics = matches.rank(statistics, value, place, "team_size", by=["feature"])
+            statistics = matches.rank(statistics, value, place, "team_size", by=["position"])
+        feature = name_at("position", COMPARED_MEASURES).alias("feature")
         return statistics.select(
-            *TEAM, "feature", "team_size", "team_mean", "team_max", "mean_place", "max_place"
+            *TEAM, feature, "team_size", "team_mean", "team_max", "mean_place", "max_place"
         )
 
     return per_match(training_players(spark, data_dir).select(*TEAM, *COMPARED_MEASURES), calculate)

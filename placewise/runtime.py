@@ -1,10 +1,12 @@
 """The Spark session, the cluster's shared folder, and ways to reuse or overlap work."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +23,6 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 SQL_DEFAULTS = {
-    # The JVM never compiles longer methods, which fusing the stages of wide tables would generate.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Batches of numbers are bounded by their row count; measuring them after each row is costly.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -72,6 +72,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: for large tables that are counted or read in part.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    location = f"{shared_folder(spark)}/placewise/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(location)
+    files, path = hadoop_path(spark, location)
+    files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block."""

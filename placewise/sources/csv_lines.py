@@ -10,7 +10,8 @@ from pyspark.sql.types import StructField
 
 from placewise.functions.scalars import first_matching
 from placewise.operators.ordering import with_ordinal
-from placewise.operators.skew import lookup_join
+from placewise.operators.skew import join_stored
+from placewise.runtime import checkpoint
 from placewise.schema import DOUBLE, INT, LABEL, LABELLED_PLAYERS, PLAYERS, numeric_columns
 
 NULL_SPELLINGS = ("", "NA", "NaN")
@@ -62,7 +63,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame, per_file: DataFrame) -> DataFrame:
     """The split data lines, each with what ``per_file`` knows about its file."""
-    return _non_empty(lookup_join(lines.where(F.col("line_no") != 1), per_file, ["file_name"]))
+    data = lines.where(F.col("line_no") != 1)
+    return _non_empty(join_stored(data, checkpoint(per_file), ["file_name"]))
 
 
 def _value(field: Column) -> Column:

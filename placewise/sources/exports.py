@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.operators.skew import exclude_keys
-from placewise.runtime import checkpoint
+from placewise.runtime import scratch_table
 from placewise.schema import LABELLED_PLAYERS, PLAYERS
 from placewise.sources.csv_lines import parse_player_lines
 from placewise.sources.folder import Folder
@@ -38,7 +38,7 @@ class ExportStore:
             lines = exclude_keys(lines, self.read("files"), ["file_name"])
             if lines.isEmpty():
                 return
-        parsed = checkpoint(parse_player_lines(lines))
+        parsed = scratch_table(parse_player_lines(lines))
         accepted, labelled = parsed.where(F.isnull("reason")), F.col("labelled")
         with (self.folder / "loads").publishing(uuid.uuid4().hex) as load:
             load.write_tables(

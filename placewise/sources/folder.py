@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from placewise.runtime import concurrently, shared_folder
+from placewise.runtime import concurrently, hadoop_path, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -121,8 +121,7 @@ class Folder:
             stream.close()
 
     def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return hadoop_path(self.spark, self.path)
 
     def _move_to(self, target: "Folder") -> None:
         (files, source), (_, destination) = self._locate(), target._locate()

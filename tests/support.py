@@ -3,6 +3,7 @@
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -99,6 +100,18 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def overlapped(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[str, Future]]:
+    """For a module fixture: start ``work(name)`` for all selected tests that use it, side by side.
+
+    Small Spark jobs mostly wait on the scheduler, so overlapping them shortens the run a lot.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -1,19 +1,51 @@
 """Every query whose result can be stated in SQL gives the same rows as DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from placewise.catalog import available_jobs, equivalent_sql
-from tests.support import assert_matches_sql
+from placewise.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.support import assert_matches_sql, overlapped
 
 JOBS = {name: job for name, job in available_jobs().items() if equivalent_sql(job)}
 
 
+def compare(spark, data, name):
+    assert_matches_sql(JOBS[name](spark, data), equivalent_sql(JOBS[name]), data)
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, small_data):
+    yield from overlapped(request, partial(compare, spark, small_data))
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_data):
+    with_hot_keys = spark.newSession()
+    with_hot_keys.conf.set(HOT_KEY_ROWS_SETTING, 45)
+    yield from overlapped(request, partial(compare, with_hot_keys, awkward_data))
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, small_data, name):
-    assert_matches_sql(JOBS[name](spark, small_data), equivalent_sql(JOBS[name]), small_data)
+def test_on_sample_tables(sample_comparisons, name):
+    sample_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_data, hot_above, name):
-    hot_above(45)
-    assert_matches_sql(JOBS[name](spark, awkward_data), equivalent_sql(JOBS[name]), awkward_data)
+def test_on_awkward_tables_with_hot_keys(awkward_comparisons, name):
+    awkward_comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "mistake",
+    [
+        "SELECT * REPLACE (damage_mean * 1.000001 AS damage_mean) FROM ({})",
+        "SELECT * REPLACE (teams::INT AS teams) FROM ({})",
+        "SELECT * FROM ({}) OFFSET 1",
+    ],
+)
+def test_the_comparison_notices_small_mistakes(spark, small_data, mistake):
+    job = JOBS["match_summary"]
+    with pytest.raises(AssertionError):
+        assert_matches_sql(job(spark, small_data), mistake.format(equivalent_sql(job)), small_data)

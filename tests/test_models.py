@@ -17,7 +17,7 @@ from placewise.players.light_features import COMPACT_FEATURES
 from placewise.schema import LABEL, MEASURES
 from placewise.sources.folder import Folder
 from placewise.sources.literals import small_table
-from tests.support import assert_same_rows, by_key, in_pandas
+from tests.support import assert_same_rows, by_key, in_pandas, overlapped
 
 
 def errors_of(scored: pd.DataFrame) -> tuple[float, float]:
@@ -42,21 +42,30 @@ def planted(spark) -> Examples:
     return Examples.prepare(table.withColumn(LABEL, label), table.columns[2:], HoldOut("match_id"))
 
 
+@pytest.fixture(scope="module")
+def regressor_runs(request, spark, medium_data):
+    def run(name: str) -> tuple[pd.DataFrame, Folder]:
+        reports = Folder.for_job(spark, name)
+        return getattr(models, name)(spark, medium_data, reports.path).toPandas(), reports
+
+    yield from overlapped(request, run)
+
+
 @pytest.mark.parametrize(
-    ("job", "allowed", "importances"),
+    ("name", "allowed", "importances"),
     [
-        (models.boosted_default_model, 0.5, None),
-        (models.boosted_row_sampled_model, 0.5, 156),
-        (models.boosted_column_sampled_model, 0.5, None),
-        (models.random_forest_model, 0.6, 24),
-        (models.early_stopping_run, 0.6, 43),
-        (models.log_label_regression, 0.6, None),
+        ("boosted_row_sampled_model", 0.5, 156),
+        ("early_stopping_run", 0.6, 43),
+        ("boosted_default_model", 0.5, None),
+        ("boosted_column_sampled_model", 0.5, None),
+        ("random_forest_model", 0.6, 24),
+        ("log_label_regression", 0.6, None),
     ],
 )
-def test_regressors_beat_the_median(spark, medium_data, tmp_path, job, allowed, importances):
-    error, baseline = errors_of(job(spark, medium_data, str(tmp_path)).toPandas())
+def test_regressors_beat_the_median(regressor_runs, name, allowed, importances):
+    scored, reports = regressor_runs[name].result()
+    error, baseline = errors_of(scored)
     assert error <= allowed * baseline
-    reports = Folder(spark, str(tmp_path))
     assert reports.read_report("errors")["validation"]["mae"] == pytest.approx(error)
     if importances:
         assert reports.read_table("importances").count() == importances
@@ -125,6 +134,9 @@ def test_the_curve_ends_where_the_rule_says(spark, small_data):
     assert curve.validation_mae.min() <= 0.8 * curve.baseline_mae[0]
     assert curve.train_mae.iloc[-1] < curve.train_mae[0]
 
+    run = models.early_stopping_run(spark, small_data, tree_limit=20).toPandas()
+    assert errors_of(run) == pytest.approx((curve.validation_mae.min(), curve.baseline_mae[0]))
+
 
 def test_the_log_label_fit_equals_numpy(spark, small_data):
     scored = models.log_label_regression(spark, small_data).toPandas()
