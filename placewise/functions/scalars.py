@@ -13,6 +13,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return F.coalesce(reduce(operator.or_, conditions), F.lit(False))
 
 
+def none_of(conditions: Iterable[Column]) -> Column:
+    """The opposite of ``any_of``, as separate conditions that the optimizer can move one by one."""
+    return reduce(operator.and_, (~any_of([condition]) for condition in conditions))
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it fails or is unknown."""
     return F.when(condition, 1).otherwise(0)
@@ -72,6 +77,15 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def only_if(condition: Column, value: Column) -> Column:
+    """A generator that gives ``value`` where the condition holds and drops the other rows.
+
+    For conditions over many columns. As a filter they would be pushed below the projections that
+    compute or rename those columns, at a great cost in planning.
+    """
+    return F.explode(F.when(condition, F.array(value)))
+
+
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each record of columns or constants into one output row."""
     return F.inline(

@@ -21,6 +21,7 @@ from placewise.operators.moments import (
     block_moments,
     merge_moments,
     no_moments,
+    require_complete,
     table_moments,
 )
 
@@ -42,7 +43,7 @@ class LeastSquares(Scorer):
 
     def __init__(self, rows: DataFrame, features: Sequence[str], label: str):
         self._features = list(features)
-        self._moments = table_moments(rows.select(*features, label).dropna())
+        self._moments = require_complete(table_moments(rows.select(*features, label)))
         self._correlations, self._factors = _standardised(self._moments)
 
     def score(self, subsets):
@@ -74,10 +75,10 @@ class CrossValidatedLeastSquares(Scorer):
             return np.array(list(map(merge_moments, first, second)))
 
         self._features = list(features)
-        blocks = matrix_blocks(rows.select("fold", *features, label).dropna())
+        blocks = matrix_blocks(rows.select("fold", *features, label))
         empty = np.array([no_moments(len(features) + 1)] * folds)
         held_out = list(reduce_blocks(blocks, per_fold, merge, empty))
-        factors = _standardised(reduce(merge_moments, held_out))[1]
+        factors = _standardised(require_complete(reduce(merge_moments, held_out)))[1]
         scale = np.outer(factors, factors)
 
         # Per fold: the other folds' co-moments, and its own around the other folds' means.

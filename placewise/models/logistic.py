@@ -14,8 +14,9 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from placewise.models.selection import Scorer
+from placewise.operators import moments
 from placewise.operators.blocks import matrix_blocks, reduce_blocks
-from placewise.operators.moments import COUNT, HIGH, LOW, MEAN, SQUARES, table_moments
+from placewise.operators.moments import COUNT, HIGH, LOW, MEAN, SQUARES
 
 # The usual unit L2 penalty on standardised weights; the intercept's only keeps it finite.
 WEIGHT_PENALTY, INTERCEPT_PENALTY = 1.0, 1e-6
@@ -93,7 +94,7 @@ class CrossValidatedLogistic(Scorer):
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str], label: str, folds: int):
-        self._rows = rows.select("fold", label, *features).dropna()
+        self._rows = rows.select("fold", label, *features)
         self._features, self._folds = list(features), folds
         self._solved: list[_Fit] = []
 
@@ -136,12 +137,12 @@ class CrossValidatedLogistic(Scorer):
 
     @cached_property
     def _moments(self) -> np.ndarray:
-        return table_moments(self._rows.select(*self._features))
+        return moments.require_complete(moments.table_moments(self._rows))
 
     @cached_property
     def _blocks(self) -> RDD:
         count, mean, squares, low, high = (
-            self._moments[layer].diagonal() for layer in (COUNT, MEAN, SQUARES, LOW, HIGH)
+            self._moments[layer].diagonal()[2:] for layer in (COUNT, MEAN, SQUARES, LOW, HIGH)
         )
         spread = np.where(low < high, np.sqrt(squares / np.maximum(count, 1)), np.inf)
 

@@ -10,6 +10,8 @@ from placewise.functions.missing import known
 from placewise.functions.scalars import as_rows, equal_width_bin, name_at
 from placewise.operators.ordering import with_running_total
 
+BUCKETS_PER_FREQUENT_VALUE = 40
+
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """Each non-missing value with its ``row_count``, ``row_share`` and ``ordinal`` by frequency."""
@@ -28,7 +30,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     items = rows.select(
         as_rows({"column_name": name, "item": F.col(name).cast("string")} for name in columns)
     )
-    hashed = items.dropna().withColumn("bucket", F.pmod(F.xxhash64("item"), round(40 / share)))
+    buckets = round(BUCKETS_PER_FREQUENT_VALUE / share)
+    hashed = items.dropna().withColumn("bucket", F.pmod(F.xxhash64("item"), buckets))
     heavy_buckets = (
         hashed.groupBy("column_name", "bucket")
         .count()

@@ -1,19 +1,30 @@
-"""Listing, masking and filling missing values."""
+"""Dropping, listing, masking and filling missing values."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.missing import any_missing, finite, is_floating, is_missing, or_zero
-from placewise.functions.scalars import matching
+from placewise.functions.scalars import matching, only_if
 from placewise.schema import numeric_columns
 
 
+def drop_incomplete(rows: DataFrame) -> DataFrame:
+    """The rows without a null or NaN.
+
+    Unlike ``dropna`` this is one condition per column. Those reach the scan, and they spare the
+    optimizer a constraint that doubles with every column that was renamed upstream.
+    """
+    return rows.where(reduce(operator.and_, (~is_missing(field) for field in rows.schema)))
+
+
 def rows_with_missing(rows: DataFrame) -> DataFrame:
     """The rows that have a null or NaN, with those columns' names in ``missing_columns``."""
     names = matching({field.name: is_missing(field) for field in rows.schema})
-    return rows.where(any_missing(rows.schema)).withColumn("missing_columns", names)
+    return rows.withColumn("missing_columns", only_if(any_missing(rows.schema), names))
 
 
 def nullify_non_finite(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,13 @@ def table_moments(rows: DataFrame) -> np.ndarray:
     return reduce_blocks(matrix_blocks(rows), block_moments, merge_moments, empty)
 
 
+def require_complete(moments: np.ndarray) -> np.ndarray:
+    """The moments, if all of them were taken over the same rows."""
+    if np.ptp(moments[COUNT]):
+        raise ValueError("some values are missing; drop or fill those rows first")
+    return moments
+
+
 def no_moments(columns: int) -> np.ndarray:
     """The moments of no rows."""
     moments = np.zeros((6, columns, columns))

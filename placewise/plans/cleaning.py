@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placewise.functions.missing import finite
 from placewise.functions.scalars import as_rows, flag, matching, name_at, percent
 from placewise.operators.columns import stack_numbers
-from placewise.operators.missing import fill_with_zero, rows_with_missing
+from placewise.operators.missing import drop_incomplete, fill_with_zero, rows_with_missing
 from placewise.operators.quantiles import distribution
 from placewise.players.cleaning import (
     COMBAT_CAPS,
@@ -42,16 +42,15 @@ def standard_mode_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each training row once for every outlier rule that it matches."""
-    outliers = training_players(spark, data_dir).where(is_outlier())
-    return outliers.select(*IDS, F.explode(matching(outlier_rules())).alias("rule_no"))
+    broken_rules = F.when(is_outlier(), matching(outlier_rules()))
+    return training_players(spark, data_dir).select(*IDS, F.explode(broken_rules).alias("rule_no"))
 
 
 def outlier_rule_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the complete rows that each outlier rule removes, and those that only it removes."""
     hits = {number: f"rule_{number}" for number in outlier_rules()}
     judged = (
-        training_players(spark, data_dir)
-        .dropna()
+        drop_incomplete(training_players(spark, data_dir))
         .select(*(flag(rule).alias(hits[number]) for number, rule in outlier_rules().items()))
         .withColumn("alone", sum(map(F.col, hits.values())) == 1)
     )
@@ -72,7 +71,7 @@ def outlier_cap_calibration(
     spark: SparkSession, data_dir: str, max_removed: int = 1000
 ) -> DataFrame:
     """Propose the lowest combat caps that each remove at most ``max_removed`` complete rows."""
-    values = stack_numbers(training_players(spark, data_dir).dropna(), list(COMBAT_CAPS))
+    values = stack_numbers(drop_incomplete(training_players(spark, data_dir)), list(COMBAT_CAPS))
     value, rows = F.col("value"), F.col("row_count")
     rows_above = F.col("value_count") - F.col("rows_below") - rows
     within_budget = rows_above <= max_removed
@@ -95,8 +94,7 @@ def outlier_cap_calibration(
 def impossible_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matches in which someone has at least as many kills as there are complete rows."""
     return (
-        training_players(spark, data_dir)
-        .dropna()
+        drop_incomplete(training_players(spark, data_dir))
         .groupBy("match_id")
         .agg(F.count("*").alias("match_rows"), F.max("kills").alias("max_kills"))
         .where(~is_possible_match())

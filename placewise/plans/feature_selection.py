@@ -11,6 +11,7 @@ from placewise.models.least_squares import CrossValidatedLeastSquares, LeastSqua
 from placewise.models.logistic import CrossValidatedLogistic
 from placewise.models.recipes import DEFAULT_SEED
 from placewise.models.selection import Step, select_backward, select_forward
+from placewise.operators.missing import drop_incomplete
 from placewise.operators.sampling import TRAIN, fold_by_chance
 from placewise.players.full_features import FULL_FEATURES, features_for_training
 from placewise.players.tiers import tier_flags
@@ -35,7 +36,7 @@ def backward_feature_selection(
     journal = folder.keyed_by("steps", table_signatures(spark, data_dir, "train_players"))
     players = (
         HoldOut()
-        .mark(training_players(spark, data_dir).dropna())
+        .mark(drop_incomplete(training_players(spark, data_dir)))
         .where(F.col("split") == TRAIN)
         .select("player_id", tier_flags()["superior"].alias("superior"), *MEASURES)
         .distinct()
@@ -48,7 +49,7 @@ def backward_feature_selection(
 
 def forward_feature_selection(spark: SparkSession, data_dir: str, keep: int = 5) -> DataFrame:
     """Add, ``keep`` times, the raw measure that raises a linear fit's R-squared the most."""
-    fits = LeastSquares(training_players(spark, data_dir).dropna(), MEASURES, LABEL)
+    fits = LeastSquares(drop_incomplete(training_players(spark, data_dir)), MEASURES, LABEL)
     steps = select_forward(MEASURES, fits, keep, EQUAL_R_SQUARED)
     # A measure that adds nothing must not lower the figure through rounding noise.
     r_squared = accumulate((step.score for step in steps), max)

@@ -7,7 +7,7 @@ from placewise.functions.missing import known, or_zero
 from placewise.functions.scalars import double, named
 from placewise.operators.correlation import correlate_all
 from placewise.operators.groups import Groups
-from placewise.operators.missing import fill_with_zero
+from placewise.operators.missing import drop_incomplete, fill_with_zero
 from placewise.operators.quantiles import values_beyond
 from placewise.operators.ranges import column_ranges, scale_to_ranges
 from placewise.plans.repairs import count_gaps
@@ -80,7 +80,7 @@ def minmax_scaled_scoring_rows(
 ) -> DataFrame:
     """Store the measures' ranges over complete training rows, and scale scoring rows by them."""
     folder = Folder.for_job(spark, "minmax_scaled_scoring_rows", output_dir)
-    learnt = column_ranges(training_players(spark, data_dir).dropna(), MEASURES)
+    learnt = column_ranges(drop_incomplete(training_players(spark, data_dir)), MEASURES)
     measures = scoring_players(spark, data_dir).select("player_id", *MEASURES)
     return scale_to_ranges(measures, folder.write_table("ranges", learnt))
 

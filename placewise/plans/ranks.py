@@ -7,6 +7,7 @@ from placewise.functions.aggregates import exact_mean, exact_ratio
 from placewise.functions.missing import finite
 from placewise.functions.scalars import as_rows, name_at
 from placewise.operators.groups import Groups, per_group
+from placewise.operators.missing import drop_incomplete
 from placewise.players.cleaning import trusted
 from placewise.players.match_features import COMPARED_MEASURES, team_max, team_mean
 from placewise.players.matches import per_match, rank_teams_on_damage
@@ -60,7 +61,7 @@ def team_relative_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     def calculate(players: DataFrame, matches: Groups) -> DataFrame:
         size_squared = F.pow(F.count("*"), 2)
         teams = matches.subgroups(
-            players.dropna(),
+            drop_incomplete(players),
             team_size=F.count("*"),
             damage_mean=team_mean("damage_dealt"),
             damage=F.sum("damage_dealt"),

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.scalars import as_rows, double, percent
+from placewise.operators.groups import Groups
+from placewise.operators.missing import drop_incomplete
 from placewise.operators.ordering import with_ordinal
 from placewise.operators.quantiles import distribution, quantile
 from placewise.players.cleaning import in_possible_matches
@@ -15,9 +17,11 @@ from placewise.sources.tables import training_players
 
 def _repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete training rows of possible matches, outliers included, after repair."""
-    players = training_players(spark, data_dir)
-    sized = per_match(players, lambda rows, matches: in_possible_matches(rows.dropna(), matches))
-    return repair_counts(sized)
+
+    def calculate(players: DataFrame, matches: Groups) -> DataFrame:
+        return in_possible_matches(drop_incomplete(players), matches)
+
+    return repair_counts(per_match(training_players(spark, data_dir), calculate))
 
 
 def count_gaps(repaired: DataFrame) -> DataFrame:

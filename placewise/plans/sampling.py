@@ -4,6 +4,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.operators.missing import drop_incomplete
 from placewise.operators.sampling import (
     TRAIN,
     VALIDATION,
@@ -41,8 +42,9 @@ def validation_split_by_row(
 ) -> DataFrame:
     """Hold out a share of the players with complete rows; store both sides as labelled vectors."""
     folder = Folder.for_job(spark, "validation_split_by_row", output_dir)
-    complete = training_players(spark, data_dir).dropna().select("player_id", *MEASURES, LABEL)
-    players = split_exactly(checkpoint(complete.distinct()), "player_id", share, seed)
+    complete = drop_incomplete(training_players(spark, data_dir))
+    distinct = checkpoint(complete.select("player_id", *MEASURES, LABEL).distinct())
+    players = split_exactly(distinct, "player_id", share, seed)
     vectors = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(players)
     sides = folder.write_tables(
         **{

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.missing import any_missing, known
-from placewise.functions.scalars import any_of, first_matching
+from placewise.functions.scalars import any_of, first_matching, none_of
 from placewise.operators.groups import Groups
+from placewise.operators.missing import drop_incomplete
 from placewise.players.matches import per_match
 from placewise.players.row_features import total_distance, total_items
 from placewise.schema import LABEL, LABELLED_PLAYERS
@@ -40,10 +41,15 @@ def outlier_rules() -> dict[int, Column]:
     }
 
 
-def is_outlier(rule_numbers: Iterable[int] | None = None) -> Column:
-    """True where one of the given rules holds, by default any of them."""
+def is_outlier() -> Column:
+    """True where any of the rules holds."""
+    return any_of(outlier_rules().values())
+
+
+def without_outliers(players: DataFrame, rule_numbers: Iterable[int] | None = None) -> DataFrame:
+    """The rows for which none of the given rules holds, by default none at all."""
     rules = outlier_rules()
-    return any_of(rules[number] for number in rule_numbers or rules)
+    return players.where(none_of(rules[number] for number in rule_numbers or rules))
 
 
 def row_fault() -> Column:
@@ -64,7 +70,7 @@ def in_possible_matches(players: DataFrame, matches: Groups) -> DataFrame:
 
 def sound_rows(players: DataFrame) -> DataFrame:
     """The rows that pass the first two stages, which judge each row on its own."""
-    return players.dropna().where(~is_outlier())
+    return without_outliers(drop_incomplete(players))
 
 
 def trusted(players: DataFrame, matches: Groups) -> DataFrame:

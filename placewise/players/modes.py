@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.scalars import contains_any, flag
+from placewise.operators.missing import drop_incomplete
 
 # The six public modes, in third- and first-person view.
 STANDARD_MODES = ("solo", "duo", "squad", "solo-fpp", "duo-fpp", "squad-fpp")
@@ -39,4 +40,4 @@ def mode_family() -> Column:
 
 def standard_games(players: DataFrame) -> DataFrame:
     """Complete rows of the standard modes. Custom games bend the rules and would blur a study."""
-    return players.where(is_standard_mode()).dropna()
+    return drop_incomplete(players).where(is_standard_mode())

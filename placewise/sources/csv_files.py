@@ -1,10 +1,11 @@
 """CSV files with a header: written without loss, and read by the names in that header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from placewise.functions.missing import is_floating
+from placewise.functions.scalars import as_rows
 from placewise.schema import TEXT, conform
 
 # RFC 4180 quoting, with spaces kept as part of a value.
@@ -18,6 +19,9 @@ DIALECT = {
 # Header names of the game's own exports that differ from ours by more than case and underscores.
 HEADER_ALIASES = {"Id": "player_id"}
 
+# How other tools write a missing number.
+MISSING_NUMBERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Null, NaN and empty text all become empty fields."""
@@ -32,9 +36,11 @@ def read_csv(
     """Read a CSV file or folder with a declared schema, or with inferred types if there is none.
 
     Columns are found by name, in any order and in either spelling (``walk_distance`` or
-    ``walkDistance``). A missing column, a file with another header than the first, or a malformed
-    line is an error. ``line_breaks`` allows them inside quoted fields, at the price of one task
-    per file; rows must then end in a bare line feed, as ``write_csv`` ends them.
+    ``walkDistance``). An integer may be written as 3.0. A missing column, a file with another
+    header than the first, or a malformed line is an error.
+
+    ``line_breaks`` allows them inside quoted fields, at the price of one task per file; rows must
+    then end in a bare line feed, as ``write_csv`` ends them.
     """
     options = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False}
     if line_breaks:
@@ -45,9 +51,22 @@ def read_csv(
     declared = {_spelling(field.name): field for field in schema}
     header = spark.read.csv(path, **options).columns
     fields = [declared.get(_spelling(name), StructField(name, TEXT)) for name in header]
-    as_stored = StructType([StructField(name, f.dataType) for name, f in zip(header, fields)])
-    rows = spark.read.csv(path, schema=as_stored, **options)
-    return conform(rows.toDF(*(field.name for field in fields)), schema, path)
+    texts = StructType([StructField(name, TEXT) for name in header])
+    rows = spark.read.csv(path, schema=texts, **options).toDF(*(field.name for field in fields))
+    typed = {field.name: _parsed(field) for field in fields if field.dataType != TEXT}
+    table = conform(rows.withColumns(typed), schema, path)
+    # Filters cannot pass a generator. Below it, they would parse a value again at every mention.
+    return table.select(as_rows([{name: F.col(name) for name in schema.names}]))
+
+
+def _parsed(column: StructField) -> Column:
+    text = F.col(column.name)
+    complaint = F.concat(F.lit(f"{column.name} is no {column.dataType.simpleString()}: "), text)
+    return F.coalesce(
+        text.try_cast(column.dataType),
+        F.regexp_replace(text, r"\.0+\z", "").try_cast(column.dataType),
+        F.when(~text.isin(*MISSING_NUMBERS), F.raise_error(complaint)),
+    )
 
 
 def _spelling(name: str) -> str:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewise.functions.scalars import only_if
 from placewise.operators.skew import exclude_keys
 from placewise.runtime import scratch_table
 from placewise.schema import LABELLED_PLAYERS, PLAYERS
@@ -17,9 +18,8 @@ ORIGIN = ("file_name", "line_no")
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The lines of ``parse_player_lines`` that do not load, as they were and with the reason."""
-    # A filter would be pushed below the parsing, and repeat it for every column that it reads.
-    if_rejected = F.explode(F.when(F.isnotnull("reason"), F.array("reason")))
-    return parsed.select(*ORIGIN, if_rejected.alias("reason"), "bad_column", "line_text")
+    reason = only_if(F.isnotnull("reason"), F.col("reason"))
+    return parsed.select(*ORIGIN, reason.alias("reason"), "bad_column", "line_text")
 
 
 @dataclass(frozen=True)

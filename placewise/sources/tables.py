@@ -37,7 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if path.endswith(".csv"):
         return read_csv(spark, path, declared)
     rows = spark.read.parquet(path)
-    return schema.conform(rows, declared, name) if declared else rows
+    if declared is None:
+        return rows
+    if "timestamp" in dict(rows.dtypes).values():
+        # Instants are read as the UTC times they are stored as, whatever the session's zone.
+        types = {field.name: field.dataType for field in rows.schema}
+        types |= {column: schema.UTC_TIME for column, kind in rows.dtypes if kind == "timestamp"}
+        rows = spark.read.schema(schema.struct(**types)).parquet(path)
+    return schema.conform(rows, declared, name)
 
 
 def training_players(spark: SparkSession, data_dir: str) -> DataFrame:

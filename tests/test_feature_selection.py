@@ -89,6 +89,12 @@ def test_constant_and_collinear_features_add_nothing(spark, planted):
     assert fits.scaled_coefficients()["constant"] == 0
 
 
+def test_missing_values_are_refused(spark, planted):
+    with_gaps = spark.createDataFrame(planted.assign(weak=planted.weak.where(planted.weak > 0)))
+    with pytest.raises(ValueError, match="missing"):
+        LeastSquares(with_gaps, FEATURES, "y")
+
+
 def test_any_estimator_can_choose_features(spark, planted):
     tree, error = DecisionTreeRegressor(labelCol="y", maxDepth=2), RegressionEvaluator(labelCol="y")
     scorer = EstimatorScorer(spark.createDataFrame(planted), tree, error, FOLDS)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from placewise.catalog import available_jobs
+from placewise.runtime import scratch_table
+from placewise.sources import tables
 from tests.support import plan_of
 
 JOBS = available_jobs()
@@ -47,6 +49,18 @@ def test_scans_read_only_the_columns_they_need(spark, small_data):
 
 
 def test_filters_reach_the_scan(spark, small_data, configure):
-    configure("spark.sql.maxMetadataStringLength", 1000)
+    configure("spark.sql.maxMetadataStringLength", 5000)
     pushed = re.search("PushedFilters: (.*)", plan_of(JOBS["two_place_rows"](spark, small_data)))[1]
     assert "In(match_type" in pushed and "EqualTo(max_place,2)" in pushed
+    assert "IsNotNull(heals)" in pushed
+
+
+@pytest.mark.parametrize("name", ["incomplete_rows", "outlier_rows", "compact_features"])
+def test_renamed_columns_do_not_blow_up_planning(spark, small_data, monkeypatch, name):
+    players = tables.training_players(spark, small_data)
+    foreign = scratch_table(players.toDF(*(f"their_{column}" for column in players.columns)))
+    monkeypatch.setattr(tables, "read_table", lambda *_: foreign.toDF(*players.columns))
+    plan = JOBS[name](spark, small_data)._jdf.queryExecution().optimizedPlan()
+    while not plan.children().isEmpty():
+        assert plan.constraints().size() < 1000
+        plan = plan.children().head()

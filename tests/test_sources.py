@@ -4,10 +4,22 @@ import math
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from placewise.plans.ingest import ingest_player_csv, player_csv_round_trip
-from placewise.schema import CSV_LINES, LABEL, LABELLED_PLAYERS, PLAYERS, SUBMISSION, SchemaError
+from placewise.schema import (
+    CSV_LINES,
+    DOUBLE,
+    FEED,
+    INT,
+    LABEL,
+    LABELLED_PLAYERS,
+    PLAYERS,
+    SUBMISSION,
+    SchemaError,
+    struct,
+)
 from placewise.sources.csv_files import read_csv
 from placewise.sources.csv_lines import parse_player_lines, split_fields
 from placewise.sources.exports import ExportStore
@@ -15,10 +27,12 @@ from placewise.sources.folder import Folder
 from placewise.sources.literals import small_table
 from placewise.sources.tables import read_table, training_players
 from tests.support import (
+    FEED_START,
     Stopped,
     assert_same_rows,
     by_key,
     data_folder,
+    delivery,
     frame,
     player,
     stopping_at,
@@ -124,6 +138,16 @@ def test_the_games_own_csv_headers_are_understood(spark, tmp_path):
     assert template.first().asDict() == {"player_id": "00e1", LABEL: 0.5}
 
 
+def test_numbers_as_other_tools_write_them(spark, tmp_path):
+    path, schema = tmp_path / "numbers.csv", struct(kills=INT, damage=DOUBLE)
+    path.write_text("kills,damage\n3.0,1e2\nNA,null\nnan,\n")
+    found = read_csv(spark, str(path), schema).collect()
+    assert_same_rows(found, [(3, 100.0), (None, None), (None, None)])
+    path.write_text("kills,damage\n3.5,1\n")
+    with pytest.raises(SparkRuntimeException, match="kills is no int: 3.5"):
+        read_csv(spark, str(path), schema).collect()
+
+
 def test_types_are_inferred_without_a_declared_schema(spark, tmp_path):
     (tmp_path / "league_standings.csv").write_text("club,gf,share\nRovers,45,0.5\n")
     league = read_table(spark, str(tmp_path), "league_standings")
@@ -147,6 +171,15 @@ def test_a_table_that_breaks_its_schema_is_refused(spark, tmp_path):
         training_players(spark, str(tmp_path))
 
 
+def test_instants_are_read_as_utc_times(spark, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "UTC")
+    feed = frame(spark, [delivery(1, "a")], FEED)
+    with_instant = feed.withColumn("ended_at", feed.ended_at.cast("timestamp_ltz"))
+    with_instant.write.parquet(str(tmp_path / "player_feed.parquet"))
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    assert read_table(spark, str(tmp_path), "player_feed").first().ended_at == FEED_START
+
+
 def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_table("numbers", spark.range(3))
