@@ -1,9 +1,9 @@
 """Repeatable samples and hold-outs of the training table."""
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.models.examples import VECTOR, assembler
 from placewise.operators.missing import drop_incomplete
 from placewise.operators.sampling import (
     TRAIN,
@@ -45,10 +45,10 @@ def validation_split_by_row(
     complete = drop_incomplete(training_players(spark, data_dir))
     distinct = checkpoint(complete.select("player_id", *MEASURES, LABEL).distinct())
     players = split_exactly(distinct, "player_id", share, seed)
-    vectors = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(players)
+    vectors = assembler(MEASURES).transform(players)
     sides = folder.write_tables(
         **{
-            side: vectors.where(F.col("split") == side).select("player_id", LABEL, "features")
+            side: vectors.where(F.col("split") == side).select("player_id", LABEL, VECTOR)
             for side in (TRAIN, VALIDATION)
         }
     )
