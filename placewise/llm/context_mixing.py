@@ -11,7 +11,7 @@ online, by several learners that each stream a share of the events, and are aver
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +37,7 @@ CONFIDENCE_LEVELS = 8
 GATES = CONFIDENCE_LEVELS**2
 LOG_ODDS_LIMIT = 12
 KNOTS = 2 * LOG_ODDS_LIMIT + 2
-MIXER_RATE, MAP_RATE = 0.05, 0.02
+MIXER_RATE, MAP_RATE = 0.05, 0.1
 
 EVENTS_PER_STEP, EVENTS_PER_CHUNK, EVENTS_PER_LEARNER = 256, 2048, 250_000
 SLOTS_PER_EVENT, CELLS_PER_PAGE = 32, 4096
@@ -77,10 +77,12 @@ class Mixer:
 
     @property
     def weights(self) -> np.ndarray:
+        """One row per context and one column per gate."""
         return self.parameters[: HISTORY * GATES].reshape(HISTORY, GATES)
 
     @property
     def corrections(self) -> np.ndarray:
+        """``KNOTS`` values for each state of the byte's earlier bits."""
         return self.parameters[HISTORY * GATES :]
 
     def costs(self, events: np.ndarray, counters: np.ndarray) -> np.ndarray:
@@ -91,28 +93,35 @@ class Mixer:
         surprise = np.log1p(np.exp(np.where(bit, -refined, refined)))
         return surprise.sum(axis=1, dtype=np.float64) / math.log(2)
 
-    def learn(self, events: np.ndarray, times: np.ndarray, counters: np.ndarray) -> None:
-        """Predict events that were seen so many ``times``, and step against the errors.
+    def learn(self, stream: Iterable[Sequence[np.ndarray]], counters: np.ndarray) -> bool:
+        """Predict each batch of events and their counts, then adapt; false if there was none.
 
-        Each event is first taken out of the counters once, so that it is predicted like new text.
+        Every parameter's steps shrink with the slopes that it has met (AdaGrad), so the same rates
+        suit a corpus of any size.
         """
+        rates, squares = Mixer(np.full_like(self.parameters, MAP_RATE)), 0.0
+        rates.weights[:] = MIXER_RATE
+        for events, times in stream:
+            slopes = self._slopes(events, times, counters)
+            squares += slopes**2
+            self.parameters[:] += rates.parameters * slopes / np.sqrt(squares + 1)
+        return np.any(squares)
+
+    def _slopes(self, events: np.ndarray, times: np.ndarray, counters: np.ndarray) -> np.ndarray:
+        """Each event is first taken out of the counters once, to be predicted like new text."""
         slots, known, bit = _decisions(events, len(counters))
         others = counters.take(slots, axis=0) - np.eye(2, dtype=np.float32)[bit]
         inputs, gate = self._inputs(others)
         mixed = self._mix(inputs, gate)
         refined, knot, beyond = self._refine(mixed, known)
-        times = np.broadcast_to(times[:, None], bit.shape)
-
-        def mean_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-            total = np.bincount(index.ravel(), (times * values).ravel(), size)
-            return total / (np.bincount(index.ravel(), times.ravel(), size) + 1)
-
-        miss = bit - sigmoid(mixed)
-        for weights, values in zip(self.weights, inputs):
-            weights += MIXER_RATE * mean_by(gate, miss * values, GATES)
-        miss = bit - sigmoid(refined)
+        slopes = Mixer(np.zeros(len(self.parameters)))
+        miss = times[:, None] * (bit - sigmoid(mixed))
+        for weights, values in zip(slopes.weights, inputs):
+            np.add.at(weights, gate.ravel(), (miss * values).ravel())
+        miss = times[:, None] * (bit - sigmoid(refined))
         for at, share in ((knot, 1 - beyond), (knot + 1, beyond)):
-            self.corrections[:] += MAP_RATE * mean_by(at, miss * share, 256 * KNOTS)
+            np.add.at(slopes.corrections, at.ravel(), (miss * share).ravel())
+        return slopes.parameters
 
     @staticmethod
     def _inputs(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,9 +151,7 @@ class ContextModel:
     mixer: Mixer
 
 
-def fit_context_model(
-    docs: DataFrame, max_slot_bits: int = 22, text: str = "text"
-) -> ContextModel:
+def fit_context_model(docs: DataFrame, max_slot_bits: int = 22, text: str = "text") -> ContextModel:
     """Learn from every byte of every text, with A-Z lower-cased. Repeated texts count each time.
 
     The hash table grows with the corpus up to ``2 ** max_slot_bits`` slots of 8 bytes, which
@@ -205,12 +212,10 @@ def _sum_counters(events: DataFrame, slots: int) -> np.ndarray:
 
 def _learn_mixer(shares: DataFrame, counters: Broadcast) -> Mixer:
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, seen = Mixer.untrained(), False
-        for events, times in _chunks(batches, EVENTS_PER_STEP):
-            mixer.learn(events, times, counters.value)
-            seen = True
-        if seen:
-            yield pa.record_batch({"at": np.arange(len(mixer.parameters)), "value": mixer.parameters})
+        mixer = Mixer.untrained()
+        if mixer.learn(_chunks(batches, EVENTS_PER_STEP), counters.value):
+            values = mixer.parameters
+            yield pa.record_batch({"at": np.arange(len(values)), "value": values})
 
     shuffled = shares.sortWithinPartitions(F.xxhash64("event"))
     means = shuffled.mapInArrow(learn, "at long, value float").groupBy("at").avg("value")
