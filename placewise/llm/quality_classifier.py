@@ -46,24 +46,33 @@ class Term:
             np.bincount(cells, values, self.table.size).reshape(self.table.shape)
             for values in (labels - chance, chance * (1 - chance))
         )
-        return _shallow_tree(pull, curve, TREE_DEPTH)
-
-
-def _shallow_tree(pull: np.ndarray, curve: np.ndarray, depth: int) -> np.ndarray:
-    """Cut the histograms where that gains most, ``depth`` times over, and take a Newton step."""
-    cuts = []
-    for axis in range(pull.ndim if depth else 0):
-        across = tuple(other for other in range(pull.ndim) if other != axis)
-        left, weight = pull.sum(across).cumsum()[:-1], curve.sum(across).cumsum()[:-1]
-        gain = left**2 / (weight + LEAF_PENALTY)
-        gain += (pull.sum() - left) ** 2 / (curve.sum() - weight + LEAF_PENALTY)
-        if len(gain):
-            cuts.append((gain.max(), axis, gain.argmax() + 1))
-    if not cuts:
-        return np.full(pull.shape, pull.sum() / (curve.sum() + LEAF_PENALTY))
-    _, axis, at = max(cuts)
-    sides = zip(np.split(pull, [at], axis), np.split(curve, [at], axis))
-    return np.concatenate([_shallow_tree(*side, depth - 1) for side in sides], axis)
+        return _intervals(pull, curve, TREE_DEPTH) if pull.ndim == 1 else _quadrants(pull, curve)
+
+
+def _intervals(pull: np.ndarray, curve: np.ndarray, depth: int) -> np.ndarray:
+    """Cut the bins where that gains most, ``depth`` times over, and take a Newton step in each."""
+    if not depth or len(pull) < 2:
+        return np.full(len(pull), pull.sum() / (curve.sum() + LEAF_PENALTY))
+    left, weight = pull.cumsum()[:-1], curve.cumsum()[:-1]
+    gain = left**2 / (weight + LEAF_PENALTY)
+    gain += (pull.sum() - left) ** 2 / (curve.sum() - weight + LEAF_PENALTY)
+    sides = zip(*(np.split(values, [gain.argmax() + 1]) for values in (pull, curve)))
+    return np.concatenate([_intervals(*side, depth - 1) for side in sides])
+
+
+def _quadrants(pull: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    """Cut both axes at once, since a pure interaction gains nothing from either cut alone."""
+
+    def sums_for_every_cut(values: np.ndarray) -> np.ndarray:
+        corner = values.cumsum(axis=0).cumsum(axis=1)
+        top, left = corner[:, -1:], corner[-1:]
+        return np.array([corner, top - corner, left - corner, values.sum() - top - left + corner])
+
+    pulls = sums_for_every_cut(pull)
+    steps = pulls / (sums_for_every_cut(curve) + LEAF_PENALTY)
+    row, column = np.unravel_index((pulls * steps).sum(axis=0).argmax(), pull.shape)
+    rows, columns = np.indices(pull.shape)
+    return steps[2 * (rows > row) + (columns > column), row, column]
 
 
 @dataclass(frozen=True)
