@@ -33,6 +33,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at another does nothing else."""
-    ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("root", F.lit(False)))
+    ends = edges.select("node", F.lit(True).alias("points"))
+    ends = ends.union(edges.select("root", F.lit(False)))
     busy = F.bool_or("points") & (F.count("*") > 1)
     return not ends.groupBy("node").agg(busy.alias("busy")).where("busy").count()

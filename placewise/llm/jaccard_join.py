@@ -293,7 +293,7 @@ class JaccardJoin:
         return connected_components(block_join.linked_labels(entries, self._threshold))
 
     def _groups(self) -> DataFrame:
-        """``set``, ``label``, ``representative`` and ``component_id`` where a row may have peers."""
+        """``set``, ``label``, ``representative`` and ``component_id`` of sets with peers."""
         labelled = self._sets.join(self._labelled(), "set", "left")
         sets = scratch_table(
             labelled.where(F.isnotnull("label") | (F.col("copies") > 1)).select(

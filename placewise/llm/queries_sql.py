@@ -31,7 +31,8 @@ SIMILAR_DOCUMENTS = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
 grams AS (
     SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS gram
+        array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))
+    ]) AS gram
     FROM docs WHERE len(words) > 0),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM grams),
 links AS (

@@ -138,6 +138,6 @@ def moved_records(records: DataFrame, before: ShardMap, after: ShardMap) -> Data
 
 
 def write_shards(records: DataFrame, shard_map: ShardMap, path: str) -> None:
-    """Write Parquet files under ``shard=<n>/virtual_slot=<m>``, so that a slot moves as a folder."""
+    """Write Parquet files under ``shard=<n>/virtual_slot=<m>``, so a slot moves as a folder."""
     assigned = assign_shards(records, shard_map).hint("rebalance", "virtual_slot")
     assigned.write.partitionBy("shard", "virtual_slot").parquet(path)

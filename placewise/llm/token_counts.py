@@ -61,9 +61,9 @@ def apply_edits(
             if own:
                 strings[row] = _spliced(strings[row] or "", [one[:3] for one in own])
                 trees[row] = _updated(trees[row], list(zip(own, fresh)))
-        sizes = np.array([tree.shape[1] for tree in trees])
+        renewed = _tree_columns(np.hstack(trees), np.array([tree.shape[1] for tree in trees]))
         reencoded = [sum(len(one.text) for one in own) for own in regions]
-        return {text: strings, "reencoded_chars": reencoded} | _tree_columns(np.hstack(trees), sizes)
+        return {text: strings, "reencoded_chars": reencoded} | renewed
 
     columns = f"`{text}` string, reencoded_chars long, {TREE_COLUMNS}"
     return with_measures(counted, edit, columns, text, "tree_chars", "tree_tokens", edits)
@@ -102,7 +102,7 @@ def _tree_columns(nodes: np.ndarray, sizes: np.ndarray) -> dict:
 
 
 class _Region(NamedTuple):
-    """Characters ``start`` to ``end``, held by the leaves ``first`` to ``last``, become ``text``."""
+    """Characters ``start`` to ``end``, in the leaves ``first`` to ``last``, become ``text``."""
 
     start: int
     end: int
@@ -129,7 +129,7 @@ def _regions(text: str | None, tree: np.ndarray, edits: list | None) -> Iterator
     """
     text, chars, reached, runs = text or "", tree[0], 0, []
     given = (edit for edit in edits or () if edit and edit["start"] is not None)
-    for edit in sorted(given, key=lambda edit: (edit["start"], max(edit["start"], edit["end"] or 0))):
+    for edit in sorted(given, key=lambda one: (one["start"], max(one["start"], one["end"] or 0))):
         start = min(max(edit["start"], reached), len(text))
         reached = min(max(edit["end"] or 0, start), len(text))
         (first, begins), (last, last_begins) = _leaf_at(chars, start - 1), _leaf_at(chars, reached)

@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +136,7 @@ def _write_index(entries: DataFrame, parts: int, uri: str) -> DataFrame:
 
 
 class TokenStore:
-    """A finished store, at a path or URI that PyArrow can open."""
+    """A finished store, at an absolute path or a URI that PyArrow can open."""
 
     def __init__(self, uri: str):
         self.uri = uri
@@ -159,8 +160,8 @@ class TokenStore:
 
     def keys(self, spark: SparkSession) -> DataFrame:
         """The ``key`` and ``copy`` of every document."""
-        location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(self.uri))
-        return spark.read.parquet(f"{location.toString()}/keys").select("key", "copy")
+        location = unquote(self.uri) if urlsplit(self.uri).scheme else self.uri
+        return spark.read.parquet(f"{location}/keys").select("key", "copy")
 
     def fetch(self, keys: DataFrame, packed: bool = False) -> DataFrame:
         """For each row of ``key`` and ``copy`` that is stored: ``start``, ``n_tokens``, ``ids``.
