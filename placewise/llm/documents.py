@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from placewise.operators.skew import join_stored
 
-SPACES = r"\x20\x09-\x0D"
-
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(f"[^{SPACES}]+"))).cast("long")
+    return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+"))).cast("long")
 
 
 def row_identity(key: str, text: str) -> Column:

@@ -8,7 +8,7 @@ they only meet a table with one cut per source.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.llm.documents import SPACES, with_findings, word_count
+from placewise.llm.documents import with_findings, word_count
 from placewise.operators.ordering import with_running_total
 from placewise.operators.skew import join_stored
 from placewise.runtime import scratch_table
@@ -116,6 +116,6 @@ def mix_sources(
     words_left = F.when(taken > 0, F.sequence(taken, F.lit(1), -size))
     copies = planned.select("_document", "size", F.explode(words_left).alias("left"))
     whole = F.col("_document")[text]
-    opening = F.array_join(F.slice(F.split(whole, f"(?<![{SPACES}])(?=[{SPACES}])"), 1, left), "")
+    opening = F.array_join(F.slice(F.split(whole, r"(?<=\S)(?=\s)"), 1, left), "")
     cut = F.col("_document").withField(f"`{text}`", F.when(left < size, opening).otherwise(whole))
     return copies.select(cut.alias("document")).select("document.*")
