@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # 24 decimals leave any rounding far below the precision of a double; 14 digits remain for totals.
 EXACT = "decimal(38,24)"
 EXACT_LIMIT = 1e14
+# For larger totals, up to 1e26, where 12 decimals are still far more than a double shows.
+WIDE = "decimal(38,12)"
+WIDE_LIMIT = 1e26
 
 SKETCH_LANES = 512
 
@@ -38,18 +41,22 @@ def exact_ratio(numerator: Column, denominator: Column | str) -> Column:
 
 
 def exact_mean(value: Column) -> Combined:
-    """The mean in decimal arithmetic, as a double. Totals of 1e14 or more are added as doubles.
+    """The mean in decimal arithmetic, as a double. Totals of 1e26 or more are added as doubles.
 
     Means that are equal on paper, like those of (0.1, 0.2) and (0.15), become the very same
     double and so tie when ranked. Whole numbers and halves add up exactly with plain ``avg``.
     """
 
-    def mean(total: Column, count: Column, largest: Column, in_doubles: Column) -> Column:
-        in_decimals = F.when(largest < EXACT_LIMIT, F.try_divide(total, count).cast("double"))
-        return F.coalesce(in_decimals, in_doubles)
+    def mean(fine: Column, wide: Column, count: Column, largest: Column, rough: Column) -> Column:
+        in_decimals = (
+            F.when(largest < limit, F.try_divide(total, count).cast("double"))
+            for total, limit in ((fine, EXACT_LIMIT), (wide, WIDE_LIMIT))
+        )
+        return F.coalesce(*in_decimals, rough)
 
-    total, in_doubles = F.try_sum(value.try_cast(EXACT)), F.avg(value.cast("double"))
-    return Combined(mean, (total, F.count(value), F.max(F.abs(value)), in_doubles))
+    totals = (F.try_sum(value.try_cast(kind)) for kind in (EXACT, WIDE))
+    as_double = value.cast("double")
+    return Combined(mean, (*totals, F.count(value), F.max(F.abs(as_double)), F.avg(as_double)))
 
 
 def pearson(x: Column, y: Column) -> Column:

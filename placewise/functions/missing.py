@@ -38,7 +38,8 @@ def known(value: Column | str) -> Column:
 
 def finite(value: Column) -> Column:
     """The number, with null in place of NaN and either infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+    # The lowest integer has no absolute value in its own type.
+    return F.when(F.abs(value.cast("double")) < math.inf, value)
 
 
 def or_zero(value: Column) -> Column:

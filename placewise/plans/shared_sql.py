@@ -27,7 +27,8 @@ def union(template: str, names: Iterable) -> str:
 
 def without_nan(table: str, doubles: Iterable[str] = tuple(DOUBLES)) -> str:
     """A player table with null in place of NaN."""
-    masked = each("CASE WHEN NOT isnan(#) THEN # END AS #", doubles)
+    # DuckDB may answer isnan from Parquet statistics, which leave NaN out.
+    masked = each("CASE WHEN isfinite(#) THEN # END AS #", doubles)
     return f"(SELECT * REPLACE ({masked}) FROM {table})"
 
 

@@ -95,6 +95,13 @@ def _players(chance: random.Random, prefix: str) -> list[dict]:
     rows.append(dict.fromkeys(LABELLED_PLAYERS.names) | {"player_id": f"{prefix}-blank"})
     rows.append(player(f"{prefix}-unmeasured", match_id="misfiled", damage_dealt=math.nan))
     rows.append(player(f"{prefix}-huge", match_id="misfiled", boosts=2**31 - 1, heals=2**31 - 1))
+    whole_numbers = [field.name for field in LABELLED_PLAYERS if field.dataType == INT]
+    for extreme, times in ((-(2**31), 2), (2**31 - 1, 1)):
+        for match in ("misfiled", f"{prefix}-match-11") * times:
+            all_extreme = dict.fromkeys(whole_numbers, extreme)
+            harmless = {name: extreme for name in ("assists", "rank_points", "max_place")}
+            for values in (all_extreme, harmless | {"num_groups": -extreme - 1}):
+                rows.append(player(f"{prefix}{len(rows)}", match_id=match, **values))
     rows += [player("00123", match_id="copied")] * 70 + chance.sample(rows, 20)
     chance.shuffle(rows)
     return rows
