@@ -30,6 +30,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     without_nan.write.csv(path, emptyValue="", lineSep="\n", **DIALECT)
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes. The files are searched in parallel pieces."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False
 ) -> DataFrame:
@@ -39,12 +45,13 @@ def read_csv(
     ``walkDistance``). An integer may be written as 3.0. A missing column, a file with another
     header than the first, or a malformed line is an error.
 
-    ``line_breaks`` allows them inside quoted fields, at the price of one task per file; rows must
-    then end in a bare line feed, as ``write_csv`` ends them.
+    ``line_breaks`` allows them inside quoted fields, at the price of one task per file.
     """
     options = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False}
     if line_breaks:
-        options.update(multiLine=True, lineSep="\n")
+        header = spark.read.text(path, lineSep="\n").first()
+        ending = "\r\n" if header and header.value.endswith("\r") else "\n"
+        options.update(multiLine=True, lineSep=ending)
     if schema is None:
         return spark.read.csv(path, inferSchema=True, **options)
 

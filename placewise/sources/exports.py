@@ -1,4 +1,4 @@
-"""Typed tables that grow by loads of raw player exports, each file exactly once."""
+"""Typed tables that grow by loads of raw player exports, each line exactly once."""
 
 import uuid
 from dataclasses import dataclass
@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.scalars import only_if
-from placewise.operators.skew import exclude_keys
+from placewise.operators.skew import join_stored
 from placewise.runtime import scratch_table
-from placewise.schema import LABELLED_PLAYERS, PLAYERS
+from placewise.schema import INT, LABELLED_PLAYERS, PLAYERS, TEXT, struct
 from placewise.sources.csv_lines import parse_player_lines
 from placewise.sources.folder import Folder
 
 ORIGIN = ("file_name", "line_no")
+REJECTION = struct(reason=TEXT, bad_column=TEXT, line_text=TEXT)
+TABLES = {"training": LABELLED_PLAYERS, "scoring": PLAYERS, "quarantine": REJECTION}
+STORED_LINE = struct(struct(file_name=TEXT, line_no=INT), LABELLED_PLAYERS, REJECTION, table=TEXT)
+MAX_NAMED_FILES = 20
+
+
+class ChangedExport(ValueError):
+    """Lines that were loaded from a file are no longer what the file holds."""
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -33,24 +41,60 @@ class ExportStore:
     folder: Folder
 
     def load(self, lines: DataFrame) -> None:
-        """Add the files among ``lines`` that have not been loaded yet."""
+        """Add the new files among ``lines``, and the lines that were appended to known ones.
+
+        If a known file has changed in any other way, nothing is loaded and the error names it.
+        """
         if self._loads():
-            lines = exclude_keys(lines, self.read("files"), ["file_name"])
-            if lines.isEmpty():
+            lines = self._pending(lines)
+            if lines is None:
                 return
-        parsed = scratch_table(parse_player_lines(lines))
-        accepted, labelled = parsed.where(F.isnull("reason")), F.col("labelled")
+        else:
+            lines = lines.withColumn("is_new", F.lit(True))
+        refused, kind = F.isnotnull("reason"), F.when(F.col("labelled"), "training")
+        table = F.when(refused, "quarantine").otherwise(kind.otherwise("scoring"))
+        routed = (
+            parse_player_lines(lines.drop("is_new"))
+            .withColumns({"table": table, "line_text": F.when(refused, F.col("line_text"))})
+            .select(*STORED_LINE.names)
+        )
         with (self.folder / "loads").publishing(uuid.uuid4().hex) as load:
-            load.write_tables(
-                training=accepted.where(labelled).select(*ORIGIN, *LABELLED_PLAYERS.names),
-                scoring=accepted.where(~labelled).select(*ORIGIN, *PLAYERS.names),
-                quarantine=rejected(parsed),
-                files=lines.groupBy("file_name").agg(F.count("*").alias("lines")),
-            )
+            routed.write.parquet((load / "lines").path, partitionBy="table")
+            load.write_table("files", _describe_files(lines.where("is_new")))
 
     def read(self, table: str) -> DataFrame:
         """One of the four tables, over all finished loads."""
-        return self.folder.spark.read.parquet(*((load / table).path for load in self._loads()))
+        reader, loads = self.folder.spark.read, self._loads()
+        if table == "files":
+            parts = reader.parquet(*((load / "files").path for load in loads))
+            return _summed_by_file(parts)
+        written = (load / "lines" / f"table={table}" for load in loads)
+        rows = reader.schema(STORED_LINE).parquet(*(part.path for part in written if part.exists()))
+        return rows.select(*ORIGIN, *TABLES[table].names)
+
+    def _pending(self, lines: DataFrame) -> DataFrame | None:
+        """The lines to parse, with ``is_new`` false for a known header; None if none is new."""
+        known = scratch_table(self.read("files"))
+        placed = join_stored(lines, known.select("file_name", "last_line"), ["file_name"])
+        is_new = F.ifnull(F.col("line_no") > F.col("last_line"), F.lit(True))
+        changed = _describe_files(placed.where(~is_new)).exceptAll(known).select("file_name")
+        if names := [name for (name,) in changed.orderBy("file_name").take(MAX_NAMED_FILES)]:
+            raise ChangedExport(f"changed since they were loaded: {', '.join(names)}")
+        if placed.where(is_new).isEmpty():
+            return None
+        needed = placed.where(is_new | (F.col("line_no") == 1))
+        return needed.select(*lines.columns, is_new.alias("is_new"))
 
     def _loads(self) -> list[Folder]:
         return [self.folder / "loads" / name for name in (self.folder / "loads").names()]
+
+
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """Each file's number of ``lines``, its ``last_line`` and a ``digest`` of their contents."""
+    each = lines.select("file_name", F.lit(1), "line_no", F.xxhash64("line_no", "line_text"))
+    return _summed_by_file(each.toDF("file_name", "lines", "last_line", "digest"))
+
+
+def _summed_by_file(parts: DataFrame) -> DataFrame:
+    sums = F.sum("lines"), F.max("last_line"), F.bit_xor("digest")
+    return parts.groupBy("file_name").agg(*sums).toDF(*parts.columns)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placewise import schema
-from placewise.sources.csv_files import read_csv
+from placewise.sources.csv_files import has_quoted_line_breaks, read_csv
 from placewise.sources.csv_lines import read_lines
 from placewise.sources.folder import Folder
 
+LINE_BREAKS_SETTING = "spark.placewise.csvLineBreaks"
+
 DECLARED_SCHEMAS = {
     "train_players": schema.LABELLED_PLAYERS,
     "score_players": schema.PLAYERS,
@@ -31,11 +33,20 @@ def table_signatures(spark: SparkSession, data_dir: str, *names: str) -> list:
     return [locate_table(spark, data_dir, name).signature() for name in names]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table and, if it has a declared schema, fail unless it follows it."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, line_breaks: bool | None = None
+) -> DataFrame:
+    """Read a table and, if it has a declared schema, fail unless it follows it.
+
+    A CSV file is read in parallel pieces unless its quoted fields hold ``line_breaks``. If neither
+    that argument nor ``spark.placewise.csvLineBreaks`` says whether they do, a quick pass looks.
+    """
     path, declared = locate_table(spark, data_dir, name).path, DECLARED_SCHEMAS.get(name)
     if path.endswith(".csv"):
-        return read_csv(spark, path, declared)
+        if line_breaks is None:
+            setting = spark.conf.get(LINE_BREAKS_SETTING, None)
+            line_breaks = setting == "true" if setting else has_quoted_line_breaks(spark, path)
+        return read_csv(spark, path, declared, line_breaks)
     rows = spark.read.parquet(path)
     if declared is None:
         return rows

@@ -22,7 +22,7 @@ from placewise.schema import (
 )
 from placewise.sources.csv_files import read_csv
 from placewise.sources.csv_lines import parse_player_lines, split_fields
-from placewise.sources.exports import ExportStore
+from placewise.sources.exports import ChangedExport, ExportStore
 from placewise.sources.folder import Folder
 from placewise.sources.literals import small_table
 from placewise.sources.tables import read_table, training_players
@@ -94,7 +94,7 @@ def test_every_export_is_loaded_once_despite_stops_and_reruns(spark, tmp_path):
 
     both = first + export("score.csv", PLAYERS.names, player("c"))
     later = data_folder(tmp_path / "tuesday", player_csv_lines=both)
-    with stopping_at(Folder, "write_table", lambda _, name, rows: name == "quarantine"):
+    with stopping_at(Folder, "write_table", lambda _, name, rows: name == "files"):
         ingest_player_csv(spark, later, output)
     for _ in range(2):
         loaded = ingest_player_csv(spark, later, output).select("player_id", LABEL)
@@ -106,6 +106,21 @@ def test_every_export_is_loaded_once_despite_stops_and_reruns(spark, tmp_path):
     assert_same_rows(quarantined.collect(), [("train.csv", 3, "bad_number")])
 
 
+def test_a_grown_export_is_continued_and_a_changed_one_refused(spark, tmp_path):
+    def load(*names: str) -> list[str]:
+        lines = export("growing.csv", PLAYERS.names, *map(player, names))
+        lines += export("steady.csv", PLAYERS.names, player("z"))
+        data = data_folder(tmp_path / "".join(names), player_csv_lines=lines)
+        loaded = ingest_player_csv(spark, data, str(tmp_path / "out"))
+        return sorted(row.player_id for row in loaded.collect())
+
+    for names in ("a", "abc", "abcd", "abcd"):
+        assert load(*names) == [*names, "z"]
+    for names in ("abXde", "ab", "bacd"):
+        with pytest.raises(ChangedExport, match="loaded: growing.csv$"):
+            load(*names)
+
+
 def test_export_files_keep_their_line_numbers_across_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 4096)
     (tmp_path / "player_exports").mkdir()
@@ -127,9 +142,20 @@ def test_csv_round_trip_keeps_difficult_values(spark, tmp_path):
     rows += [player(f"n{number}", damage_dealt=number) for number in numbers]
     gaps = player("gaps", match_type="", group_id=None, kills=None, win_place_perc=math.nan)
 
-    found = player_csv_round_trip(spark, data_folder(tmp_path, train_players=[*rows, gaps]))
+    data, output = data_folder(tmp_path, train_players=[*rows, gaps]), str(tmp_path / "out")
     expected = frame(spark, [*rows, gaps | {"match_type": None, LABEL: None}])
-    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    for found in (player_csv_round_trip(spark, data, output), training_players(spark, output)):
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_only_quoted_line_breaks_keep_a_file_from_being_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 256)
+    path = tmp_path / "submission_template.csv"
+    path.write_bytes(b"Id,winPlacePerc\r\n" + b'"a ""b""",0.5\r\n' * 100)
+    assert read_table(spark, str(tmp_path), "submission_template").rdd.getNumPartitions() > 1
+    path.write_bytes(path.read_bytes() + b'"two\r\nlines",1\r\n')
+    template = read_table(spark, str(tmp_path), "submission_template")
+    assert by_key(template, "player_id", LABEL) == {'a "b"': 0.5, "two\r\nlines": 1}
 
 
 def test_the_games_own_csv_headers_are_understood(spark, tmp_path):
