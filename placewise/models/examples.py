@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placewise.models.recipes import DEFAULT_SEED
 from placewise.operators.sampling import TRAIN, VALIDATION, split_by_chance
 from placewise.runtime import checkpoint
-from placewise.schema import LABEL
+from placewise.schema import IDS, LABEL
 
 VECTOR = "features"
 
@@ -42,25 +42,40 @@ class Examples:
     label: str = LABEL
 
     @staticmethod
-    def assemble(table: DataFrame, features: Sequence[str], hold_out: HoldOut) -> DataFrame:
+    def assemble(
+        table: DataFrame, features: Sequence[str], hold_out: HoldOut, keep: Sequence[str] = ()
+    ) -> DataFrame:
         """The rows for a labelled feature table, with its copies collapsed and counted.
 
-        The shuffle by player also evens out the partitions, however large a match was.
+        The shuffle by player also evens out the partitions, however large a match was. The columns
+        ``keep`` are carried along.
         """
         players = (
             assembler(features)
             .transform(table)
-            .groupBy("player_id", "match_id", LABEL)
+            .groupBy(*IDS, *keep, LABEL)
             .agg(F.first(VECTOR).alias(VECTOR), F.count("*").alias("copies"))
         )
         return hold_out.mark(players)
 
     @classmethod
     def prepare(
-        cls, table: DataFrame, features: Sequence[str], hold_out: HoldOut = HoldOut()
+        cls,
+        table: DataFrame,
+        features: Sequence[str],
+        hold_out: HoldOut = HoldOut(),
+        keep: Sequence[str] = (),
     ) -> "Examples":
         """Assemble a labelled feature table once, into a checkpoint."""
-        return cls(checkpoint(cls.assemble(table, features, hold_out)), features)
+        return cls(checkpoint(cls.assemble(table, features, hold_out, keep)), features)
+
+    @classmethod
+    def with_copies(
+        cls, table: DataFrame, features: Sequence[str], hold_out: HoldOut = HoldOut()
+    ) -> "Examples":
+        """Like ``prepare``, but every copy of a row is an example of its own."""
+        rows = assembler(features).transform(table).select(*IDS, LABEL, VECTOR)
+        return cls(checkpoint(hold_out.mark(rows.withColumn("copies", F.lit(1)))), features)
 
     @property
     def train(self) -> "Examples":

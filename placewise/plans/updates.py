@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.players.deliveries import merge_deliveries, player_store
+from placewise.players.deliveries import RANK_INPUTS, merge_deliveries, player_store
 from placewise.players.matches import per_match, rank_teams_on_damage
 from placewise.schema import BIGINT, BOOLEAN, DOUBLE, TEAM, TEXT, struct
 from placewise.sources.folder import Folder
@@ -42,8 +42,7 @@ def refresh_team_ranks(
         ranked = per_match(rows, rank_teams_on_damage)
         return ranked.withColumn("refreshed", F.lit(ranks.version() is not None))
 
-    inputs = [*TEAM, "damage_dealt"]
-    refresh_groups(players, ranks, "match_id", inputs, rank)
+    refresh_groups(players, ranks, "match_id", RANK_INPUTS, rank)
     merge_deliveries(players, read_table(spark, data_dir, "player_feed"))
-    refresh_groups(players, ranks, "match_id", inputs, rank)
+    refresh_groups(players, ranks, "match_id", RANK_INPUTS, rank)
     return ranks.read()

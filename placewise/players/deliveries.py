@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placewise.operators.versions import latest_per_key
 from placewise.runtime import checkpoint
-from placewise.schema import BIGINT, LABELLED_PLAYERS, TEXT, UTC_TIME, struct
+from placewise.schema import BIGINT, LABELLED_PLAYERS, TEAM, TEXT, UTC_TIME, struct
 from placewise.sources.folder import Folder
 from placewise.sources.keyed_table import KeyedTable
 
@@ -15,6 +15,8 @@ RECENCY = ("received_at", "delivery_id")
 STORED_PLAYERS = struct(
     LABELLED_PLAYERS, delivery_id=BIGINT, merge_action=TEXT, received_at=UTC_TIME
 )
+# What the stored team ranks are made of, and the table can therefore look up by match.
+RANK_INPUTS = (*TEAM, "damage_dealt")
 
 
 def winning_deliveries(feed: DataFrame, **aggregates: Column) -> DataFrame:
@@ -24,7 +26,7 @@ def winning_deliveries(feed: DataFrame, **aggregates: Column) -> DataFrame:
 
 def player_store(folder: Folder, initial_players: DataFrame) -> KeyedTable:
     """The table of players in ``folder``, created from ``initial_players`` if it is not there."""
-    store = KeyedTable(folder, STORED_PLAYERS, ["player_id"])
+    store = KeyedTable(folder, STORED_PLAYERS, ["player_id"], indexes={"match_id": RANK_INPUTS})
     if store.version() is None:
         undelivered = {name: F.lit(None).cast(STORED_PLAYERS[name].dataType) for name in RECENCY}
         distinct = initial_players.distinct()

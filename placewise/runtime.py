@@ -26,11 +26,6 @@ SQL_DEFAULTS = {
     # Batches of numbers are bounded by their row count; measuring them after each row is costly.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Stream state holds every delivery id, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -44,10 +39,15 @@ def build_session(
     builder = SparkSession.builder.appName("placewise")
     builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    set_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Make those of the SQL ``settings`` that neither the user nor the cluster has made."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -106,3 +106,8 @@ def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [task.result() for task in pending]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """``concurrently`` for steps that differ."""
+    return concurrently(spark, lambda step: step(), steps)

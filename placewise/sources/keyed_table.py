@@ -1,19 +1,20 @@
 """A stored table that takes upserts and deletes at the cost of the change, not of the table."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placewise.operators.skew import fits_broadcast, lookup_join
 from placewise.operators.versions import latest_per_key
-from placewise.runtime import checkpoint
+from placewise.runtime import checkpoint, concurrently
 from placewise.schema import BIGINT, BOOLEAN, struct
 from placewise.sources.folder import Folder
 
 SNAPSHOTS, CHANGES = "snapshots", "changes"
+BUCKET = "bucket_no"
 
 
 @dataclass(frozen=True)
@@ -23,12 +24,18 @@ class KeyedTable:
     A version is one folder of changed rows, which appears atomically: readers see the table
     before or after it, never in between. Reading lays the changes over the latest snapshot, and a
     new snapshot is written after every ``changes_per_snapshot`` versions to keep that cheap.
+
+    A snapshot is split into hash buckets of the first key, as many as the session that wrote the
+    first one had shuffle partitions. A lookup reads only the buckets of its values, and a later
+    snapshot writes only the buckets that changed. For each column of ``indexes``, the keys and the
+    columns listed there are stored once more, in buckets of that column.
     """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
     changes_per_snapshot: int = 20
+    indexes: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def version(self) -> int | None:
         """The latest version, or None while nothing is stored."""
@@ -37,23 +44,16 @@ class KeyedTable:
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest.
 
-        ``among``, a stored table of distinct values of some columns, keeps only the rows with
-        those values. They are picked out before the changes are applied, and so before a shuffle.
+        ``among``, a stored table of distinct keys or distinct values of an indexed column, keeps
+        only the rows with those values. By an index, only the columns that it holds are returned.
         """
+        column = self.keys[0] if among is None else among.columns[0]
         base = max(self._versions(SNAPSHOTS, until=version), default=None)
-        later = self._versions(CHANGES, after=base, until=version)
+        layout = self._layout(base)
+        wanted = None if among is None or base is None else _buckets_of(among, column, layout)
         pick = self._picker(among)
-        rows = self.folder.spark.createDataFrame([], self.schema).limit(0)
-        if base is not None:
-            rows = pick((self.folder / SNAPSHOTS).read_table(str(base), self.schema))
-        if not later:
-            return rows.select(*self.schema.names)
-        changes = self._changes(later)
-        untouched = rows.join(changes, list(self.keys), "left_anti")
-        if len(later) > 1:
-            changes = latest_per_key(changes, self.keys, ["_version"])
-        live = pick(changes.where(~F.col("_deleted")))
-        return untouched.select(*self.schema.names).union(live.select(*self.schema.names))
+        stored = pick(self._stored(layout, column, wanted))
+        return self._overlaid(stored, self._versions(CHANGES, after=base, until=version), pick)
 
     def changes(self, after: int, until: int) -> DataFrame:
         """Every row written between two versions. A deleted row has nothing but its keys."""
@@ -63,7 +63,13 @@ class KeyedTable:
         """Store the first version."""
         if self.version() is not None:
             raise ValueError(f"{self.folder.path} already holds a table")
-        self._snapshot(rows, version)
+        layout = self._layout(None)
+        with (self.folder / SNAPSHOTS).publishing(str(version)) as staged:
+            self._write_buckets(rows, self.keys[0], staged, layout, version)
+            written = staged.read_table(self.keys[0], self.schema)
+            for column in self.indexes:
+                self._write_buckets(written, column, staged, layout, version)
+            staged.report("layout", layout)
 
     def upsert(self, rows: DataFrame, version: int, replacing: DataFrame | None = None) -> None:
         """Commit ``rows``, one per key. Keys of ``replacing`` that get no new row are deleted."""
@@ -79,7 +85,81 @@ class KeyedTable:
 
         base = max(self._versions(SNAPSHOTS), default=None)
         if len(self._versions(CHANGES, after=base)) >= self.changes_per_snapshot:
-            self._snapshot(self.read(), version)
+            self._compact(base, version)
+
+    def expirable(self, oldest_wanted: int) -> list[str]:
+        """The folders that no read of ``oldest_wanted`` or a later version needs.
+
+        The table never deletes anything itself; its owner may delete these.
+        """
+        base = max(self._versions(SNAPSHOTS, until=oldest_wanted), default=None)
+        if base is None:
+            return []
+        unused = [self.folder / CHANGES / str(old) for old in self._versions(CHANGES, until=base)]
+        for column, holders in self._layout(base)["held_by"].items():
+            for old in self._versions(SNAPSHOTS, until=base - 1):
+                own = self.folder / SNAPSHOTS / str(old) / column
+                unused += [own / f"{BUCKET}={n}" for n in _buckets_in(own) if holders.get(n) != old]
+        return sorted(location.path for location in unused)
+
+    def _compact(self, base: int | None, version: int) -> None:
+        """Write a snapshot of just the buckets that rows have entered or left since ``base``."""
+        layout, later = self._layout(base), self._versions(CHANGES, after=base)
+        moved = self._changes(later).select(*self.schema.names)
+        if self.indexes and base is not None:
+            moved = moved.union(self.read(base, checkpoint(moved.select(*self.keys).distinct())))
+
+        def rewrite(column: str) -> None:
+            touched = _buckets_of(moved, column, layout)
+            rows = self._overlaid(self._stored(layout, column, touched), later, lambda rows: rows)
+            for number in touched:
+                layout["held_by"][column].pop(number, None)
+            self._write_buckets(rows, column, staged, layout, version)
+
+        with (self.folder / SNAPSHOTS).publishing(str(version)) as staged:
+            concurrently(self.folder.spark, rewrite, list(layout["held_by"]))
+            staged.report("layout", layout)
+
+    def _layout(self, snapshot: int | None) -> dict:
+        """The number of ``buckets``, and for each column the snapshot that each is ``held_by``."""
+        if snapshot is not None:
+            return (self.folder / SNAPSHOTS / str(snapshot)).read_report("layout")
+        return {
+            "buckets": int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")),
+            "held_by": {column: {} for column in (self.keys[0], *self.indexes)},
+        }
+
+    def _columns_by(self, column: str) -> list[str]:
+        if column == self.keys[0]:
+            return self.schema.names
+        return list(dict.fromkeys([*self.keys, column, *self.indexes[column]]))
+
+    def _write_buckets(
+        self, rows: DataFrame, column: str, staged: Folder, layout: dict, version: int
+    ) -> None:
+        dealt = rows.select(*self._columns_by(column), _bucket(column, layout))
+        # Rebalancing gathers each bucket, but splits one that a hot value has filled.
+        dealt.hint("rebalance", BUCKET).write.parquet((staged / column).path, partitionBy=BUCKET)
+        layout["held_by"][column].update(dict.fromkeys(_buckets_in(staged / column), version))
+
+    def _stored(self, layout: dict, column: str, buckets: set[str] | None) -> DataFrame:
+        paths = [
+            (self.folder / SNAPSHOTS / str(snapshot) / column / f"{BUCKET}={number}").path
+            for number, snapshot in layout["held_by"][column].items()
+            if buckets is None or number in buckets
+        ]
+        rows = self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return rows.select(*self._columns_by(column))
+
+    def _overlaid(self, rows: DataFrame, versions: list[int], pick: Callable) -> DataFrame:
+        if not versions:
+            return rows
+        changes = self._changes(versions)
+        untouched = rows.join(changes, list(self.keys), "left_anti")
+        if len(versions) > 1:
+            changes = latest_per_key(changes, self.keys, ["_version"])
+        live = pick(changes.where(~F.col("_deleted")))
+        return untouched.select(*rows.columns).union(live.select(*rows.columns))
 
     def _picker(self, among: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         if among is None:
@@ -90,9 +170,6 @@ class KeyedTable:
             return lambda rows: rows.join(among, among.columns, "left_semi")
         return lambda rows: lookup_join(rows, among, among.columns, "left_semi")
 
-    def _snapshot(self, rows: DataFrame, version: int) -> None:
-        (self.folder / SNAPSHOTS).write_table(str(version), rows.select(*self.schema.names))
-
     def _versions(self, kind: str, after: int | None = None, until: int | None = None) -> list[int]:
         stored = map(int, (self.folder / kind).names())
         return [v for v in stored if (after is None or v > after) and (until is None or v <= until)]
@@ -103,6 +180,18 @@ class KeyedTable:
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
 
+def _bucket(column: str, layout: dict) -> Column:
+    return F.pmod(F.xxhash64(column), layout["buckets"]).alias(BUCKET)
+
+
+def _buckets_of(rows: DataFrame, column: str, layout: dict) -> set[str]:
+    return {str(number) for (number,) in rows.select(_bucket(column, layout)).distinct().collect()}
+
+
+def _buckets_in(folder: Folder) -> list[str]:
+    return [name.removeprefix(f"{BUCKET}=") for name in folder.names()]
+
+
 def refresh_groups(
     source: KeyedTable,
     derived: KeyedTable,
@@ -115,6 +204,9 @@ def refresh_groups(
     ``derive`` gets the ``inputs`` columns and must compute each ``group`` from its rows alone. A
     changed row touches the group it left as well as the one it is in now, and derived rows that no
     longer come out are deleted. With nothing new in ``source``, nothing is written.
+
+    ``source`` needs an index of ``group`` that holds ``inputs``, and ``group`` must be the first
+    key of ``derived``.
     """
     wanted, reached = source.version(), derived.version()
     if wanted == reached:

@@ -11,10 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from placewise.runtime import set_defaults
 from placewise.schema import FEED
 from placewise.sources.folder import Folder
 from placewise.sources.keyed_table import KeyedTable
 
+# The state holds every delivery id, which is too much for the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,7 +50,11 @@ class Pace:
 
 
 def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """The Parquet files of ``player_feed`` as a stream with the declared schema."""
+    """The Parquet files of ``player_feed`` as a stream with the declared schema.
+
+    Streams then keep their state in RocksDB, unless the session names another provider.
+    """
+    set_defaults(spark, STATE_DEFAULTS)
     data = Folder(spark, str(data_dir))
     if not (data / "player_feed.parquet").exists():
         raise FileNotFoundError(f"{data_dir} has no player_feed.parquet")

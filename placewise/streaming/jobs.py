@@ -68,7 +68,8 @@ def stream_match_summary(
     inputs = ["match_id", "kills", LABEL]
     feed = read_feed(spark, data_dir, pace).select("player_id", *RECENCY, *inputs)
     latest = winning_deliveries(feed).drop(*RECENCY)
-    players = KeyedTable(folder / "players", latest.schema, ["player_id"])
+    by_match = {"match_id": inputs}
+    players = KeyedTable(folder / "players", latest.schema, ["player_id"], indexes=by_match)
     matches = KeyedTable(folder / "matches", _summarise_matches(latest).schema, ["match_id"])
 
     def refresh() -> None:
@@ -129,7 +130,7 @@ def stream_score_players(
     """
     folder = Folder.for_job(spark, "stream_score_players", output_dir)
     if (model := Model.load(folder)) is None:
-        examples = Examples.prepare(clean(training_players(spark, data_dir)), MEASURES)
+        examples = Examples.with_copies(clean(training_players(spark, data_dir)), MEASURES)
         model = Model.fit(UNSCALED_BOOSTING, examples)
         model.save(folder)
     kept = ["delivery_id", "player_id", LABEL]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from placewise.models.recipes import DEFAULT_BOOSTING
 from placewise.operators.skew import HOT_KEY_ROWS_SETTING
 from placewise.runtime import build_session
 from tests.awkward import write_awkward_tables
@@ -62,3 +63,9 @@ def either_way(request, hot_above):
     """Runs a test once with no hot keys and once with nothing but hot keys."""
     if request.param == "hot":
         hot_above(0)
+
+
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Give the default booster ten trees during the test."""
+    monkeypatch.setitem(DEFAULT_BOOSTING.params, "n_estimators", 10)

@@ -24,6 +24,8 @@ from tests.support import (
     write_rows,
 )
 
+pytestmark = pytest.mark.usefixtures("few_trees")
+
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
@@ -111,3 +113,12 @@ def test_deliveries_are_scored_once_by_one_saved_model(spark, medium_data, tmp_p
     unseen = scored[~scored.player_id.isin(training.player_id)].dropna()
     baseline = (unseen[LABEL] - training[LABEL].median()).abs().mean()
     assert (unseen[LABEL] - unseen.prediction).abs().mean() <= 0.6 * baseline
+
+
+def test_state_goes_to_rocksdb_unless_a_provider_is_named(spark, small_data):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    plain, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "my.Provider")
+    for session in (plain, chosen):
+        read_feed(session, small_data, Pace())
+    assert "RocksDB" in plain.conf.get(setting) and chosen.conf.get(setting) == "my.Provider"

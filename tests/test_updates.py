@@ -1,5 +1,7 @@
 """Upserts and incremental refreshes equal a full recomputation, whatever happens on the way."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -42,6 +44,51 @@ def test_versions_deletes_and_snapshots(spark, tmp_path):
         table.upsert(rows(a=6), 11)
 
 
+def test_a_snapshot_rewrites_only_changed_buckets(spark, tmp_path):
+    def rows(*values):
+        return small_table(spark, values, "k int, v int")
+
+    def files_of(*folders) -> set[str]:
+        return {path.as_uri() for folder in folders for path in Path(folder).rglob("*.parquet")}
+
+    folder = Folder(spark, str(tmp_path))
+    table = KeyedTable(folder, struct(k=INT, v=INT), ["k"], 1, indexes={"v": []})
+    table.create(rows(*((k, k % 50) for k in range(200))))
+    table.upsert(rows((3, 8)), 1)
+    assert [len(files_of(tmp_path / f"snapshots/{n}/k")) for n in (0, 1)] == [8, 1]
+    assert len(files_of(tmp_path / "snapshots/1/v")) <= 2
+    assert by_key(table.read(), "k", "v") == {k: k % 50 for k in range(200)} | {3: 8}
+    by_value = table.read(among=rows((0, 3), (0, 8)).select("v"))
+    assert sorted(row.k for row in by_value.collect()) == [3, 8, 53, 58, 103, 108, 153, 158]
+
+    assert table.expirable(0) == []
+    stale = files_of(*table.expirable(1))
+    assert len(stale) == len(files_of(tmp_path / "snapshots/1", tmp_path / "changes/1"))
+    assert not stale & {*table.read().inputFiles(), *by_value.inputFiles()}
+
+
+def test_a_delivery_for_one_match_reads_few_files(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 24)
+    training = [player(f"p{n}", match_id=f"m{n // 3}") for n in range(600)]
+    output = str(tmp_path / "out")
+    refresh_team_ranks(spark, data_folder(tmp_path, train_players=training, player_feed=[]), output)
+    before, read, stored = files_under(output), set(), KeyedTable._stored
+
+    def noting_files(*arguments):
+        rows = stored(*arguments)
+        read.update(rows.inputFiles())
+        return rows
+
+    feed = [delivery(n, f"p{n}", match_id="m0", damage_dealt=99.0) for n in range(2)]
+    data = data_folder(tmp_path, player_feed=feed)
+    monkeypatch.setattr(KeyedTable, "_stored", noting_files)
+    ranks = refresh_team_ranks(spark, data, output)
+    player_files = list(Path(output, "players/snapshots").rglob("*.parquet"))
+    assert len([uri for uri in read if "/players/" in uri]) <= 3 < 40 < len(player_files)
+    assert before.items() <= files_under(output).items()
+    assert_matches_sql(ranks, updates_sql.REFRESH_TEAM_RANKS, data)
+
+
 def test_merging_in_any_batches_gives_the_same_table(spark, awkward_data, tmp_path):
     training, feed = (
         pq.read_table(f"{awkward_data}/{name}.parquet").to_pylist()
