@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from placewise.models.selection import Scorer
-from placewise.operators.blocks import matrix_blocks, reduce_blocks
+from placewise.operators.blocks import reduce_table
 from placewise.operators.moments import (
     COUNT,
     HIGH,
@@ -75,9 +75,9 @@ class CrossValidatedLeastSquares(Scorer):
             return np.array(list(map(merge_moments, first, second)))
 
         self._features = list(features)
-        blocks = matrix_blocks(rows.select("fold", *features, label))
+        table = rows.select("fold", *features, label)
         empty = np.array([no_moments(len(features) + 1)] * folds)
-        held_out = list(reduce_blocks(blocks, per_fold, merge, empty))
+        held_out = list(reduce_table(table, per_fold, merge, empty))
         factors = _standardised(require_complete(reduce(merge_moments, held_out)))[1]
         scale = np.outer(factors, factors)
 

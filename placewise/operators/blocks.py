@@ -1,7 +1,8 @@
 """Matrix arithmetic over a table, for sums that would take thousands of SQL aggregates."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,34 @@ from pyspark.sql import DataFrame
 MERGE_FAN_IN = 64
 
 
-def matrix_blocks(rows: DataFrame) -> RDD:
-    """The numeric ``rows`` as matrices of doubles, one per Arrow batch, with NaN for null."""
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        yield np.array(columns, dtype=np.float64).T
+
 
+def _arrays(rows: DataFrame, make: Callable[[Iterator], Iterable[np.ndarray]]) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            yield pa.record_batch({"block": [pickle.dumps(np.array(columns, dtype=np.float64).T)]})
+        for array in make(_matrices(batches)):
+            yield pa.record_batch({"array": [pickle.dumps(array)]})
+
+    return rows.mapInArrow(pack, "array binary").rdd.map(lambda row: pickle.loads(row.array))
+
+
+def matrix_blocks(rows: DataFrame) -> RDD:
+    """The numeric ``rows`` as matrices of doubles, one per Arrow batch, with NaN for null.
+
+    They are worth making only to be cached for many passes; for one, use ``reduce_table``.
+    """
+    return _arrays(rows, iter)
 
-    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+def reduce_table(
+    rows: DataFrame, summarise: Callable, merge: Callable, empty: np.ndarray
+) -> np.ndarray:
+    """``reduce_blocks`` in a single pass, in which each task sends back only its summary."""
+    per_task = _arrays(rows, lambda blocks: [reduce(merge, map(summarise, blocks), empty)])
+    return reduce_blocks(per_task, np.asarray, merge, empty)
 
 
 def reduce_blocks(

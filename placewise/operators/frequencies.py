@@ -59,16 +59,19 @@ def pair_density(rows: DataFrame, plots: Sequence[Scatter], bins: int) -> DataFr
 
     All plots share one pass for their ranges and one for their counts.
     """
-    points = rows.select(
-        as_rows(
-            {"plot": number, "x": F.when(plot.where, known(plot.x)), "y": known(plot.y)}
-            for number, plot in enumerate(plots)
+    axes = [{"x": F.when(plot.where, known(plot.x)), "y": known(plot.y)} for plot in plots]
+    points = rows.select(as_rows({"plot": n, **own} for n, own in enumerate(axes))).dropna()
+
+    def extent(plot: int, x: Column, y: Column) -> Column:
+        shown = {"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)}
+        return F.struct(
+            F.lit(plot).alias("plot"),
+            *(F.min(value).alias(f"{axis}_low") for axis, value in shown.items()),
+            *(F.max(value).alias(f"{axis}_high") for axis, value in shown.items()),
         )
-    ).dropna()
-    range_per_plot = points.groupBy("plot").agg(
-        *(F.min(axis).alias(f"{axis}_low") for axis in "xy"),
-        *(F.max(axis).alias(f"{axis}_high") for axis in "xy"),
-    )
+
+    extents = F.array(*(extent(n, **own) for n, own in enumerate(axes)))
+    range_per_plot = rows.agg(extents.alias("extents")).select(F.inline("extents"))
 
     def cell(axis: str) -> Column:
         low, high = F.col(f"{axis}_low"), F.col(f"{axis}_high")

@@ -30,7 +30,7 @@ from placewise.functions.scalars import named
 from placewise.operators.ordering import with_ordinal, with_running_total
 from placewise.operators.skew import HotKeys, fits_broadcast, lookup_join
 from placewise.operators.wide_ranks import rank_small_groups
-from placewise.runtime import scratch_table
+from placewise.runtime import scratch_table, side_by_side
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,13 @@ class Groups(ABC):
         null; mask NaN beforehand. Each combination of the ``by`` columns is ranked separately.
         """
 
+    def rank_and_count(
+        self, rows: DataFrame, value: str, name: str, count: str, highest: str
+    ) -> DataFrame:
+        """``rank`` on a value that takes few values, plus the group's ``count`` and ``highest``."""
+        totals = {count: F.count("*"), highest: F.max(value)}
+        return self.attach(self.rank(rows, value, name), **totals)
+
     @abstractmethod
     def standings(
         self,
@@ -157,29 +164,42 @@ class SpreadGroups(Groups):
         totals = with_running_total(distinct_values, [F.desc(value)], F.col("_rows"), ranking)
         place = F.col("weight_before") + (F.col("_rows") + 1) / 2
         places = scratch_table(totals.select(*distinct_values.columns, place.alias(name)))
-        return self._join_back(rows, places, [*ranking, value])
+        return self._joiner(places, [*ranking, value])(rows)
+
+    def rank_and_count(self, rows, value, name, count, highest):
+        # Inside a struct, a null value is counted and joined like any other.
+        marked, keys = rows.withColumn("_value", F.struct(value)), [self.key, "_value"]
+        tally = self._summary(marked, keys, {})
+        if not fits_broadcast(tally):
+            return super().rank_and_count(rows, value, name, count, highest)
+        within = SmallGroups(self.key)
+        ranked = within.rank(tally.select("*", "_value.*"), value, name, weight="_rows")
+        totals = within.attach(ranked, **{count: F.sum("_rows"), highest: F.max(value)})
+        return marked.join(F.broadcast(totals.drop(value, "_rows")), keys, "left").drop("_value")
 
     def standings(self, rows, of_group, of_subgroup, places):
         keys = self.subgroup_keys
-        groups = self._summary(rows, [self.key], of_group)
-        subgroups = self._summary(rows, keys, of_subgroup)
+        groups, subgroups = side_by_side(
+            rows.sparkSession,
+            lambda: self._summary(rows, [self.key], of_group),
+            lambda: self._summary(rows, keys, of_subgroup),
+        )
+        with_groups = self._joiner(groups, [self.key])
 
         # Stacked into one column, all formulas are ranked by the same few stages.
         values = F.array(*places.values()).cast("array<double>")
-        stacked = self._join_back(subgroups, groups, [self.key]).select(
+        stacked = with_groups(subgroups).select(
             *keys, "_rows", F.posexplode(values).alias("_formula", "_value")
         )
         ranked = self.rank(stacked.dropna(), "_value", "_place", weight="_rows", by=["_formula"])
-        one_per_formula = {
-            name: F.max(F.when(F.col("_formula") == position, F.col("_place")))
-            for position, name in enumerate(places)
-        }
-        unstacked = ranked.groupBy(*keys).agg(*named(one_per_formula))
-        placed = scratch_table(subgroups.join(unstacked, keys, "left"))
-        return self._join_back(self._join_back(rows, placed, keys), groups, [self.key])
+        by_formula = F.map_from_entries(F.collect_list(F.struct("_formula", "_place")))
+        unstacked = ranked.groupBy(*keys).agg(by_formula.alias("_places"))
+        unpacked = (F.col("_places")[at].alias(name) for at, name in enumerate(places))
+        placed = subgroups.join(unstacked, keys, "left").select(*subgroups.columns, *unpacked)
+        return with_groups(self._joiner(scratch_table(placed), keys)(rows))
 
     def _attach(self, rows, keys, aggregates):
-        return self._join_back(rows, self._summary(rows, keys, aggregates), keys)
+        return self._joiner(self._summary(rows, keys, aggregates), keys)(rows)
 
     @staticmethod
     def _summary(
@@ -190,12 +210,12 @@ class SpreadGroups(Groups):
         return scratch_table(grouped.agg(F.count("*").alias("_rows"), *named(aggregates)))
 
     @staticmethod
-    def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Broadcast a stored summary if it proves small, and else only its hottest keys."""
+    def _joiner(summary: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """Joins rows to a stored summary, broadcast if it proves small, else its hottest keys."""
         if fits_broadcast(summary):
-            return rows.join(F.broadcast(summary.drop("_rows")), list(keys), "left")
+            return lambda rows: rows.join(F.broadcast(summary.drop("_rows")), list(keys), "left")
         hot = HotKeys.find(summary, keys, weight="_rows")
-        return lookup_join(rows, summary.drop("_rows"), keys, hot=hot)
+        return lambda rows: lookup_join(rows, summary.drop("_rows"), keys, hot=hot)
 
 
 Calculation = Callable[[DataFrame, Groups], DataFrame]
@@ -219,5 +239,9 @@ def per_group(
     if not hot.lists_all:
         return calculate(rows, spread)
     # The hot rows are read several times, so they are set aside instead of searched for again.
-    hot_rows = scratch_table(rows.where(hot.rows))
-    return calculate(rows.where(~hot.rows), small).unionByName(calculate(hot_rows, spread))
+    of_small, of_hot = side_by_side(
+        rows.sparkSession,
+        lambda: calculate(rows.where(~hot.rows), small),
+        lambda: calculate(scratch_table(rows.where(hot.rows)), spread),
+    )
+    return of_small.unionByName(of_hot)

@@ -7,7 +7,7 @@ describes column ``a`` over the rows where both ``a`` and ``b`` have a value.
 import numpy as np
 from pyspark.sql import DataFrame
 
-from placewise.operators.blocks import matrix_blocks, reduce_blocks
+from placewise.operators.blocks import reduce_table
 
 COUNT, MEAN, SQUARES, PRODUCTS, LOW, HIGH = range(6)
 
@@ -15,7 +15,7 @@ COUNT, MEAN, SQUARES, PRODUCTS, LOW, HIGH = range(6)
 def table_moments(rows: DataFrame) -> np.ndarray:
     """The moments of a table of numbers, from one pass without a shuffle."""
     empty = no_moments(len(rows.columns))
-    return reduce_blocks(matrix_blocks(rows), block_moments, merge_moments, empty)
+    return reduce_table(rows, block_moments, merge_moments, empty)
 
 
 def require_complete(moments: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.scalars import flag
-from placewise.operators.skew import fits_broadcast, lookup_join
+from placewise.operators.skew import join_stored, lookup_join
 from placewise.runtime import checkpoint
 
 TRAIN, VALIDATION = "train", "validation"
@@ -19,6 +19,7 @@ TRAIN, VALIDATION = "train", "validation"
 MAX_SORTED_TICKETS = 100_000
 BITS_PER_PASS = 12
 COPIES_PER_CHUNK = 10_000
+SPARE_DEVIATIONS = 6
 
 
 class Lottery:
@@ -66,14 +67,26 @@ class Lottery:
 def sample_rows(rows: DataFrame, key: str, count: int, seed: int) -> DataFrame:
     """Exactly ``count`` rows, uniformly and without replacement; fails on a smaller table.
 
-    Rows that share the non-null ``key`` must be copies. Each copy has a ticket of its own.
+    Rows that share the non-null ``key`` must be copies. Each copy has a ticket of its own. Only
+    the keys are shuffled, to count the copies; only the tickets that can win are stored.
     """
-    lottery = Lottery(_numbered_copies(rows, key), seed)
-    drawn = checkpoint(lottery.units.where(lottery.among_first(count)).select(key))
-    candidates = rows.join(F.broadcast(drawn), key, "left_semi") if fits_broadcast(drawn) else rows
+    if not 0 <= count <= (total := rows.count()):
+        raise ValueError(f"cannot draw {count} of {total}")
+    tickets = _numbered_copies(rows, key)
+    generous_share = (count + SPARE_DEVIATIONS * (math.sqrt(count) + 10)) / max(total, 1)
+    lottery = Lottery(tickets.where(_chance(seed, *tickets.columns) <= generous_share), seed)
+    if lottery.size < count:
+        lottery = Lottery(tickets, seed)
+    drawn = lottery.units.where(lottery.among_first(count)).select(key)
+    candidates = join_stored(rows, checkpoint(drawn.distinct()), [key], "left_semi")
     return lookup_join(drawn, candidates.distinct(), [key]).select(*rows.columns)
 
 
+def _chance(seed: int, *columns: str) -> Column:
+    """The draw of a ``Lottery`` as a number from 0 to 1."""
+    return F.xxhash64(F.lit(seed), *columns) / 2.0**64 + 0.5
+
+
 def _numbered_copies(rows: DataFrame, key: str) -> DataFrame:
     """One ``(key, _copy)`` row per row. Long runs of copies are numbered by many tasks."""
     copies, start = F.col("count"), F.col("_start")
@@ -105,8 +118,8 @@ def split_exactly(rows: DataFrame, key: str, share: float, seed: int) -> DataFra
 
 def split_by_chance(rows: DataFrame, key: str, share: float, seed: int) -> DataFrame:
     """Add ``split``, holding out each key with probability ``share``. Needs no pass of its own."""
-    chance = F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5
-    return rows.withColumn("split", F.when(chance < share, VALIDATION).otherwise(TRAIN))
+    held_out = _chance(seed, key) < share
+    return rows.withColumn("split", F.when(held_out, VALIDATION).otherwise(TRAIN))
 
 
 def deal_into_folds(rows: DataFrame, key: str, folds: int, seed: int) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from placewise.runtime import checkpoint
 
@@ -16,40 +17,46 @@ MAX_BROADCAST_CELLS = 2_000_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys with more than ``spark.placewise.hotKeyRows`` rows.
+    """The keys with more than ``spark.placewise.hotKeyRows`` rows, as values of ``marker``.
 
     At most the ``MAX_HOT_KEYS`` largest are listed, so a table with one row for each can be
     broadcast. The list never changes a result; it only chooses between exact ways to compute it.
+    A single text or integer key is its own marker, so that filters on it reach the scan.
     """
 
-    keys: Sequence[str]
-    hashes: Sequence[int]
+    marker: Column
+    values: Sequence[str | int | None]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "HotKeys":
         """Count the ``keys`` of ``rows``, each of which may stand for ``weight`` rows."""
         limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        is_plain = isinstance(rows.schema[keys[0]].dataType, StringType | IntegralType)
+        marker = F.col(keys[0]) if is_plain and len(keys) == 1 else F.xxhash64(*keys)
         hottest = (
-            rows.groupBy(F.xxhash64(*keys).alias("hash"))
+            rows.groupBy(marker.alias("marker"))
             .agg(F.sum(weight or F.lit(1)).alias("size"))
             .where(F.col("size") > limit)
             .orderBy(F.desc("size"))
             .take(MAX_HOT_KEYS)
         )
-        return cls(keys, [key.hash for key in hottest])
+        return cls(marker, [key.marker for key in hottest])
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.values)
 
     @property
     def lists_all(self) -> bool:
         """Whether every key that is not listed is known to be small."""
-        return len(self.hashes) < MAX_HOT_KEYS
+        return len(self.values) < MAX_HOT_KEYS
 
     @property
     def rows(self) -> Column:
-        """True for the rows of the listed keys."""
-        return F.xxhash64(*self.keys).isin(list(self.hashes))
+        """True for the rows of the listed keys, and false, never null, for the others."""
+        listed = self.marker.isin([value for value in self.values if value is not None])
+        if None in self.values:
+            return self.marker.isNull() | listed
+        return self.marker.isNotNull() & listed
 
 
 def lookup_join(
@@ -78,8 +85,12 @@ def lookup_join(
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a table that is cheap to count, being stored, may go to every executor."""
-    return stored.count() * len(stored.columns) <= MAX_BROADCAST_CELLS
+    """Whether a table that is cheap to count, being stored, may go to every executor.
+
+    One task counts, and gives up at the first row too many.
+    """
+    allowed = MAX_BROADCAST_CELLS // len(stored.columns)
+    return stored.coalesce(1).limit(allowed + 1).count() <= allowed
 
 
 def join_stored(

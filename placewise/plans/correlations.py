@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from placewise.functions.scalars import r_squared
 from placewise.operators.correlation import correlate_all, correlate_tables
 from placewise.operators.ordering import first_rows
+from placewise.operators.skew import join_stored
 from placewise.players.deliveries import winning_deliveries
 from placewise.players.full_features import FULL_FEATURES, features_for_training
 from placewise.players.light_features import HAND_MADE_FEATURES, compact_table
+from placewise.runtime import scratch_table
 from placewise.schema import LABEL, MEASURES
 from placewise.sources.tables import read_table, training_players
 
@@ -40,8 +42,10 @@ def feature_label_r_squared(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate stored with corrected values, column by column: what do corrections disturb?"""
     columns = [*MEASURES, LABEL]
-    stored = training_players(spark, data_dir).select("player_id", *columns).distinct()
-    corrected = winning_deliveries(read_table(spark, data_dir, "player_feed"))
-    return correlate_tables(stored, corrected, "player_id", columns).select(
+    feed = read_table(spark, data_dir, "player_feed")
+    corrected = scratch_table(winning_deliveries(feed).select("player_id", *columns))
+    players = training_players(spark, data_dir).select("player_id", *columns)
+    affected = join_stored(players, corrected.select("player_id"), ["player_id"], "left_semi")
+    return correlate_tables(affected.distinct(), corrected, "player_id", columns).select(
         F.col("name").alias("column_name"), "pairs", "changed_pairs", "correlation"
     )

@@ -10,9 +10,11 @@ from placewise.operators.groups import Calculation, Groups, per_group
 LARGEST_TEAM = 4
 
 
-def per_match(players: DataFrame, calculate: Calculation) -> DataFrame:
+def per_match(
+    players: DataFrame, calculate: Calculation, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Run a calculation within matches and their teams; see ``per_group``."""
-    return per_group(players, "match_id", calculate, subgroup="group_id")
+    return per_group(players, "match_id", calculate, "group_id", sized_by)
 
 
 def rank_teams_on_damage(players: DataFrame, matches: Groups) -> DataFrame:

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from placewise.catalog import available_jobs
+from placewise.operators import groups
 from placewise.runtime import scratch_table
 from placewise.sources import tables
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 JOBS = available_jobs()
 
@@ -43,6 +44,31 @@ def test_sorts_do_not_grow_with_the_number_of_ranks(spark, small_data):
     assert plan_of(JOBS["training_features"](spark, small_data)).count("- Sort [") == 2
 
 
+def test_hot_matches_take_few_jobs_and_change_nothing(spark, medium_data, hot_above, monkeypatch):
+    expected, stored = JOBS["training_features"](spark, medium_data).collect(), []
+
+    def noting(rows):
+        stored.append(rows.columns)
+        return scratch_table(rows)
+
+    hot_above(500)
+    monkeypatch.setattr(groups, "scratch_table", noting)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "hot")
+    features = JOBS["training_features"](spark, medium_data)
+    assert_same_rows(features.collect(), expected)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("hot")) <= 42
+    assert len(stored) <= 6 and "rank_points" not in stored[0]
+
+
+@pytest.mark.parametrize("name", ["exact_row_sample", "correction_correlations"])
+def test_whole_rows_are_narrowed_down_before_any_aggregate(spark, small_data, name):
+    lines = plan_of(JOBS[name](spark, small_data)).splitlines()
+    (scan,) = (n for n, line in enumerate(lines) if "train_players" in line)
+    nearest = next(line for line in lines[scan::-1] if re.search("Join|Aggregate|Exchange", line))
+    assert "LeftSemi" in nearest
+
+
 def test_scans_read_only_the_columns_they_need(spark, small_data):
     plan = plan_of(JOBS["kill_rank_in_match"](spark, small_data))
     assert "ReadSchema: struct<player_id:string,match_id:string,kills:int>" in plan
