@@ -5,6 +5,7 @@ import importlib.util
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +13,16 @@ from placewise import plans
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir, ...)`` among the plans and streaming jobs."""
+    """The jobs among the plans and the streaming jobs."""
     names = [module.name for module in pkgutil.iter_modules(plans.__path__, "placewise.plans.")]
+    return jobs_in(*map(importlib.import_module, [*names, "placewise.streaming.jobs"]))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``(spark, data_dir, ...)`` that the modules define."""
     return {
         name: function
-        for module in map(importlib.import_module, [*names, "placewise.streaming.jobs"])
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -12,20 +12,25 @@ from placewise.models.examples import HoldOut
 from placewise.models.run_config import REGRESSORS, InvalidConfig, RunConfig
 from placewise.runtime import build_session
 from placewise.schema import SchemaError
+from placewise.sources.exports import ChangedExport
+from placewise.sources.tables import LINE_BREAKS_SETTING
 from placewise.streaming.feed import Pace
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line, then store or show its result."""
-    jobs = available_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    """Run the one of ``jobs`` that the command line names, then store or show its result."""
+    jobs = jobs or available_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("placewise").setLevel(logging.INFO)
     try:
         settings = _settings(jobs[options.job], options)
-        result = jobs[options.job](build_session(options.master), options.data_dir, **settings)
-    except (FileNotFoundError, InvalidConfig, SchemaError) as problem:
+        spark = build_session(options.master)
+        if options.csv_line_breaks:
+            spark.conf.set(LINE_BREAKS_SETTING, options.csv_line_breaks)
+        result = jobs[options.job](spark, options.data_dir, **settings)
+    except (ChangedExport, FileNotFoundError, InvalidConfig, SchemaError) as problem:
         parser.exit(1, f"{options.job}: {problem}\n")
     if options.save:
         result.write.parquet(options.save)
@@ -44,6 +49,11 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, if not run with spark-submit")
         command.add_argument("--save", metavar="PATH", help="new Parquet folder for the result")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+        command.add_argument(
+            "--csv-line-breaks",
+            choices=("true", "false"),
+            help="whether quoted CSV fields hold line breaks; by default an extra pass finds out",
+        )
         for setting in _settings_of(job):
             _add_options(command, setting, setting.name)
     return parser
@@ -65,6 +75,7 @@ def _add_options(command: argparse.ArgumentParser, setting: inspect.Parameter, n
         command.add_argument(
             f"--{name.replace('_', '-')}",
             type=(typing.get_args(kind) or [kind])[0],
+            nargs="+" if typing.get_origin(kind) is Sequence else None,
             default=setting.default,
             help="default: %(default)s",
         )

@@ -1,10 +1,9 @@
 """A fitted learner together with its feature names and scaling."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import MinMaxScaler
+from pyspark.ml.feature import MinMaxScaler, MinMaxScalerModel
 from pyspark.sql import DataFrame, SparkSession
 
 from placewise.models.examples import VECTOR, Examples, assembler
@@ -62,19 +61,28 @@ class Model:
         """Add ``prediction`` to rows that hold the feature columns or their vector."""
         return self.learner.transform(self.learner_input(rows)).drop(VECTOR, SCALED_VECTOR)
 
-    def importances(self, spark: SparkSession) -> DataFrame | None:
-        """Each feature's splits and share of the error reduction, ranked; None without trees."""
-        if not hasattr(self.learner, "featureImportances"):
-            return None
-        shares = self.learner.featureImportances.toArray().tolist()
-        splits = re.findall(r"If \(feature (\d+) ", self.learner.toDebugString)
-        found = [(name, splits.count(str(i)), shares[i]) for i, name in enumerate(self.features)]
-        ranked = sorted(found, key=lambda row: (-row[2], row[0]))
-        return small_table(
-            spark,
-            [(*row, ordinal) for ordinal, row in enumerate(ranked, start=1)],
-            "feature string, split_count bigint, importance double, ordinal int",
-        )
+    @property
+    def has_trees(self) -> bool:
+        """Whether the learner is a booster or a forest."""
+        return hasattr(self.learner, "treeWeights")
+
+    def saved_nodes(self, folder: Folder) -> DataFrame:
+        """All tree nodes, as MLlib stored them when this model was saved in ``folder``."""
+        stages = folder / "model" / "stages"
+        return (stages / stages.names()[-1]).read_table("data")
+
+    def errors_by_tree(self, examples: Examples) -> list[float]:
+        """A booster's mean absolute error after each tree, from one pass over the examples."""
+        rows = self.learner_input(examples.rows)
+        return list(self.learner.evaluateEachIteration(rows, "absolute"))
+
+    def divisors(self) -> dict[str, float]:
+        """What scaling divides each feature by: its range, or 1 if it is constant or unscaled."""
+        scaler = self.pipeline.stages[1]
+        if not isinstance(scaler, MinMaxScalerModel):
+            return dict.fromkeys(self.features, 1.0)
+        ranges = scaler.originalMax.toArray() - scaler.originalMin.toArray()
+        return {name: width or 1.0 for name, width in zip(self.features, ranges.tolist())}
 
     def coefficients(self) -> dict[str, float] | None:
         """Each feature's weight, on scaled values if the model scales; None unless it is linear."""

@@ -44,7 +44,9 @@ TREE_SETTINGS = {
     "colsample_bytree": ("featureSubsetStrategy", _share_as_text),
     "random_state": ("seed", _whole(0)),
 }
+APPROXIMATED = ("num_leaves",)
 LOSSES = {"mse": "squared", "mae": "absolute"}
+DEFAULT_LEARNING_RATE = 0.1
 
 LEARNERS = {
     "boosted": (
@@ -79,19 +81,27 @@ class Recipe:
         learner = LEARNERS[self.kind][0](featuresCol=features_column, labelCol=label)
         if learner.hasParam("seed"):
             learner.setSeed(DEFAULT_SEED)
-        return learner.setParams(**dict(self._translated().values()))
+        return learner.setParams(**self._mllib_params())
 
     def settings(self) -> dict:
-        """What a fit with this recipe does, and the settings that it cannot honour."""
-        translated = self._translated()
+        """What a fit with this recipe does, and the settings that it cannot fully honour."""
+        used = {name: self.params[name] for name in self._translated()}
         return {
             "kind": self.kind,
             "scaling": self.scaling,
-            "applied": {name: self.params[name] for name in translated},
-            "as_mllib_params": dict(translated.values()),
-            "not_applied": {k: v for k, v in self.params.items() if k not in translated},
+            "applied": {k: v for k, v in used.items() if k not in APPROXIMATED},
+            "approximated": {k: v for k, v in used.items() if k in APPROXIMATED},
+            "as_mllib_params": self._mllib_params(),
+            "not_applied": {k: v for k, v in self.params.items() if k not in used},
         }
 
+    def _mllib_params(self) -> dict[str, object]:
+        params = dict(self._translated().values())
+        if self.kind == "boosted" and params.get("lossType") != "absolute":
+            # Under squared loss MLlib fits twice the residual, which would double the rate.
+            params["stepSize"] = params.get("stepSize", DEFAULT_LEARNING_RATE) / 2
+        return params
+
     def _translated(self) -> dict[str, tuple[str, object]]:
         translated, taken = {}, set()
         for name, (parameter, convert) in LEARNERS[self.kind][1].items():
@@ -102,11 +112,12 @@ class Recipe:
         return translated
 
 
-# MLlib gives a booster's first tree full weight, so even a small learning rate needs few trees.
-DEFAULT_BOOSTING = Recipe("boosted", {"n_estimators": 10, "max_depth": 5, "learning_rate": 0.35})
+# Sized by the validation error, which has levelled off by this many trees.
+DEFAULT_BOOSTING = Recipe("boosted", {"n_estimators": 50, "max_depth": 5, "learning_rate": 0.3})
 UNSCALED_BOOSTING = replace(DEFAULT_BOOSTING, scaling=False)
 
-# The tuned presets.
+# The tuned presets, and how many of their trees a trial run grows.
+TRIAL_TREES = 100
 ROW_SAMPLED_BOOSTING = Recipe(
     "boosted",
     {

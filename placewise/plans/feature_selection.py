@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from placewise.models.examples import HoldOut
 from placewise.models.least_squares import CrossValidatedLeastSquares, LeastSquares
 from placewise.models.logistic import CrossValidatedLogistic
 from placewise.models.recipes import DEFAULT_SEED
-from placewise.models.selection import Step, select_backward, select_forward
+from placewise.models.selection import EstimatorScorer, Step, select_backward, select_forward
 from placewise.operators.missing import drop_incomplete
 from placewise.operators.sampling import TRAIN, fold_by_chance
 from placewise.players.full_features import FULL_FEATURES, features_for_training
@@ -39,7 +41,6 @@ def backward_feature_selection(
         .mark(drop_incomplete(training_players(spark, data_dir)))
         .where(F.col("split") == TRAIN)
         .select("player_id", tier_flags()["superior"].alias("superior"), *MEASURES)
-        .distinct()
         .withColumn("fold", fold_by_chance("player_id", FOLDS, DEFAULT_SEED))
     )
     with CrossValidatedLogistic(players, MEASURES, "superior", FOLDS) as scorer:
@@ -70,6 +71,22 @@ def wide_feature_selection(spark: SparkSession, data_dir: str, keep: int = 5) ->
     return _elimination_table(spark, FULL_FEATURES, steps, "cv_r_squared")
 
 
+def single_measure_errors(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+    """Rank the raw measures by the cross-validated error of a small tree that sees only that one.
+
+    Unlike a correlation, this also credits a measure whose effect is not a straight line.
+    """
+    players = drop_incomplete(training_players(spark, data_dir)).select(
+        *MEASURES, LABEL, fold_by_chance("group_id", folds, DEFAULT_SEED).alias("fold")
+    )
+    tree = DecisionTreeRegressor(labelCol=LABEL, maxDepth=3, seed=DEFAULT_SEED)
+    error = RegressionEvaluator(labelCol=LABEL, metricName="mae")
+    scores = EstimatorScorer(players, tree, error, folds).score([[name] for name in MEASURES])
+    ranked = sorted((-float(score), name) for score, name in zip(scores, MEASURES))
+    rows = [(name, mae, ordinal) for ordinal, (mae, name) in enumerate(ranked, start=1)]
+    return small_table(spark, rows, "feature string, cv_mae double, ordinal int")
+
+
 def _elimination_table(
     spark: SparkSession, features: Sequence[str], steps: Sequence[Step], score_name: str
 ) -> DataFrame:

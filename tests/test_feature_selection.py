@@ -144,3 +144,10 @@ def test_five_of_the_156_features_explain_nearly_as_much_as_all(spark, medium_da
     assert len(fates) == 156 and fates.selected.sum() == 5
     assert sorted(fates.dropped_round.dropna()) == list(range(1, 152))
     assert fates[fates.selected].cv_r_squared.min() >= max(0.8, fates.cv_r_squared.max() - 0.05)
+
+
+def test_single_measures_are_ranked_by_their_error(spark, small_data):
+    ranked = feature_selection.single_measure_errors(spark, small_data, folds=2).toPandas()
+    players = in_pandas(small_data).dropna()
+    assert sorted(ranked.feature) == sorted(MEASURES) and ranked.cv_mae.is_monotonic_increasing
+    assert ranked.feature[0] == players[list(MEASURES)].corrwith(players[LABEL]).abs().idxmax()

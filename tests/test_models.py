@@ -9,8 +9,10 @@ from placewise.models import early_stopping, recipes
 from placewise.models.early_stopping import fit_until_stale, stopping_point
 from placewise.models.evaluation import errors_by_mode, errors_by_split
 from placewise.models.examples import Examples, HoldOut
+from placewise.models.importance import importances
 from placewise.models.model import Model
 from placewise.models.recipes import Recipe
+from placewise.models.run_config import InvalidConfig, RunConfig
 from placewise.plans import model_studies, models
 from placewise.plans.features import compact_features
 from placewise.players.light_features import COMPACT_FEATURES
@@ -19,6 +21,8 @@ from placewise.sources.folder import Folder
 from placewise.sources.literals import small_table
 from tests.support import assert_same_rows, by_key, in_pandas, overlapped
 
+pytestmark = pytest.mark.usefixtures("few_trees")
+
 
 def errors_of(scored: pd.DataFrame) -> tuple[float, float]:
     """The validation error of the predictions, and that of the training median."""
@@ -34,56 +38,134 @@ def planted(spark) -> Examples:
     """The label is 0.8 * signal - 0.1 * weak plus noise; the other features mean nothing."""
     table = spark.range(600, numPartitions=2).select(
         F.col("id").cast("string").alias("player_id"),
+        (F.col("id") % 120).cast("string").alias("group_id"),
         (F.col("id") % 60).cast("string").alias("match_id"),
         *(F.rand(seed).alias(name) for seed, name in ((10, "signal"), (20, "weak"), (30, "noise"))),
         F.lit(3.0).alias("constant"),
     )
     label = 0.8 * F.col("signal") - 0.1 * F.col("weak") + 0.05 * F.randn(40)
-    return Examples.prepare(table.withColumn(LABEL, label), table.columns[2:], HoldOut("match_id"))
+    return Examples.prepare(table.withColumn(LABEL, label), table.columns[3:], HoldOut("match_id"))
 
 
 @pytest.fixture(scope="module")
 def regressor_runs(request, spark, medium_data):
     def run(name: str) -> tuple[pd.DataFrame, Folder]:
         reports = Folder.for_job(spark, name)
-        return getattr(models, name)(spark, medium_data, reports.path).toPandas(), reports
+        few_trees = [12] if name.startswith(("boosted", "early")) else []
+        scored = getattr(models, name)(spark, medium_data, reports.path, *few_trees)
+        return scored.toPandas(), reports
 
     yield from overlapped(request, run)
 
 
 @pytest.mark.parametrize(
-    ("name", "allowed", "importances"),
+    ("name", "allowed", "explained"),
     [
         ("boosted_row_sampled_model", 0.5, 156),
         ("early_stopping_run", 0.6, 43),
         ("boosted_default_model", 0.5, None),
-        ("boosted_column_sampled_model", 0.5, None),
+        ("boosted_column_sampled_model", 0.5, 156),
         ("random_forest_model", 0.6, 24),
         ("log_label_regression", 0.6, None),
     ],
 )
-def test_regressors_beat_the_median(regressor_runs, name, allowed, importances):
+def test_regressors_beat_the_median(regressor_runs, name, allowed, explained):
     scored, reports = regressor_runs[name].result()
     error, baseline = errors_of(scored)
     assert error <= allowed * baseline
     assert reports.read_report("errors")["validation"]["mae"] == pytest.approx(error)
-    if importances:
-        assert reports.read_table("importances").count() == importances
+    assert (reports / "model").exists()
+    if explained:
+        assert reports.read_table("importances").count() == explained
 
 
 def test_settings_without_a_counterpart_are_reported():
     settings = recipes.ROW_SAMPLED_BOOSTING.settings()
     assert set(settings["not_applied"]) == {"num_leaves", "reg_alpha", "reg_lambda"}
     assert settings["as_mllib_params"]["featureSubsetStrategy"] == "0.98"
-    assert recipes.ABSOLUTE_LOSS_BOOSTING.settings()["as_mllib_params"]["maxDepth"] == 7
+    assert settings["as_mllib_params"]["stepSize"] == settings["applied"]["learning_rate"] / 2
+    by_leaves = recipes.ABSOLUTE_LOSS_BOOSTING.settings()
+    assert by_leaves["as_mllib_params"]["maxDepth"] == 7
+    assert by_leaves["approximated"] == {"num_leaves": 200}
 
     unusable = {"max_depth": -1, "n_estimators": True, "subsample": "most", "learning_rate": 0.1}
     assert Recipe("forest", unusable).settings()["not_applied"] == unusable
 
 
-def test_a_planted_signal_is_found(spark, planted):
-    importances = Model.fit(recipes.UNSCALED_BOOSTING, planted).importances(spark)
-    found = by_key(importances, "feature", "ordinal", "split_count", "importance")
+@pytest.mark.parametrize("objective", ["mse", "mae"])
+def test_importances_are_the_errors_that_the_trees_remove(spark, planted, tmp_path, objective):
+    params = {"n_estimators": 12, "max_depth": 1, "objective": objective, "colsample_bytree": 0.5}
+    params["learning_rate"] = 0.6 if objective == "mse" else 0.05
+    stumps = Recipe("boosted", params, scaling=False)
+    model, folder = Model.fit(stumps, planted), Folder(spark, str(tmp_path))
+    model.save(folder)
+
+    table, power = planted.rows.toPandas(), 2 if objective == "mse" else 1
+    removed = dict.fromkeys(planted.features, 0.0)
+    predicted, loss = 0.0, (abs(table[LABEL] - table[LABEL].mean()) ** power).sum()
+    for tree, weight in zip(model.learner.trees, model.learner.treeWeights):
+        predicted += weight * tree.transform(planted.rows).toPandas().prediction
+        before, loss = loss, (abs(table[LABEL] - predicted) ** power).sum()
+        split_on = planted.features[tree.featureImportances.toArray().argmax()]
+        removed[split_on] += max(before - loss, 0)
+    expected = {name: error / sum(removed.values()) for name, error in removed.items()}
+    assert sum(share > 0 for share in expected.values()) >= 2
+    found = by_key(importances(model, folder, planted), "feature", "importance")
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_learning_rate_of_one_fits_an_additive_label_exactly(spark):
+    ids = (F.col("id").cast("string").alias(name) for name in ("player_id", "group_id", "match_id"))
+    bits = (F.bit_get("id", F.lit(n)).alias(f"x{n}") for n in (0, 1))
+    table = spark.range(40).select(*ids, *bits)
+    table = table.withColumn(LABEL, 0.6 * F.col("x0") + 0.2 * F.col("x1"))
+    examples = Examples.prepare(table, ["x0", "x1"])
+    recipe = Recipe("boosted", {"n_estimators": 3, "max_depth": 1, "learning_rate": 1.0})
+    assert Model.fit(recipe, examples).errors_by_tree(examples) == pytest.approx([0.1, 0, 0])
+
+
+@pytest.mark.parametrize("name", ["DEFAULT", "ROW_SAMPLED", "COLUMN_SAMPLED", "ABSOLUTE_LOSS"])
+def test_each_preset_clearly_beats_its_own_first_tree(preset_curves, name):
+    errors = preset_curves[name].result()
+    assert min(errors) <= 0.97 * errors[0]
+
+
+@pytest.fixture(scope="module")
+def preset_curves(request, spark):
+    """Validation errors on a label that is the sum of six features, too many for one tree."""
+    ids = (F.col("id").cast("string").alias(name) for name in ("player_id", "group_id", "match_id"))
+    features = [f"x{n}" for n in range(6)]
+    table = spark.range(1_500, numPartitions=1).select(
+        *ids, *(F.rand(100 * n).alias(name) for n, name in enumerate(features))
+    )
+    examples = Examples.prepare(table.withColumn(LABEL, sum(map(F.col, features)) / 6), features)
+
+    def curve(name: str) -> list[float]:
+        recipe = getattr(recipes, f"{name}_BOOSTING").with_params(n_estimators=30)
+        return Model.fit(recipe, examples.train).errors_by_tree(examples.validation)
+
+    yield from overlapped(request, curve)
+
+
+def test_tuning_ranks_its_trials_and_stores_the_best(spark, small_data, tmp_path):
+    search = {"tree_counts": (2, 8), "depths": (1, 3), "learning_rates": (0.1, 0.5)}
+    trials = model_studies.tune_boosting_settings(spark, small_data, str(tmp_path), **search)
+    trials = trials.toPandas()
+    assert list(trials.ordinal) == list(range(1, 9)) and trials.config_json.is_unique
+    assert trials.validation_mae.is_monotonic_increasing
+    assert trials.validation_mae[0] <= 0.8 * trials.baseline_mae[0]
+    stored = in_pandas(str(tmp_path), "run_configs").iloc[0]
+    best = RunConfig.parse(stored.model_kind, stored.config_json)
+    assert best.derive_features and best.recipe.params == dict(trials.iloc[0, 1:4])
+    with pytest.raises(InvalidConfig, match="max_depth"):
+        model_studies.tune_boosting_settings(spark, small_data, depths=(3, 99))
+
+
+def test_a_planted_signal_is_found(spark, planted, tmp_path):
+    model = Model.fit(recipes.UNSCALED_BOOSTING.with_params(n_estimators=10), planted)
+    model.save(folder := Folder(spark, str(tmp_path)))
+    ranked = importances(model, folder, planted)
+    found = by_key(ranked, "feature", "ordinal", "split_count", "importance")
     assert found["signal"][0] == 1 and found["constant"] == (4, 0, 0)
 
     weights = Model.fit(Recipe("linear", scaling=False), planted).coefficients()
@@ -103,6 +185,13 @@ def test_holding_out_matches_keeps_them_whole(planted):
     assert planted.rows.select("match_id", "split").distinct().count() == 60
 
 
+def test_holding_out_teams_keeps_them_whole(spark, small_data):
+    table = compact_features(spark, small_data)
+    split = Examples.assemble(table, ["kills"], HoldOut("group_id")).toPandas()
+    assert split.groupby("group_id").split.nunique().max() == 1
+    assert split.groupby("match_id").split.nunique().max() == 2
+
+
 @pytest.mark.parametrize(
     ("errors", "expected"),
     [([3, 2, 1], None), ([1, 1, 1, 0], 3), ([3, 4, 2, 5], None), ([3, 4, 2, 5, 2, 1], 5)],
@@ -112,11 +201,11 @@ def test_stopping_point(errors, expected):
 
 
 def test_boosting_stops_and_keeps_the_best_trees(spark, planted, monkeypatch, tmp_path):
-    monkeypatch.setattr(early_stopping, "FIRST_TRIAL_TREES", 2)
+    monkeypatch.setattr(early_stopping, "TREES_PER_CHECKPOINT", 2)
     recipe = Recipe("boosted", {"n_estimators": 250, "max_depth": 2, "learning_rate": 0.5})
     stopped = fit_until_stale(recipe, planted, patience=2)
     assert 1 < stopped.best_trees == len(stopped.validation_errors) - 2
-    assert stopped.grown.learner.getNumTrees < 250
+    assert len(stopped.trees) == stopped.best_trees + 2 < 250
 
     folder = Folder(spark, str(tmp_path))
     stopped.best_model(spark).save(folder)
