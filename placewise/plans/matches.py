@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.missing import known
+from placewise.functions.scalars import matching
 from placewise.operators.groups import Groups
 from placewise.operators.profile import conflicting_values
-from placewise.operators.skew import exclude_keys
+from placewise.operators.skew import exclude_keys, join_stored
 from placewise.players.matches import LARGEST_TEAM, per_match
 from placewise.players.modes import is_standard_mode, standard_games
+from placewise.runtime import scratch_table
 from placewise.schema import IDS, LABEL, TEAM
 from placewise.sources.tables import training_players
 
@@ -84,3 +86,22 @@ def two_place_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("max_place") == 2)
         .select(*IDS, "match_type", "match_duration", "num_groups", "kills", LABEL)
     )
+
+
+def lookup_match_or_team(
+    spark: SparkSession, data_dir: str, match_id: str | None = None, group_id: str | None = None
+) -> DataFrame:
+    """Fetch every row with exactly this match id, or this team id, and the size of its team.
+
+    Each id that is given is a lookup of its own. With neither, both are those of the largest team.
+    """
+    players = training_players(spark, data_dir)
+    if match_id is None and group_id is None:
+        teams = players.dropna(subset=TEAM).groupBy(*TEAM).count()
+        match_id, group_id, _ = teams.orderBy(F.desc("count"), *TEAM).first() or (None, None, 0)
+    asked = {"match": F.col("match_id") == match_id, "team": F.col("group_id") == group_id}
+    # Either lookup finds whole teams, so their sizes need no second look at the table.
+    found = scratch_table(players.where(asked["match"] | asked["team"]))
+    sizes = found.groupBy(*TEAM).agg(F.count("*").alias("team_size"))
+    sized = join_stored(found, scratch_table(sizes), TEAM)
+    return sized.select(F.explode(matching(asked)).alias("lookup"), *players.columns, "team_size")

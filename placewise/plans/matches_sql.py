@@ -46,3 +46,14 @@ TWO_PLACE_ROWS = f"""
 SELECT player_id, group_id, match_id, match_type, match_duration, num_groups, kills, win_place_perc
 FROM {STANDARD} WHERE max_place = 2
 """
+
+LOOKUP_MATCH_OR_TEAM = """
+WITH sized AS (
+    SELECT *, CASE WHEN match_id IS NOT NULL AND group_id IS NOT NULL
+        THEN count(*) OVER (PARTITION BY match_id, group_id) END AS team_size
+    FROM train_players),
+largest AS (
+    SELECT match_id, group_id FROM sized WHERE team_size IS NOT NULL
+    ORDER BY team_size DESC, match_id, group_id LIMIT 1)
+SELECT 'match' AS lookup, * FROM sized WHERE match_id = (SELECT match_id FROM largest)
+UNION ALL SELECT 'team', * FROM sized WHERE group_id = (SELECT group_id FROM largest)"""
