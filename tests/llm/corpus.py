@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "two WORDS",
-    "Été ÉTÉ été İstanbul ΣΑΣ ß 漢字 😀 a b c d é \x00 \x1f \x85",
+    "Été ÉTÉ été İstanbul ΣΑΣ ß 漢字 😀 a\u00a0b c\u2028d e\u0301 \x00 \x1f \x85",
     "line\nline\n\n \n \nline\r\nline",
     "<|endoftext|> it's 12,345.6 ... #*$%&|<> !!",
     "x" * 70_000,

@@ -40,10 +40,10 @@ JOBS = {
 def tables_of(texts: list, keys: list, sources: list, toxic: list, items: list) -> dict:
     docs = documents_table(texts, keys, lang=[None] * len(texts), source=sources)
     docs = docs.append_column("n_chars", pa.array([text and len(text) or None for text in texts]))
-    flags = pa.array(toxic, pa.int32())
+    labelled, flags = docs["doc_id"][: len(toxic)], pa.array(toxic, pa.int32())
     return {
         "documents": docs,
-        "labels": pa.table({"doc_id": docs["doc_id"][: len(toxic)], "quality": flags, "toxic": flags}),
+        "labels": pa.table({"doc_id": labelled, "quality": flags, "toxic": flags}),
         "benchmark": pa.table({"item_id": range(len(items)), "text": items}),
     }
 

@@ -24,7 +24,7 @@ from placewise.sources.literals import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_file, with_clashing_columns
 from tests.support import assert_same_rows, in_pandas
 
-TRICKY = [*" \n\t\r.,!'sAé1  ́　漢😀", "  ", "the", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,!'sAé1\u00a0\u2029\u0301\u3000漢😀", "  ", "the", "'ll", "<|endoftext|>"]
 EDITS = "array<struct<start: long, end: long, replacement: string>>"
 
 
@@ -100,7 +100,7 @@ def test_every_document_comes_back_by_its_key(spark, path, whole, tmp_path):
 
 
 def test_wide_ids_and_a_key_that_fills_several_shards(spark, tmp_path):
-    docs = spark.range(60, numPartitions=6).select(F.lit(5).alias("doc_id"), F.lit("").alias("text"))
+    docs = spark.range(60, numPartitions=6).selectExpr("5 AS doc_id", "'' AS text")
     folder = Folder(spark, str(tmp_path))
     store = write_token_store(docs, queries.load_tokenizer(spark), folder, 70_000, shards=3)
     assert len(store.manifest["shards"]) == 3
@@ -143,14 +143,15 @@ def test_counts_follow_several_generations_of_edits(spark, path, whole):
                 len(whole(row["text"])), len(row["text"] or "")
             )
             for tree in (row["tree_chars"], row["tree_tokens"]):
-                assert all(tree[n] == tree[2 * n] + tree[2 * n + 1] for n in range(1, len(tree) // 2))
+                assert tree[1 : len(tree) // 2] == [a + b for a, b in zip(tree[2::2], tree[3::2])]
 
 
 def test_an_edit_encodes_only_its_surroundings_and_odd_edits_are_defined(spark):
     long, tokenizer = prose(1, 20_000), queries.load_tokenizer(spark)
+    odd = [(4, 99, "Z"), (-3, 2, None), (1, 3, "Y"), (None, 1, "?"), None, (3, None, "+")]
     rows = [
         (long, [(50_000, 50_003, "new")]),
-        ("abcdef", [(4, 99, "Z"), (-3, 2, None), (1, 3, "Y"), (None, 1, "?"), None, (3, None, "+")]),
+        ("abcdef", odd),
         (None, None),
         (None, [(0, 0, "x")]),
     ]
