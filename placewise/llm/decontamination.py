@@ -6,19 +6,19 @@ it stands, so joining the fingerprints finds every shared passage that long. Eac
 extended word by word, which also rules out hash collisions.
 """
 
-import operator
 import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewise.functions.scalars import only_if
 from placewise.llm.documents import row_identity, without
 from placewise.runtime import scratch_table
 
-# Runs of digits, lower-case ASCII letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters and digits and of anything beyond ASCII. The other characters are listed
+# one by one, which Java matches by a table; ranges would take twice as long.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 MAX_BROADCAST_BYTES = 64 << 20
 BYTES_PER_STORED_WORD = 16
@@ -46,7 +46,7 @@ def find_contamination(
     rows = docs.select(
         F.col(key).alias("key"),
         row_identity(key, text).alias("row"),
-        F.zeroifnull(F.regexp_count(text, F.lit(WORD_IN_ANY_CASE))).cast("long").alias("n_words"),
+        F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long").alias("n_words"),
     )
     return rows.join(findings, "row", "left").select(
         F.col("key").alias(key),
@@ -70,8 +70,7 @@ def drop_contaminated(
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.ifnull(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.regexp_extract_all(F.ifnull(text, F.lit("")), F.lit(WORD), 0)
 
 
 def _shared_spans(
@@ -103,32 +102,29 @@ def winnow(texts: DataFrame, gram: int, window: int) -> DataFrame:
     """One row per fingerprint of the array ``words``: its ``hash`` and the ``place`` it starts at.
 
     Texts that share ``gram + window - 1`` words in a row share a fingerprint inside them. Of equal
-    hashes in a window the first is taken.
-    """
-    words, ranks = F.col("words"), F.col("ranks")
-
-    def sliding(values: Column, width: int, summary) -> Column:
-        starts = F.when(F.size(values) >= width, F.sequence(F.lit(0), F.size(values) - width))
-        return F.transform(starts, summary)
-
-    def hash_at(place: Column) -> Column:
-        return F.xxhash64(*(words[place + step] for step in range(gram)))
+    hashes in a window the first is taken. Case does not change a hash.
 
-    def rank_at(place: Column) -> Column:
-        return F.shiftleft(hash_at(place), 32).bitwiseOR(place)
-
-    def lowest_from(place: Column) -> Column:
-        rivals = [ranks[place + step] for step in range(window)]
-        return F.least(*rivals) if window > 1 else rivals[0]
-
-    # A plain explode would make Spark add a filter in which it computes all these arrays again.
+    Each window is a row that lives only inside generated code. Array functions with lambdas would
+    be interpreted, at ten times the cost.
+    """
+    start, spare = F.col("start"), F.size("hashes") - (gram + window - 1)
+    near = {f"word{at}": F.get("hashes", start + at - 1) for at in range(gram + window)}
+    # A gram's rank is its hash with its place in the low half. The first is from the window before.
+    ranks = {
+        f"rank{at}": F.shiftleft(F.xxhash64(*list(near)[at : at + gram]), 32) + (start + at)
+        for at in range(window + 1)
+    }
+    before, *inside = ranks
+    lowest, lowest_before = F.least(inside[0], *inside), F.least(before, before, *inside[:-1])
+    place = (lowest.bitwiseAND(2**32 - 1) - 1).cast("int")
+    gram_hash = F.xxhash64(*(F.get("hashes", F.col("place") + step) for step in range(gram)))
     return (
-        texts.withColumn("ranks", sliding(words, gram, rank_at))
-        .withColumn("ranks", F.array_distinct(sliding(ranks, window, lowest_from)))
-        .select(*texts.columns, F.explode_outer(ranks).alias("place"))
-        .where(F.isnotnull("place"))
-        .withColumn("place", F.col("place").bitwiseAND(2**32 - 1).cast("int"))
-        .withColumn("hash", hash_at(F.col("place")))
+        texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+        .withColumn("start", F.explode(F.when(spare >= 0, F.sequence(F.lit(0), spare))))
+        .withColumns(near)
+        .withColumns(ranks)
+        .withColumn("place", only_if((start == 0) | (lowest != lowest_before), place))
+        .select(*texts.columns, "place", gram_hash.alias("hash"))
     )
 
 
@@ -153,18 +149,21 @@ def _extended_hits(texts: DataFrame, items: DataFrame, guarantee: int, longest:
         texts = texts.join(scratch_table(suspects), "row", "left_semi")
     prints = winnow(texts, gram, window).select("hash", "row", "place", around.alias("ours"))
 
-    def agree(step: int) -> Column:
-        return F.ifnull(F.col("ours")[reach + step] == F.col("theirs")[reach + step], F.lit(False))
+    def folded(word: Column) -> Column:
+        return F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
 
     def run_length(steps: range) -> Column:
-        return F.array_position(F.array(*map(agree, steps), F.lit(False)), False) - 1
+        matches = (F.col("agree")[reach + step].eqNullSafe(True) for step in steps)
+        return F.array_position(F.array(*matches, F.lit(False)), False) - 1
 
-    first = place - run_length(range(-1, -reach - 1, -1))
-    last = place + gram - 1 + run_length(range(gram, gram + reach))
+    first, onward = place - run_length(range(-1, -reach - 1, -1)), run_length(range(gram + reach))
+    found = F.struct(first.alias("first"), (place + onward - 1).alias("last"))
+    long_enough = (onward >= gram) & (place + onward - first >= F.col("needed"))
     return (
         prints.join(wanted, "hash")
-        .where(reduce(operator.and_, map(agree, range(gram)), last - first + 1 >= F.col("needed")))
-        .select("row", "item_id", first.alias("first"), last.alias("last"))
+        .withColumn("agree", F.zip_with("ours", "theirs", lambda a, b: folded(a) == folded(b)))
+        .select("row", "item_id", only_if(long_enough, found).alias("span"))
+        .select("row", "item_id", "span.*")
     )
 
 
