@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewise.runtime import scratch_table
+
 
 def labelled_sample(
     docs: DataFrame,
@@ -23,14 +25,15 @@ def labelled_sample(
     """
     values = F.array(*(F.col(column).cast("double") for column in columns))
     texts = docs.select(F.col(key).alias("key"), F.ifnull(text, F.lit("")).alias("text"))
-    drawn = (
+    known = scratch_table(
         labels.dropna(how="all", subset=list(columns))
         .groupBy(F.col(key).alias("key"))
         .agg(F.max(values).alias("labels"))
         .join(texts.select("key").distinct(), "key", "left_semi")
-        .orderBy(F.xxhash64("key"), "key")
-        .limit(max_examples)
     )
+    # Only about twice as many keys as are wanted get as far as the task that sorts them.
+    draw, ample = F.xxhash64("key"), (2 * max_examples + 1_000) / max(known.count(), 1)
+    drawn = known.where(draw / 2.0**64 + 0.5 <= ample).orderBy(draw, "key").limit(max_examples)
     found = texts.join(F.broadcast(drawn), "key")
     one_per_key = found.groupBy("key", "labels").agg(F.max("text").alias("text"))
     return one_per_key.groupBy("text").agg(F.max("labels").alias("labels"))

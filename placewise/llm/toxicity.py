@@ -30,7 +30,7 @@ PENALTY = 0.02
 SEED_WORDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("die", "hurt", "kill", "murder", "shoot", "stab", "strangle"),
+    "threat": ("hurt", "kill", "murder", "shoot", "stab", "strangle"),
 }
 
 

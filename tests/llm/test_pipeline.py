@@ -103,3 +103,26 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path,
     assert Counter(row.doc_id for row in stored) == Counter(row.doc_id for row in mixed)
     last = stored[-1]
     assert len(TokenStore(str(tmp_path / "store")).get(last.doc_id, last.copy)) == last.n_tokens
+
+
+@pytest.fixture(scope="module")
+def giant_runs(request, spark, tmp_path_factory):
+    giant, item = prose(1, 400_000), prose(2, 12)
+    texts = [f"{giant} {item}", giant, "short"]
+    tables = tables_of(texts, [0, 1, 2], ["a", "b", "a"], [1, 0, 0], [item])
+    data = corpus_folder(tmp_path_factory.mktemp("giant"), **tables)
+    yield from overlapped(request, lambda name: JOBS[name](spark, data).toPandas())
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [
+        ("similar_documents", "component_id", [0, 0, 2]),
+        ("benchmark_contamination", "n_hit", [12, 0, 0]),
+        ("language_model_scores", "n_tokens", [400_013, 400_001, 2]),
+        ("quality_verdicts", "n_words", [400_012, 400_000, 1]),
+        ("source_mix", "size", [400_012, 400_000, 1]),
+    ],
+)
+def test_giant_texts_are_read_to_their_last_word(giant_runs, name, column, expected):
+    assert list(giant_runs[name].result().sort_values("doc_id")[column]) == expected
