@@ -13,6 +13,7 @@ HOT_KEY_ROWS_SETTING = "spark.placewise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_CELLS = 2_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -87,10 +88,14 @@ def lookup_join(
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a table that is cheap to count, being stored, may go to every executor.
 
-    One task counts, and gives up at the first row too many.
+    One task counts its cells and the bytes of its texts, and gives up at the first row too many.
     """
     allowed = MAX_BROADCAST_CELLS // len(stored.columns)
-    return stored.coalesce(1).limit(allowed + 1).count() <= allowed
+    lengths = (F.octet_length(name) for name, kind in stored.dtypes if kind == "string")
+    text = sum(map(F.zeroifnull, lengths), F.lit(0).cast("long")).alias("text")
+    first_rows = stored.select(text).coalesce(1).limit(allowed + 1)
+    rows, size = first_rows.agg(F.count("*"), F.zeroifnull(F.sum("text"))).first()
+    return rows <= allowed and size <= MAX_BROADCAST_TEXT_BYTES
 
 
 def join_stored(

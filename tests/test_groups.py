@@ -122,6 +122,21 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
         lookup_join(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"])
 
 
+def test_a_broadcast_is_refused_for_its_cells_or_for_its_text(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_CELLS", 20)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_TEXT_BYTES", 100)
+    tables = [(10, 10), (11, 1), (10, 11)]
+    tables = [spark.range(rows).withColumn("text", F.lit("x" * size)) for rows, size in tables]
+    assert list(map(skew.fits_broadcast, tables)) == [True, False, False]
+
+
+def test_the_filter_for_hot_keys_reaches_the_scan(spark, small_data, hot_above):
+    hot_above(120)
+    players = spark.read.parquet(f"{small_data}/train_players.parquet")
+    hot = HotKeys.find(players, ["match_id"])
+    assert f"EqualTo(match_id,{hot.values[0]})" in plan_of(players.where(hot.rows))
+
+
 def test_hot_keys_are_those_above_the_threshold(spark, hot_above):
     hot_above(3)
     rows = small_table(spark, [("a",)] * 3 + [("b",)] * 4 + [(None,)] * 5, "k string")
@@ -130,6 +145,7 @@ def test_hot_keys_are_those_above_the_threshold(spark, hot_above):
 
 def test_no_partition_receives_a_hot_group_even_of_identical_rows(spark, hot_above, configure):
     hot_above(1000)
+    configure("spark.sql.files.minPartitionNum", 8)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     group = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
     rows = spark.range(30_000, numPartitions=8).select(group.alias("g"), F.lit(1).alias("x"))
