@@ -105,7 +105,7 @@ def winnow(texts: DataFrame, gram: int, window: int) -> DataFrame:
     hashes in a window the first is taken. Case does not change a hash.
 
     Each window is a row that lives only inside generated code. Array functions with lambdas would
-    be interpreted, at ten times the cost.
+    be interpreted, at several times the cost.
     """
     start, spare = F.col("start"), F.size("hashes") - (gram + window - 1)
     near = {f"word{at}": F.get("hashes", start + at - 1) for at in range(gram + window)}
