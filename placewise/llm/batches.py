@@ -1,7 +1,7 @@
 """Running NumPy over a text column, a few megabytes at a time.
 
-Spark sizes Arrow batches by rows, so one can hold a great deal of text. Work on text needs many
-times the text's size in memory, so the batches are cut again by bytes.
+Spark's Arrow batches can hold a great deal of text, and work on text needs many times its size in
+memory. So the batches are kept small, and are cut again by bytes where they are not.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -10,14 +10,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placewise.llm.documents import unused_name
+from placewise.runtime import SQL_DEFAULTS
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless its user has set a size.
+
+    The JVM and the Python worker each keep the memory of their largest batch, outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) in (None, SQL_DEFAULTS[BATCH_BYTES_SETTING]):
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
@@ -37,6 +48,7 @@ def map_slices(rows: DataFrame, work: Callable[..., dict], columns: str) -> Data
             for part in slices(batch.columns):
                 yield pa.record_batch(work(*part), schema=schema)
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, columns)
 
 
@@ -54,6 +66,7 @@ def with_measures(
         parts = [pa.record_batch(measure(*part), schema=schema) for part in slices(arrays)]
         return pa.concat_batches(parts).to_struct_array()
 
+    limit_batches(rows.sparkSession)
     # Spark would copy a deterministic function into a later filter and so run it twice.
     once = F.arrow_udf(measured, declared).asNondeterministic()
     found = unused_name(rows, "measures")

@@ -77,6 +77,9 @@ class SegmentEncoder:
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids.append(pa.array([one.ids for one in encoded], self._ids.type))
         self._segments, self._ids = pa.concat_arrays([self._segments, new]), pa.concat_arrays(ids)
+        # Arrow would otherwise hold on to the memory of each outgrown copy of the cache.
+        del ids
+        pa.default_memory_pool().release_unused()
         return self._ids.take(entry)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.llm import words as w
-from placewise.llm.batches import SLICE_BYTES, slices
+from placewise.llm.batches import SLICE_BYTES, limit_batches, slices
 from placewise.llm.perfect_hash import PerfectHash, hash_keys
 from placewise.llm.segments import SharedTokenizer, find_segments
 from placewise.operators.ordering import with_ordinal
@@ -113,6 +113,7 @@ def _write_ids(
                 written += len(ended)
                 yield pa.record_batch(entries)
 
+    limit_batches(ordered.sparkSession)
     return ordered.mapInArrow(write, "key long, shard long, file string, offset long, length long")
 
 
@@ -184,7 +185,7 @@ class TokenStore:
 
         def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                portion = np.cumsum(batch["length"].to_numpy()) // SLICE_BYTES
+                portion = np.cumsum(4 * batch["length"].to_numpy()) // SLICE_BYTES
                 for run in _runs(batch, batch["shard"].to_numpy() + portion):
                     shard, offsets = str(run["shard"][0]), run["offset"].to_numpy()
                     with self._open(shards[shard]["file"]) as file:
