@@ -81,10 +81,15 @@ def appending(rows: DataFrame, folder: Folder, table: str) -> DataStreamWriter:
 
 
 def upserting(
-    updates: DataFrame, table: KeyedTable, then: Callable[[], None] | None = None
+    updates: DataFrame,
+    table: KeyedTable,
+    merge: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    then: Callable[[], None] | None = None,
 ) -> DataStreamWriter:
     """A writer that upserts an aggregate's changed rows, one table version per batch.
 
+    A stream that is no aggregate needs ``merge``, which makes the changed rows of a batch and what
+    is stored. The table then serves as the state, and its rows are not kept a second time.
     ``then`` runs after every batch, also after a replayed one, and must be safe to repeat.
     """
 
@@ -93,7 +98,7 @@ def upserting(
             # Stored just before a stop. The batch must still run for its state to be saved.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed, version=batch)
+            table.upsert(merge(changed), version=batch)
         if then:
             then()
 

@@ -16,6 +16,7 @@ from placewise.operators.missing import fill_with_zero, nullify_non_finite
 from placewise.players.cleaning import clean, outlier_rules, row_fault
 from placewise.players.deliveries import RECENCY, winning_deliveries
 from placewise.players.ratings import contradiction_checks
+from placewise.runtime import checkpoint
 from placewise.schema import LABEL, LABELLED_PLAYERS, MEASURES
 from placewise.sources.folder import Folder
 from placewise.sources.keyed_table import KeyedTable, refresh_groups
@@ -45,15 +46,27 @@ def stream_screen_deliveries(
 def stream_latest_players(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each player's most recent row, and the number of its versions, in a stored table."""
+    """Keep each player's most recent row, and the number of its versions, in a stored table.
+
+    The stream's state holds only delivery ids. A batch competes with its players' stored rows.
+    """
     folder = Folder.for_job(spark, "stream_latest_players", output_dir)
-    deliveries = once_each(read_feed(spark, data_dir, pace))
-    latest = winning_deliveries(deliveries, versions=F.count("*")).select(
-        *LABELLED_PLAYERS.names, "delivery_id", "versions"
-    )
-    players = KeyedTable(folder / "players", latest.schema, ["player_id"])
-    pace.run(upserting(latest, players))
-    return players.read()
+    feed = read_feed(spark, data_dir, pace).select(*LABELLED_PLAYERS.names, *RECENCY)
+    deliveries = once_each(feed).withColumn("versions", F.lit(1).cast("long"))
+    players = KeyedTable(folder / "players", deliveries.schema, ["player_id"])
+
+    def winners(rows: DataFrame) -> DataFrame:
+        found = winning_deliveries(rows, total=F.sum("versions"))
+        return found.withColumn("versions", F.col("total")).select(*rows.columns)
+
+    def merge(batch: DataFrame) -> DataFrame:
+        if players.version() is None:
+            return winners(batch)
+        arrived = checkpoint(winners(batch))
+        return winners(arrived.unionByName(players.read(among=arrived.select("player_id"))))
+
+    pace.run(upserting(deliveries, players, merge))
+    return players.read().drop("received_at")
 
 
 def stream_match_summary(

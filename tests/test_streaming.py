@@ -75,6 +75,18 @@ def test_a_flood_of_repeats_is_thinned_before_the_shuffle(spark, tmp_path):
     assert state.numRowsTotal == 2 and state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_late_versions_are_counted_against_the_table_with_only_ids_as_state(spark, tmp_path):
+    deliver(tmp_path, [delivery(5, "a", 10, kills=5), delivery(6, "b", 10, kills=6)])
+    jobs.stream_latest_players(spark, str(tmp_path), str(tmp_path / "out"))
+    late, repeat = delivery(9, "a", 5, kills=9), delivery(5, "a", 10, kills=5)
+    deliver(tmp_path, [late, repeat, delivery(7, "b", 10, kills=None), delivery(1, "c")])
+    players = jobs.stream_latest_players(spark, str(tmp_path), str(tmp_path / "out"))
+    found = by_key(players, "player_id", "delivery_id", "kills", "versions")
+    assert found == {"a": (5, 5, 2), "b": (7, None, 2), "c": (1, 0, 1)}
+    state = spark.read.format("state-metadata").load(str(tmp_path / "out/players/progress"))
+    assert [row.operatorName for row in state.collect()] == ["dedupe"]
+
+
 def test_corrections_lower_maxima_and_empty_matches(spark, tmp_path):
     def summarise():
         return jobs.stream_match_summary(spark, str(tmp_path), str(tmp_path / "out"))
