@@ -5,9 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placewise.operators.skew import fits_broadcast
 from placewise.runtime import checkpoint
 
 
+def _sliced(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
+    """The rows, cut by a range shuffle, with their ``_group`` and ``_slice``."""
+    return rows.repartitionByRange(*by, *order).withColumns(
+        {"_group": F.struct(*by or [F.lit(0)]), "_slice": F.spark_partition_id()}
+    )
+
+
+def _in_earlier_slices(subtotal: str) -> Column:
+    by_slice = Window.partitionBy("_group").orderBy("_slice")
+    return F.zeroifnull(F.sum(subtotal).over(by_slice.rowsBetween(Window.unboundedPreceding, -1)))
+
+
 def with_running_total(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -23,13 +36,8 @@ def with_running_total(
     becomes a column with that value's total over the group.
     """
     # The checkpoint fixes the slice boundaries, which both passes below have to agree on.
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumns(
-            {"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()}
-        )
-    )
+    sliced = checkpoint(_sliced(rows, order, by))
     group = Window.partitionBy("_group")
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = (F.sum(value).alias(name) for name, value in sums.items())
     offsets = (
         sliced.groupBy("_group", "_slice")
@@ -37,8 +45,8 @@ def with_running_total(
         .select(
             "_group",
             "_slice",
-            F.zeroifnull(F.sum("rows").over(earlier_slices)).alias("_rows_offset"),
-            F.zeroifnull(F.sum("weight").over(earlier_slices)).alias("_weight_offset"),
+            _in_earlier_slices("rows").alias("_rows_offset"),
+            _in_earlier_slices("weight").alias("_weight_offset"),
             F.sum("weight").over(group).alias("weight_total"),
             *(F.sum(name).over(group).alias(name) for name in sums),
         )
@@ -60,8 +68,23 @@ def with_running_total(
 def with_ordinal(
     rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``ordinal``, which numbers each group's rows from 1 in an ``order`` without ties."""
-    return with_running_total(rows, order, F.lit(1), by).select(*rows.columns, "ordinal")
+    """Add ``ordinal``, which numbers each group's rows from 1 in an ``order`` without ties.
+
+    Each slice of a range shuffle numbers its rows as they lie. One shift per group and slice turns
+    those numbers into ordinals, and needs no second shuffle of the rows if the shifts prove few.
+    """
+    in_order = _sliced(rows, order, by).sortWithinPartitions(*by, *order)
+    placed = checkpoint(in_order.withColumn("_place", F.monotonically_increasing_id()))
+    shift = _in_earlier_slices("rows") + 1 - F.col("first")
+    shifts = checkpoint(
+        placed.groupBy("_group", "_slice")
+        .agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
+        .select("_group", "_slice", shift.alias("_shift"))
+    )
+    if fits_broadcast(shifts.select("_group.*", "_slice", "_shift")):
+        shifts = F.broadcast(shifts)
+    ordinal = (F.col("_place") + F.col("_shift")).alias("ordinal")
+    return placed.join(shifts, ["_group", "_slice"]).select(*rows.columns, ordinal)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -14,6 +14,11 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_CELLS = 2_000_000
 MAX_BROADCAST_TEXT_BYTES = 64 << 20
+SALT = "_salt"
+
+
+def _hot_above(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -31,13 +36,12 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "HotKeys":
         """Count the ``keys`` of ``rows``, each of which may stand for ``weight`` rows."""
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         is_plain = isinstance(rows.schema[keys[0]].dataType, StringType | IntegralType)
         marker = F.col(keys[0]) if is_plain and len(keys) == 1 else F.xxhash64(*keys)
         hottest = (
             rows.groupBy(marker.alias("marker"))
             .agg(F.sum(weight or F.lit(1)).alias("size"))
-            .where(F.col("size") > limit)
+            .where(F.col("size") > _hot_above(rows))
             .orderBy(F.desc("size"))
             .take(MAX_HOT_KEYS)
         )
@@ -107,6 +111,35 @@ def join_stored(
     return lookup_join(rows, stored, keys, how)
 
 
+def salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``SALT``, which cuts the ``rows`` of each hot key into parts.
+
+    A hash of the columns ``spread`` deals a key's rows over as many parts as keep each about as
+    small as an ordinary key. The key's entries in ``table``, of which there may be any number, are
+    repeated for each part. So a row meets each entry of its key under exactly one salt.
+    """
+    needed = F.ceil(F.count("*") / max(_hot_above(rows), 1)).alias("_parts")
+    hot = checkpoint(rows.groupBy(*keys).agg(needed).where(F.col("_parts") > 1))
+    if hot.isEmpty():
+        return rows.withColumn(SALT, F.lit(0)), table.withColumn(SALT, F.lit(0))
+    parts = F.ifnull("_parts", F.lit(1))
+    own, every = F.pmod(F.xxhash64(*spread), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    return (
+        join_stored(rows, hot, keys).select(*rows.columns, own.alias(SALT)),
+        join_stored(table, hot, keys).select(*table.columns, every.alias(SALT)),
+    )
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str]
+) -> DataFrame:
+    """An inner join of many rows with many, which shares a hot key among tasks; see ``salted``."""
+    dealt, repeated = salted(rows, table, keys, spread)
+    return dealt.join(repeated, [*keys, SALT]).drop(SALT)
+
+
 def exclude_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` do not occur in ``unwanted``."""
     kept = join_stored(rows, checkpoint(unwanted.select(*keys).distinct()), keys, "left_anti")

@@ -13,8 +13,9 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, tries a failed task again."""
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        "local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

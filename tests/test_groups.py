@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from placewise.operators import skew
 from placewise.operators.groups import per_group
-from placewise.operators.ordering import with_running_total
-from placewise.operators.skew import HotKeys, lookup_join
+from placewise.operators.ordering import with_ordinal, with_running_total
+from placewise.operators.skew import SALT, HotKeys, lookup_join, salted, salted_join
 from placewise.operators.wide_ranks import mean_positions
 from placewise.sources.literals import small_table
 from tests.support import assert_same_rows, by_key, from_pandas, plan_of
@@ -108,6 +108,32 @@ def test_running_totals_continue_across_slices(spark, purchases, configure):
     assert_same_rows(found.collect(), from_pandas(expected))
 
 
+@pytest.mark.parametrize("broadcast_cells", [skew.MAX_BROADCAST_CELLS, 0])
+def test_ordinals_continue_across_slices(spark, purchases, configure, monkeypatch, broadcast_cells):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_CELLS", broadcast_cells)
+    rows = small_table(spark, from_pandas(purchases), COLUMNS).select("id", "shop")
+    found = with_ordinal(rows, [F.desc("id")], by=["shop"])
+    assert ("Exchange hashpartitioning" in plan_of(found)) == (broadcast_cells == 0)
+
+    expected = purchases[["id", "shop"]].sort_values("id", ascending=False)
+    expected["ordinal"] = expected.groupby("shop", dropna=False).cumcount() + 1
+    assert_same_rows(found.collect(), from_pandas(expected))
+
+
+@pytest.mark.parametrize("limit", [50, 5_000])
+def test_salting_splits_only_hot_keys_and_loses_no_pair(spark, hot_above, limit):
+    hot_above(limit)
+    rows = spark.range(1_500).selectExpr("id", "if(id < 500, 0, nullif(id % 40, 0)) AS key")
+    table = spark.range(90).selectExpr("id AS entry", "nullif(id % 30, 29) AS key")
+    dealt, repeated = salted(rows, table, ["key"], ["id"])
+    assert dealt.groupBy("key", SALT).count().agg(F.max("count")).first()[0] <= 1.5 * limit
+    assert repeated.count() == 90 + 3 * (499 // limit)
+    found = salted_join(rows, table, ["key"], ["id"])
+    assert_same_rows(found.collect(), rows.join(table, "key").collect())
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, purchases, hot_above, how):
     hot_above(20)
