@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions.scalars import only_if
 from placewise.llm.documents import row_identity, without
+from placewise.operators.skew import join_stored, salted_join
 from placewise.runtime import scratch_table
 
 # Runs of ASCII letters and digits and of anything beyond ASCII. The other characters are listed
@@ -140,14 +141,20 @@ def _extended_hits(texts: DataFrame, items: DataFrame, guarantee: int, longest:
     wanted = winnow(items, gram, window).select("hash", "item_id", "needed", around.alias("theirs"))
     wanted = scratch_table(wanted.distinct())
     size = F.octet_length(F.array_join("theirs", "")) + F.size("theirs") * BYTES_PER_STORED_WORD
+
+    def in_context(some: DataFrame) -> DataFrame:
+        return winnow(some, gram, window).select("hash", "row", "place", around.alias("ours"))
+
     if (wanted.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        wanted = F.broadcast(wanted)
+        hits = in_context(texts).join(F.broadcast(wanted), "hash")
     else:
-        # Shuffle bare hashes first, so that only the documents with a hit shuffle any words.
-        prints = winnow(texts, gram, window).select("hash", "row")
-        suspects = prints.join(wanted, "hash", "left_semi").select("row").distinct()
-        texts = texts.join(scratch_table(suspects), "row", "left_semi")
-    prints = winnow(texts, gram, window).select("hash", "row", "place", around.alias("ours"))
+        # Join bare hashes first, so that only the documents with a hit shuffle any words.
+        hashes = scratch_table(wanted.select("hash").distinct())
+        bare = winnow(texts, gram, window).select("hash", "row")
+        suspects = join_stored(bare, hashes, ["hash"], "left_semi").select("row").distinct()
+        texts = join_stored(texts, scratch_table(suspects), ["row"], "left_semi")
+        prints = scratch_table(join_stored(in_context(texts), hashes, ["hash"], "left_semi"))
+        hits = salted_join(prints, wanted, ["hash"], spread=["row", "place"])
 
     def folded(word: Column) -> Column:
         return F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
@@ -160,8 +167,7 @@ def _extended_hits(texts: DataFrame, items: DataFrame, guarantee: int, longest:
     found = F.struct(first.alias("first"), (place + onward - 1).alias("last"))
     long_enough = (onward >= gram) & (place + onward - first >= F.col("needed"))
     return (
-        prints.join(wanted, "hash")
-        .withColumn("agree", F.zip_with("ours", "theirs", lambda a, b: folded(a) == folded(b)))
+        hits.withColumn("agree", F.zip_with("ours", "theirs", lambda a, b: folded(a) == folded(b)))
         .select("row", "item_id", only_if(long_enough, found).alias("span"))
         .select("row", "item_id", "span.*")
     )

@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql, assert_same_rows, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, by_key, plan_of
 
 ITEM = prose(1, 30).split()
 
@@ -56,6 +56,15 @@ def test_short_items_and_tied_hashes_match_the_sql(spark, tmp_path, monkeypatch,
     assert_matches_sql(found, queries_sql.BENCHMARK_CONTAMINATION, data)
 
 
+def test_a_passage_of_many_documents_and_items_is_salted(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
+    texts = [" ".join([prose(n, 20), "x", *ITEM[:12] * (n % 3 == 0)]) for n in range(3, 243)]
+    benchmark = benchmark_of(spark, *((n, " ".join(ITEM[: 9 + n])) for n in range(1, 5)))
+    found = find_contamination(documents(spark, texts), benchmark)
+    expected = {n: (0, []) if n % 3 else (12, [1, 2, 3, 4]) for n in range(240)}
+    assert by_key(found, "doc_id", "n_hit", "item_ids") == expected
+
+
 def test_the_job_matches_its_sql(spark, small_data):
     found = queries.benchmark_contamination(spark, small_data)
     assert_matches_sql(found, queries_sql.BENCHMARK_CONTAMINATION, small_data)
