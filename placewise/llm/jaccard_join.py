@@ -8,7 +8,8 @@
    joined with itself through a prefix tree.
 5. A set then visits the trees of the other blocks that have one of its prefix n-grams. When only
    groups are wanted, it skips the visits that could link nothing new, so a huge group of near
-   copies costs about its size and not its square.
+   copies costs about its size and not its square. A block with too many visitors for one task is
+   built several times, and each copy receives a share of them.
 """
 
 from fractions import Fraction
@@ -25,7 +26,15 @@ from placewise.llm import words as w
 from placewise.llm.batches import lists_of, map_slices, with_measures
 from placewise.llm.components import connected_components
 from placewise.llm.documents import row_identity, without
-from placewise.operators.skew import HotKeys, fits_broadcast, join_stored, lookup_join
+from placewise.operators.skew import (
+    SALT,
+    HotKeys,
+    fits_broadcast,
+    join_stored,
+    lookup_join,
+    salted,
+    salted_join,
+)
 from placewise.runtime import scratch_table
 
 BLOCK_GRAMS = 250_000
@@ -103,7 +112,12 @@ class JaccardJoin:
         members = self._placed.withColumn("label", F.col("set"))
         postings = self._postings(members)
         visits = self._visits(postings, postings).where(F.col("block") < F.col("home"))
-        entries = self._entries((members, block_join.NEWCOMER), (visits, block_join.VISITOR))
+        visits, hosts = self._shared_out(scratch_table(visits), members)
+        entries = self._entries(
+            (hosts.where(F.col(SALT) == 0), block_join.NEWCOMER),
+            (hosts.where(F.col(SALT) > 0), block_join.RESIDENT),
+            (visits, block_join.VISITOR),
+        )
         pairs = block_join.similar_labels(entries, self._threshold)
         sets, overlap = self._sets.select("set", "key", "size"), F.col("overlap")
         return (
@@ -239,13 +253,20 @@ class JaccardJoin:
     @staticmethod
     def _visits(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
         """Each visiting set once with every ``block``, other than its ``home``, that hosts it."""
-        return (
-            visitors.withColumnRenamed("block", "home")
-            .join(scratch_table(hosts.select("gram", "block").distinct()), "gram")
-            .where(F.col("block") != F.col("home"))
-            .select("set", "label", "home", "block")
-            .distinct()
-        )
+        visitors = visitors.withColumnRenamed("block", "home")
+        blocks = scratch_table(hosts.select("gram", "block").distinct())
+        if fits_broadcast(blocks):
+            met = visitors.join(F.broadcast(blocks), "gram")
+        else:
+            met = salted_join(scratch_table(visitors), blocks, ["gram"], spread=["set"])
+        abroad = met.where(F.col("block") != F.col("home"))
+        return abroad.select("set", "label", "home", "block").distinct()
+
+    @staticmethod
+    def _shared_out(visits: DataFrame, hosts: DataFrame) -> list[DataFrame]:
+        """Both tables, with each copy of a much visited block as a ``block`` of its own."""
+        sides = salted(visits, hosts, ["block"], spread=["set"])
+        return [side.withColumn("block", F.xxhash64("block", SALT)) for side in sides]
 
     def _labelled(self) -> DataFrame:
         """Each placed ``set`` with a ``label`` that exactly the sets of its component have."""
@@ -289,6 +310,7 @@ class JaccardJoin:
         outsiders = disputed.where(F.col("label") != F.col("prevailing"))
         visits = scratch_table(self._visits(outsiders, contested if scouting else disputed))
         hosts = members.join(visits.select("block").distinct(), "block", "left_semi")
+        visits, hosts = self._shared_out(visits, hosts)
         entries = self._entries((hosts, block_join.RESIDENT), (visits, block_join.VISITOR))
         return connected_components(block_join.linked_labels(entries, self._threshold))
 

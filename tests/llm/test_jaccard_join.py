@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from placewise.llm import jaccard_join, queries, queries_sql
+from placewise.llm import block_join, jaccard_join, queries, queries_sql
 from placewise.llm.components import connected_components
 from placewise.llm.jaccard_join import JaccardJoin
 from placewise.llm.prefix_tree import PrefixTree
@@ -77,8 +77,11 @@ def test_the_tree_finds_exactly_the_similar_sets(described, threshold):
 
 
 @pytest.mark.parametrize(("width", "threshold", "crowded"), [(3, 0.9, False), (5, 0.8, True)])
-def test_groups_and_links_equal_brute_force(spark, monkeypatch, width, threshold, crowded):
+def test_groups_and_links_equal_brute_force(
+    spark, monkeypatch, hot_above, width, threshold, crowded
+):
     if crowded:
+        hot_above(20)
         monkeypatch.setattr(jaccard_join, "MAX_BLOCK_SETS", 4)
         monkeypatch.setattr(jaccard_join, "SCOUT_ABOVE_BLOCKS", 2)
     texts = families()
@@ -94,6 +97,22 @@ def test_groups_and_links_equal_brute_force(spark, monkeypatch, width, threshold
     assert_same_rows(joined.links().collect(), between)
 
 
+def test_a_much_visited_block_shares_its_visitors_among_copies(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(jaccard_join, "MAX_BLOCK_SETS", 10)
+    similar_labels, visitors = block_join.similar_labels, []
+
+    def counting(entries, threshold):
+        visits = entries.where(entries.role == block_join.VISITOR)
+        visitors.extend(count for _, count in visits.groupBy("block").count().collect())
+        return similar_labels(entries, threshold)
+
+    monkeypatch.setattr(block_join, "similar_labels", counting)
+    texts = [f"{prose(1, 60)} own{n}" for n in range(100)]
+    found = JaccardJoin(documents(spark, texts)).links()
+    assert_same_rows(found.collect(), [(*pair, 56 / 58) for pair in combinations(range(100), 2)])
+    assert sum(visitors) > 300 and max(visitors) <= 35
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark, no_broadcasts):
     texts = [prose(5, 12), prose(5, 11), prose(6, 11), prose(6, 10), *[prose(7, 20)] * 30]
     groups = JaccardJoin(documents(spark, texts), 3, 0.9).components()
