@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -99,6 +100,25 @@ def test_every_document_comes_back_by_its_key(spark, path, whole, tmp_path):
     assert [row.start for row in fetched] == [0, *accumulate(map(len, expected))][:-1]
 
 
+def test_tasks_lost_in_mid_write_do_not_harm_the_store(spark, tmp_path):
+    class LostAfterOneSlice(SharedTokenizer):
+        slices = 0
+
+        def encoder(self) -> SegmentEncoder:
+            self.slices += 1
+            if self.slices == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("stands for a lost executor")
+            return SharedTokenizer.encoder(self)
+
+    path, texts = tokenizer_file("word_bpe_49k.json"), [prose(n, 20) for n in range(800)]
+    failing, folder = LostAfterOneSlice(spark, path), Folder(spark, str(tmp_path))
+    store = write_token_store(documents(spark, texts), failing, folder, 2, shards=2)
+    assert len(list((tmp_path / "ids").iterdir())) == 4 and len(store.manifest["shards"]) == 2
+    encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    fetched = store.fetch(store.keys(spark)).orderBy("start").collect()
+    assert [row.ids for row in fetched] == [[*one.ids, 2] for one in encoded]
+
+
 def test_wide_ids_and_a_key_that_fills_several_shards(spark, tmp_path):
     docs = spark.range(60, numPartitions=6).selectExpr("5 AS doc_id", "'' AS text")
     folder = Folder(spark, str(tmp_path))
