@@ -26,6 +26,7 @@ def with_running_total(
     order: Sequence[Column | str],
     weight: Column,
     by: Sequence[str] = (),
+    marks: Sequence[Column] = (),
     **sums: Column,
 ) -> DataFrame:
     """Add a row's ``ordinal`` in its group, the ``weight_before`` it and the ``weight_total``.
@@ -34,6 +35,10 @@ def with_running_total(
     slices, each slice is totalled on its own, and only one subtotal per slice meets the others.
     ``order`` must tell the rows of a group apart, so count equal values first. Each of ``sums``
     becomes a column with that value's total over the group.
+
+    A caller that only looks for the rows in which the running weight passes some ``marks`` gives
+    those as formulas of ``by`` and ``weight_total``. Only the slices that hold a mark are then
+    shuffled again and sorted; in the others, ``ordinal`` and ``weight_before`` may be left null.
     """
     # The checkpoint fixes the slice boundaries, which both passes below have to agree on.
     sliced = checkpoint(_sliced(rows, order, by))
@@ -47,6 +52,7 @@ def with_running_total(
             "_slice",
             _in_earlier_slices("rows").alias("_rows_offset"),
             _in_earlier_slices("weight").alias("_weight_offset"),
+            F.col("weight").alias("_slice_weight"),
             F.sum("weight").over(group).alias("weight_total"),
             *(F.sum(name).over(group).alias(name) for name in sums),
         )
@@ -56,13 +62,30 @@ def with_running_total(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return sliced.join(offsets, ["_group", "_slice"]).select(
-        *rows.columns,
-        (F.col("_rows_offset") + F.row_number().over(so_far)).alias("ordinal"),
-        (F.col("_weight_offset") + F.sum(weight).over(so_far) - weight).alias("weight_before"),
-        "weight_total",
-        *sums,
-    )
+    positions = {
+        "ordinal": F.col("_rows_offset") + F.row_number().over(so_far),
+        "weight_before": F.col("_weight_offset") + F.sum(weight).over(so_far) - weight,
+    }
+
+    def rows_of(slices: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        joined = sliced.join(slices, ["_group", "_slice"]).withColumns(columns)
+        return joined.select(*rows.columns, *columns, "weight_total", *sums)
+
+    if not marks:
+        return rows_of(offsets, positions)
+    offsets = checkpoint(_with_marked(offsets, marks))
+    if not fits_broadcast(offsets.select("*", "_group.*")):
+        return rows_of(offsets, positions)
+    marked, others = (F.broadcast(offsets.where(F.col("_marked") == one)) for one in (True, False))
+    return rows_of(marked, positions).union(rows_of(others, dict.fromkeys(positions, F.lit(None))))
+
+
+def _with_marked(offsets: DataFrame, marks: Sequence[Column]) -> DataFrame:
+    """Add ``_marked``: whether the running weight passes one of ``marks`` inside the slice."""
+    start, end = F.col("_weight_offset"), F.col("_weight_offset") + F.col("_slice_weight")
+    inside = F.exists(F.array(*marks), lambda mark: (start <= mark) & (mark < end))
+    with_keys = offsets.select("*", "_group.*")
+    return with_keys.select(*offsets.columns, inside.eqNullSafe(True).alias("_marked"))
 
 
 def with_ordinal(

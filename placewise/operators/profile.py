@@ -36,7 +36,7 @@ def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
         # A row of nulls counts for nothing, but keeps the columns of an empty table listed.
         rows = rows.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
     keys = [*by, "position"]
-    values = distribution(stack_numbers(rows, columns, keep=by), "value", keys)
+    values = distribution(stack_numbers(rows, columns, keep=by), "value", keys, QUARTILES.values())
     count, low, high = F.sum("row_count"), F.min("value"), F.max("value")
     deviation = F.col("value") - F.col("mean_value")
     squares = F.when(low == high, 0.0).otherwise(F.sum(F.col("row_count") * deviation * deviation))

@@ -108,6 +108,23 @@ def test_running_totals_continue_across_slices(spark, purchases, configure):
     assert_same_rows(found.collect(), from_pandas(expected))
 
 
+@pytest.mark.parametrize("broadcast_cells", [skew.MAX_BROADCAST_CELLS, 0])
+def test_only_slices_with_a_mark_are_positioned(spark, configure, monkeypatch, broadcast_cells):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 24)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_CELLS", broadcast_cells)
+    rows = spark.range(1_200).selectExpr("id", "nullif(id % 2, 0) AS shop")
+    marks = [F.col("weight_total") - 1, F.col("shop") * 301]
+    found = with_running_total(rows, ["id"], F.lit(3), ["shop"], marks)
+
+    placed = by_key(found, "id", "ordinal", "weight_before", "weight_total")
+    known = {key: place for key, place in placed.items() if place != (None, None, 1_800)}
+    assert found.count() == len(placed) == 1_200
+    assert known == {key: (key // 2 + 1, key // 2 * 3, 1_800) for key in known}
+    assert {201, 1_198, 1_199} <= set(known)
+    assert len(known) <= 200 if broadcast_cells else known == placed
+
+
 @pytest.mark.parametrize("broadcast_cells", [skew.MAX_BROADCAST_CELLS, 0])
 def test_ordinals_continue_across_slices(spark, purchases, configure, monkeypatch, broadcast_cells):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
