@@ -82,17 +82,20 @@ def _targets(sources: DataFrame, budget: int | None, max_epochs: int) -> DataFra
 
 
 def _cuts(units: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: whole ``epochs``, and the ``draw`` and ``words`` at which the next one stops."""
-    budget, before = F.round("target").cast("long"), F.col("weight_before")
-    rest = F.try_mod(budget, "source_size")
-    running = with_running_total(units, ["draw"], F.col("size"), by=["source"])
+    """Per source: whole ``epochs``, and the ``draw`` and ``words`` at which the next one stops.
+
+    ``targets`` is stored. Of a source's range slices, only the one with the stop is summed by row.
+    """
+    budget, before, rest = F.round("target").cast("long"), F.col("weight_before"), F.col("rest")
+    targets = targets.withColumn("rest", F.try_mod(budget, "source_size"))
+    units = join_stored(units, targets.select("source", "rest"), ["source"], "inner")
     stops = (
-        join_stored(running, targets, ["source"], "inner")
+        with_running_total(units, ["draw"], F.col("size"), by=["source", "rest"], marks=[rest])
         .where((before <= rest) & (rest < before + F.col("size")))
         .select("source", "draw", F.floor((rest - before) / F.col("copies")).alias("words"))
     )
     epochs = F.try_divide(budget - rest, "source_size").cast("long")
-    return targets.withColumn("epochs", epochs).join(stops, "source", "left")
+    return targets.withColumn("epochs", epochs).drop("rest").join(stops, "source", "left")
 
 
 def mix_sources(

@@ -55,6 +55,16 @@ def test_the_mix_holds_exactly_the_planned_words(spark, no_broadcasts):
     assert held == Counter(by_key(plan_mix(docs, weights), "doc_id", "taken"))
 
 
+def test_the_cuts_do_not_depend_on_the_number_of_slices(spark, configure):
+    texts = [prose(n, n % 7) for n in range(600)]
+    docs = documents(spark, texts, source=[("hot", "hot", "cold", None)[n % 4] for n in range(600)])
+    weights = weights_of(spark, {"hot": 1, "cold": 2, None: 3})
+    expected = plan_mix(docs, weights).collect()
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 31)
+    assert_same_rows(plan_mix(docs, weights).collect(), expected)
+
+
 def test_repeated_rows_share_the_cut(spark):
     docs = documents(spark, ["a b c d"] * 3, keys=[None] * 3, source=["only"] * 3)
     mixed = mix_sources(docs, weights_of(spark, {"only": 1}), budget=19)
