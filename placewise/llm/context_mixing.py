@@ -1,13 +1,17 @@
 """A byte-level language model by logistic context mixing (Mahoney, 2005).
 
-A byte is predicted bit by bit. Each context, the last one to five bytes and the bits so far, is
-hashed to a pair of counters that predicts the next bit. A mixer adds up these predictions' log-odds
+A byte is predicted bit by bit. Each context, the last one to five bytes and the bits so far, has a
+pair of counters of its own that predicts the next bit. A mixer adds up these predictions' log-odds
 with one of many weight sets, chosen by a gate: how much the two longest contexts have seen. An
 adaptive probability map then refines the result.
 
 Every prediction depends on an *event*, a byte with the five before it. So the corpus is first
-reduced to its exact event counts, from which the counters are summed. Mixer and map are then learnt
-online, by several learners that each stream a share of the events, and are averaged.
+reduced to its exact event counts, from which a table of counters is summed. Mixer and map are then
+learnt online, by several learners that each stream a share of the events, and are averaged. To
+score texts, each of their distinct events is priced once.
+
+Counters and prices are stored tables that grow with the corpus. The most used entries of each, at
+most ``MAX_BROADCAST_ENTRIES``, are broadcast; all others are joined.
 """
 
 import math
@@ -19,16 +23,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.llm import words as w
-from placewise.llm.batches import lists_of, map_slices, with_measures
+from placewise.llm.batches import limit_batches, lists_of, map_slices, with_measures
+from placewise.llm.documents import unused_name
 from placewise.llm.labelled import sigmoid
 from placewise.runtime import scratch_table
 
 HISTORY = 5
-ORDERS = np.arange(1, HISTORY + 1, dtype=np.uint64)
+ORDERS = np.arange(1, HISTORY + 1, dtype=np.int64)
 # No UTF-8 text has this byte. It fills the history before a text, and it ends the text.
 BOUNDARY = b"\xff"
 
@@ -40,7 +45,9 @@ KNOTS = 2 * LOG_ODDS_LIMIT + 2
 MIXER_RATE, MAP_RATE = 0.05, 0.1
 
 EVENTS_PER_STEP, EVENTS_PER_CHUNK, EVENTS_PER_LEARNER = 256, 2048, 250_000
-SLOTS_PER_EVENT, CELLS_PER_PAGE = 32, 4096
+MAX_BROADCAST_ENTRIES = 1 << 20
+# Multiples of this add up without rounding, so the order of a sum cannot change a score.
+COST_UNIT = 2.0**-24
 
 
 def _events(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,14 +59,52 @@ def _events(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return texts.packed(starts, HISTORY + 1).view(np.int64), texts.sizes - HISTORY
 
 
-def _decisions(events: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the 8 bits of each event: each order's slot, the bits before it, and the bit itself."""
+def _contexts(events: np.ndarray) -> np.ndarray:
+    """One row per order: that many bytes before each event's own, with the order above them."""
+    history, orders = events & ((1 << 8 * HISTORY) - 1), ORDERS[:, None]
+    return history >> 8 * (HISTORY - orders) | orders << 8 * HISTORY
+
+
+def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the 8 bits of each event: the bits before it, and the bit itself."""
     byte = (events >> 8 * HISTORY).astype(np.int32)[:, None] | 256
-    known, bit = byte >> np.arange(8, 0, -1, np.int32), byte >> np.arange(7, -1, -1, np.int32) & 1
-    history = events.view(np.uint64) & w.FIRST_BYTES[HISTORY]
-    contexts = (history >> 8 * (HISTORY - ORDERS[:, None])) + ORDERS[:, None] * w.GOLDEN
-    first_slot = (w.scramble(contexts) & (slots - 1)).view(np.int64)
-    return (first_slot[:, :, None] + known) & (slots - 1), known, bit
+    return byte >> np.arange(8, 0, -1, np.int32), byte >> np.arange(7, -1, -1, np.int32) & 1
+
+
+def _grams(events: np.ndarray) -> np.ndarray:
+    """One row per order: each event's context, with its byte appended."""
+    return _contexts(events) << 8 | events >> 8 * HISTORY
+
+
+class Counters:
+    """The counters of some contexts, from lists of each ``gram`` and its ``times``.
+
+    A gram that is listed again counts once. In sorted order, the grams that share a context and
+    their first bits are neighbours, so a counter is a difference of two running totals.
+    """
+
+    def __init__(self, followers: pa.Array | pa.ChunkedArray):
+        grams, times = (field.to_numpy() for field in pc.list_flatten(followers).flatten())
+        self.grams, firsts = np.unique(grams, return_index=True)
+        self._before = np.r_[0, np.cumsum(times[firsts])]
+
+    def uses(self, contexts: np.ndarray) -> np.ndarray:
+        """How often each context was seen; 0 for one that is not held here."""
+        return self._between(contexts << 8, (contexts + 1) << 8)
+
+    def seen(self, events: np.ndarray) -> np.ndarray:
+        """For each order, event and bit: the zeros and the ones that came in its place."""
+        grams, numbers = np.unique(_grams(events).ravel(), return_inverse=True)
+        widths = 1 << np.arange(8, -1, -1)
+        firsts = grams[:, None] & -widths
+        alike = self._between(firsts, firsts + widths)
+        ones = np.where(grams[:, None] & widths[1:], alike[:, 1:], -np.diff(alike))
+        pairs = np.stack([alike[:, :-1] - ones, ones], axis=-1)
+        return pairs[numbers.reshape(HISTORY, -1)]
+
+    def _between(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        low, high = (self._before[self.grams.searchsorted(edge)] for edge in (first, stop))
+        return high - low
 
 
 @dataclass(frozen=True)
@@ -85,33 +130,32 @@ class Mixer:
         """``KNOTS`` values for each state of the byte's earlier bits."""
         return self.parameters[HISTORY * GATES :]
 
-    def costs(self, events: np.ndarray, counters: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code each event's byte."""
-        slots, known, bit = _decisions(events, len(counters))
-        inputs, gate = self._inputs(counters.take(slots, axis=0))
+    def costs(self, events: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """The bits that it takes to code each event's byte, given what its contexts have seen."""
+        known, bit = _decisions(events)
+        inputs, gate = self._inputs(seen)
         refined, *_ = self._refine(self._mix(inputs, gate), known)
         surprise = np.log1p(np.exp(np.where(bit, -refined, refined)))
         return surprise.sum(axis=1, dtype=np.float64) / math.log(2)
 
-    def learn(self, stream: Iterable[Sequence[np.ndarray]], counters: np.ndarray) -> bool:
-        """Predict each batch of events and their counts, then adapt; false if there was none.
+    def learn(self, stream: Iterable[Sequence[np.ndarray]]) -> bool:
+        """Predict each batch of events, counts and counters, then adapt; false if there was none.
 
         Every parameter's steps shrink with the slopes that it has met (AdaGrad), so the same rates
         suit a corpus of any size.
         """
         rates, squares = Mixer(np.full_like(self.parameters, MAP_RATE)), 0.0
         rates.weights[:] = MIXER_RATE
-        for events, times in stream:
-            slopes = self._slopes(events, times, counters)
+        for events, times, seen in stream:
+            slopes = self._slopes(events, times, seen)
             squares += slopes**2
             self.parameters[:] += rates.parameters * slopes / np.sqrt(squares + 1)
         return np.any(squares)
 
-    def _slopes(self, events: np.ndarray, times: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    def _slopes(self, events: np.ndarray, times: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """Each event is first taken out of the counters once, to be predicted like new text."""
-        slots, known, bit = _decisions(events, len(counters))
-        others = counters.take(slots, axis=0) - np.eye(2, dtype=np.float32)[bit]
-        inputs, gate = self._inputs(others)
+        known, bit = _decisions(events)
+        inputs, gate = self._inputs(seen - np.eye(2, dtype=np.int64)[bit])
         mixed = self._mix(inputs, gate)
         refined, knot, beyond = self._refine(mixed, known)
         slopes = Mixer(np.zeros(len(self.parameters)))
@@ -125,7 +169,7 @@ class Mixer:
 
     @staticmethod
     def _inputs(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        zeros, ones = seen[..., 0], seen[..., 1]
+        zeros, ones = seen[..., 0].astype(np.float32), seen[..., 1].astype(np.float32)
         level = np.log2(zeros[-2:] + ones[-2:] + 1) / 2 + 0.5
         level = np.minimum(level.astype(np.int32), CONFIDENCE_LEVELS - 1)
         log_odds = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
@@ -143,77 +187,113 @@ class Mixer:
         return mixed + low + beyond * (high - low), knot, beyond
 
 
+@dataclass(frozen=True)
+class CounterTable:
+    """Stored ``rows`` of each ``context``, its ``uses`` and its ``followers``, the grams' counts.
+
+    Those with more than ``rare_uses`` are also broadcast, as the ``frequent`` counters.
+    """
+
+    rows: DataFrame
+    rare_uses: int
+    frequent: Broadcast
+
+    @classmethod
+    def of(cls, events: DataFrame) -> "CounterTable":
+        """Sum the counters of all orders from a table of each ``event`` and its ``uses``."""
+
+        def by_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                grams, uses = _grams(batch["event"].to_numpy()), batch["uses"].to_numpy()
+                yield pa.record_batch({"gram": grams.ravel(), "times": np.tile(uses, HISTORY)})
+
+        followers = F.collect_list(F.struct("gram", "times")).alias("followers")
+        rows = scratch_table(
+            events.mapInArrow(by_order, "gram long, times long")
+            .groupBy("gram")
+            .agg(F.sum("times").alias("times"))
+            .groupBy(F.shiftright("gram", 8).alias("context"))
+            .agg(F.sum("times").alias("uses"), followers)
+        )
+        rare_uses = _rare_uses(rows, F.size("followers"))
+        listed = rows.where(F.col("uses") > rare_uses).select("followers").toArrow()
+        return cls(rows, rare_uses, rows.sparkSession.sparkContext.broadcast(Counters(listed[0])))
+
+    def attach(self, events: DataFrame) -> DataFrame:
+        """Give stored, distinct events the ``followers`` of their contexts that are rare."""
+        frequent = self.frequent
+
+        def missing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                some = batch["event"].to_numpy()
+                contexts = _contexts(some)
+                order, at = np.nonzero(frequent.value.uses(contexts) == 0)
+                yield pa.record_batch({"event": some[at], "context": contexts[order, at]})
+
+        rest = (
+            events.mapInArrow(missing, "event long, context long")
+            .join(self.rows.where(F.col("uses") <= self.rare_uses), "context")
+            .groupBy("event")
+            .agg(F.flatten(F.collect_list("followers")).alias("followers"))
+        )
+        limit_batches(events.sparkSession)
+        return events.join(rest, "event", "left")
+
+
 @dataclass(frozen=True)
 class ContextModel:
-    """The broadcast ``counters`` of zeros and ones in each slot, and the ``mixer`` over them."""
+    """The ``counters`` of every context that training met, and the ``mixer`` over them."""
 
-    counters: Broadcast
+    counters: CounterTable
     mixer: Mixer
 
 
-def fit_context_model(docs: DataFrame, max_slot_bits: int = 22, text: str = "text") -> ContextModel:
+def fit_context_model(docs: DataFrame, text: str = "text") -> ContextModel:
     """Learn from every byte of every text, with A-Z lower-cased. Repeated texts count each time.
 
-    The hash table grows with the corpus up to ``2 ** max_slot_bits`` slots of 8 bytes, which
-    bounds what is collected and broadcast. Beyond that, contexts share slots; none is left out.
+    All counters are exact: no two contexts share one, and an unseen context has seen nothing.
     A model of no documents gives every byte 8 bits.
     """
+    events = _count_events(docs, text)
+    counters = CounterTable.of(events)
+    shares = counters.attach(events).repartition(events.count() // EVENTS_PER_LEARNER + 1, "event")
+    return ContextModel(counters, _learn_mixer(shares, counters.frequent))
+
 
+def _count_events(docs: DataFrame, text: str) -> DataFrame:
     def tally(texts: pa.Array) -> dict:
-        events, times = np.unique(_events(texts)[0], return_counts=True)
-        return {"event": events, "times": times}
+        events, uses = np.unique(_events(texts)[0], return_counts=True)
+        return {"event": events, "uses": uses}
+
+    tallies = map_slices(docs.select(text), tally, "event long, uses long")
+    return scratch_table(tallies.groupBy("event").agg(F.sum("uses").alias("uses")))
+
 
-    tallies = map_slices(docs.select(text), tally, "event long, times long")
-    events = scratch_table(tallies.groupBy("event").agg(F.sum("times").alias("times")))
-    distinct = events.count()
-    slots = 1 << min((SLOTS_PER_EVENT * distinct + CELLS_PER_PAGE).bit_length(), max_slot_bits)
-    shares = events.repartition(distinct // EVENTS_PER_LEARNER + 1, "event")
-    counters = docs.sparkSession.sparkContext.broadcast(_sum_counters(shares, slots))
-    return ContextModel(counters, _learn_mixer(shares, counters))
+def _rare_uses(rows: DataFrame, entries: Column) -> int:
+    """The ``uses`` up to which rows are joined, so that the others' ``entries`` fit a broadcast."""
+    levels = rows.groupBy(F.length(F.bin("uses"))).agg(F.sum(entries)).collect()
+    listed = 0
+    for digits, more in sorted(levels, reverse=True):
+        if (listed := listed + more) > MAX_BROADCAST_ENTRIES:
+            return (1 << digits) - 1
+    return 0
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
+def _chunks(
+    batches: Iterable[pa.RecordBatch], frequent: Counters, size: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """From the rows of ``CounterTable.attach``: some events, their uses and all their counters."""
     for batch in batches:
+        rare = Counters(batch["followers"])
         for start in range(0, len(batch), size):
-            yield [column.to_numpy() for column in batch.slice(start, size).columns]
-
-
-def _sum_counters(events: DataFrame, slots: int) -> np.ndarray:
-    """Each task fills a table of its own. Those are added up page by page, by other tasks."""
-
-    def in_pages(table: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(table), 64 * CELLS_PER_PAGE):
-            cells = start + np.flatnonzero(table[start : start + 64 * CELLS_PER_PAGE])
-            pages, sizes = np.unique(cells // CELLS_PER_PAGE, return_counts=True)
-            filled = cells.astype(np.int32), table[cells].astype(np.float32)
-            lists = [lists_of(values, sizes) for values in filled]
-            yield pa.record_batch([pages, *lists], ["page", "cells", "counts"])
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 * slots, np.int64)
-        for some, times in _chunks(batches, EVENTS_PER_CHUNK):
-            slot, _, bit = _decisions(some, slots)
-            each = np.broadcast_to(times[:, None], slot.shape)
-            np.add.at(table, (2 * slot + bit).ravel(), each.ravel())
-        return in_pages(table)
-
-    def added_up(batches: Iterable[pa.RecordBatch], kind: type = np.int64) -> np.ndarray:
-        table = np.zeros(2 * slots, kind)
-        for batch in batches:
-            cells, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
-            np.add.at(table, cells, counts.astype(kind))
-        return table
-
-    columns = "page long, cells array<int>, counts array<float>"
-    pages = events.mapInArrow(count, columns).repartition("page")
-    totals = pages.mapInArrow(lambda batches: in_pages(added_up(batches)), columns)
-    return added_up(totals.toArrow().to_batches(), np.float32).reshape(slots, 2)
-
-
-def _learn_mixer(shares: DataFrame, counters: Broadcast) -> Mixer:
+            events, uses = (batch[name].slice(start, size).to_numpy() for name in ("event", "uses"))
+            yield events, uses, frequent.seen(events) + rare.seen(events)
+
+
+def _learn_mixer(shares: DataFrame, frequent: Broadcast) -> Mixer:
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = Mixer.untrained()
-        if mixer.learn(_chunks(batches, EVENTS_PER_STEP), counters.value):
+        if mixer.learn(_chunks(batches, frequent.value, EVENTS_PER_STEP)):
             values = mixer.parameters
             yield pa.record_batch({"at": np.arange(len(values)), "value": values})
 
@@ -225,19 +305,74 @@ def _learn_mixer(shares: DataFrame, counters: Broadcast) -> Mixer:
     return mixer
 
 
+@dataclass(frozen=True)
+class EventCosts:
+    """The bits that each event of some texts takes: a broadcast of the ``frequent``, and the rest.
+
+    Scoring has two steps, so that texts which are dropped in between are never stored or shuffled.
+    """
+
+    frequent: Broadcast
+    rare: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, model: ContextModel, text: str = "text") -> "EventCosts":
+        """Price every distinct event of ``docs``, which are the texts that can then be scored."""
+        mixer, counters = model.mixer, model.counters.frequent
+
+        def price(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for events, uses, seen in _chunks(batches, counters.value, EVENTS_PER_CHUNK):
+                costs = np.rint(mixer.costs(events, seen) / COST_UNIT) * COST_UNIT
+                yield pa.record_batch({"event": events, "uses": uses, "cost": costs})
+
+        events = model.counters.attach(_count_events(docs, text))
+        priced = scratch_table(events.mapInArrow(price, "event long, uses long, cost double"))
+        frequent = F.col("uses") > _rare_uses(priced, F.lit(1))
+        listed = priced.where(frequent).select("event", "cost").toArrow()
+        known = pd.Series(listed["cost"].to_numpy(), listed["event"].to_numpy())
+        return cls(docs.sparkSession.sparkContext.broadcast(known), priced.where(~frequent))
+
+    def look_up(self, docs: DataFrame, rare: str, text: str = "text") -> DataFrame:
+        """Add the ``bits`` of each text's frequent events, and what is left to add as ``rare``."""
+        known, length = self.frequent, unused_name(docs, f"{rare}_length")
+
+        def measure(texts: pa.Array) -> dict:
+            events, lengths = _events(texts)
+            entries = known.value.index.get_indexer(events)
+            left, costs = entries < 0, np.zeros(len(events))
+            costs[~left] = known.value.to_numpy()[entries[~left]]
+            rest = lists_of(events[left], w.totals(left, lengths))
+            return {"bits": w.totals(costs, lengths), length: lengths, rare: rest}
+
+        columns = f"bits double, {length} long, {rare} array<long>"
+        pending = F.struct(F.col(rare).alias("events"), F.col(length).alias("length"))
+        return with_measures(docs, measure, columns, text).withColumn(rare, pending).drop(length)
+
+    def complete(self, rows: DataFrame, rare: str) -> DataFrame:
+        """Add the ``rare`` events that ``look_up`` left to ``bits``, and give ``bits_per_byte``."""
+        row, more = unused_name(rows, "row"), unused_name(rows, "more")
+        partial = scratch_table(rows.withColumn(row, F.monotonically_increasing_id()))
+        rest = (
+            partial.select(row, F.explode(F.col(rare)["events"]).alias("event"))
+            .join(self.rare, "event")
+            .groupBy(row)
+            .agg(F.sum("cost").alias(more))
+        )
+        bits = F.col("bits") + F.zeroifnull(more)
+        totals = {"bits": bits, "bits_per_byte": bits / F.col(rare)["length"]}
+        return partial.join(rest, row, "left").withColumns(totals).drop(row, more, rare)
+
+
 def score_bits(docs: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:
     """Add the ``bits`` that the model needs for a text and its end, and ``bits_per_byte``.
 
     The end counts as a byte, and is all that a null or empty text has. Scoring does not change the
-    model, so equal texts score alike wherever they stand. Nothing is shuffled.
-    """
+    model, so equal texts score alike wherever they stand. Repeated rows get a row each.
 
-    def score(texts: pa.Array) -> dict:
-        events, counts = _events(texts)
-        numbers, distinct = pd.factorize(events)
-        chunks = np.split(distinct, range(EVENTS_PER_CHUNK, len(distinct), EVENTS_PER_CHUNK))
-        costs = np.concatenate([model.mixer.costs(some, model.counters.value) for some in chunks])
-        bits = w.totals(costs[numbers], counts)
-        return {"bits": bits, "bits_per_byte": bits / counts}
-
-    return with_measures(docs, score, "bits double, bits_per_byte double", text)
+    The rows keep their order, but are stored and shuffled with all their columns on the way.
+    ``EventCosts`` can leave the texts out of that.
+    """
+    costs = EventCosts.of(docs, model, text)
+    rare, place = unused_name(docs, "rare"), unused_name(docs, "place")
+    partial = costs.look_up(docs, rare, text).withColumn(place, F.monotonically_increasing_id())
+    return costs.complete(partial, rare).orderBy(place).drop(place)

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.context_mixing import fit_context_model, score_bits
+from placewise.llm.context_mixing import EventCosts, fit_context_model
 from placewise.llm.decontamination import find_contamination
 from placewise.llm.jaccard_join import JaccardJoin
 from placewise.llm.mixing import plan_mix
@@ -116,8 +116,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = _texts(spark, data_dir), _in_fold(2, 7)
     model, unigrams = fit_context_model(docs.where(~held_out)), count_unigrams(docs, ~held_out)
-    scored = score_unigrams(score_bits(docs, model), unigrams, ["doc_id", "bits", "bits_per_byte"])
-    return scored.select(
+    costs = EventCosts.of(docs, model)
+    scored = score_unigrams(costs.look_up(docs, "rare"), unigrams, ["doc_id", "bits", "rare"])
+    return costs.complete(scored, "rare").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

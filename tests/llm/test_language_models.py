@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.llm import context_mixing, queries, unigram
-from placewise.llm.context_mixing import HISTORY, Mixer, fit_context_model, score_bits
+from placewise.llm.context_mixing import HISTORY, Counters, Mixer, fit_context_model, score_bits
 from placewise.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, corpus_folder, documents, documents_table, prose, words_of
 from tests.support import assert_same_rows
@@ -44,10 +44,12 @@ def test_the_model_is_a_code_that_learning_shortens(spark, medium_data, monkeypa
     model = fit_context_model(training)
 
     learnt_bytes = training.agg(F.sum(F.octet_length("text") + 1)).first()[0]
-    assert model.counters.value.sum(dtype=np.float64) == learnt_bytes * 8 * HISTORY
+    stored = model.counters.rows.toArrow()
+    counters = Counters(stored["followers"])
+    assert counters.uses(stored["context"].to_numpy()).sum() == learnt_bytes * HISTORY
     for history in (b" the ", b"never", b"\xff" * HISTORY):
         events = int.from_bytes(history, "little") + (np.arange(256) << 8 * HISTORY)
-        chances = 2 ** -model.mixer.costs(events, model.counters.value)
+        chances = 2 ** -model.mixer.costs(events, counters.seen(events))
         assert chances.sum() == pytest.approx(1, abs=1e-4)
 
     def bits_per_byte(mixer: Mixer) -> float:
@@ -62,6 +64,38 @@ def test_the_model_is_a_code_that_learning_shortens(spark, medium_data, monkeypa
     assert noise.bits_per_byte > 2 * refined
 
 
+def bit_contexts(text: str | None) -> list[tuple[list, str]]:
+    """Each bit of a text and its end, after its contexts of all orders."""
+    padded = b"\xff" * HISTORY + (text or "").encode().lower() + b"\xff"
+    return [
+        ([(padded[at - order : at], f"{padded[at]:08b}"[:n]) for order in range(1, HISTORY + 1)], b)
+        for at in range(HISTORY, len(padded))
+        for n, b in enumerate(f"{padded[at]:08b}")
+    ]
+
+
+@pytest.mark.parametrize("entries", [0, 400, 1 << 20])
+def test_counters_are_exact_however_few_are_broadcast(spark, monkeypatch, no_broadcasts, entries):
+    monkeypatch.setattr(context_mixing, "MAX_BROADCAST_ENTRIES", entries)
+    learnt = ODD_TEXTS[:-2] + [prose(n, 40) for n in range(30)] + ["twice"] * 2
+    texts = learnt + [prose(99, 60), "Qz jXq, never seen"] * 2
+    counts = Counter(
+        (context, bit) for text in learnt for own, bit in bit_contexts(text) for context in own
+    )
+
+    def surprise(contexts: list, bit: str) -> float:
+        prior, other = context_mixing.PRIOR_COUNT, "10"[int(bit)]
+        odds = ((counts[one, other] + prior) / (counts[one, bit] + prior) for one in contexts)
+        return math.log2(1 + math.prod(odds) ** (1 / HISTORY))
+
+    model = replace(fit_context_model(documents(spark, learnt)), mixer=Mixer.untrained())
+    found = score_bits(documents(spark, texts), model).orderBy("doc_id").collect()
+    expected = [sum(surprise(*one) for one in bit_contexts(text)) for text in texts]
+    assert [row.bits for row in found] == pytest.approx(expected, rel=1e-5)
+    assert [row.bits for row in found[-2:]] == [row.bits for row in found[-4:-2]]
+    assert len(model.counters.frequent.value.grams) <= entries
+
+
 def test_a_model_of_nothing_gives_every_byte_eight_bits(spark):
     docs = documents(spark, ODD_TEXTS)
     scored = score_bits(docs, fit_context_model(docs.limit(0))).collect()
