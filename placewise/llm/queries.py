@@ -158,12 +158,13 @@ def document_shards(
     content = F.ifnull("text", F.lit("")).cast("binary")
     size = F.length(content).cast("long") + RECORD_HEADER_BYTES
     described = "doc_id", size.alias("size"), F.crc32(content).alias("text_crc32")
-    records = scratch_table(_texts(spark, data_dir).select(*described))
+    hashed = F.xxhash64(content).alias("text_hash")
+    records = scratch_table(_texts(spark, data_dir).select(*described, hashed))
     folder = Folder.for_job(spark, "document_shards", output_dir) / "shard_maps"
-    shard_map = balance_shards(records, F.col("size"), shards, folder, group="text_crc32")
+    shard_map = balance_shards(records, F.col("size"), shards, folder, group="text_hash")
     placed = with_ordinal(assign_shards(records, shard_map), ["virtual_slot", "doc_id"], ["shard"])
     return placed.select(
-        *records.columns,
+        *records.drop("text_hash").columns,
         F.lit("bytes").alias("law"),
         "shard",
         (F.col("ordinal") - 1).alias("slot"),

@@ -19,8 +19,11 @@ UNASSIGNED = -1
 class ShardMap:
     """The shard of each slot, and the columns whose hashes choose a record's slot.
 
-    Records that are equal in ``group`` share a slot. The exceptions hash to one of the
-    ``overfull`` slots, which no shard could hold, and are dealt over all slots by ``key``.
+    Records that are equal in ``group`` share a slot. Only the groups that outweigh a shard, whose
+    hashes are listed as ``oversized``, are dealt over all slots by ``key``. The groups of an
+    ``overfull`` slot, which are too heavy only together, each move whole to another slot.
+
+    A map stored without ``oversized`` deals every record of its overfull slots by ``key``.
     """
 
     version: int
@@ -29,6 +32,7 @@ class ShardMap:
     group: str
     shard_of: list[int]
     overfull: list[int]
+    oversized: list[int] | None = None
 
     @classmethod
     def load(cls, folder: Folder, version: int | None = None) -> "ShardMap | None":
@@ -38,11 +42,14 @@ class ShardMap:
 
     def slot(self) -> Column:
         """Each record's virtual slot."""
-        by_group, by_key = (
+        by_group, elsewhere, by_key = (
             F.pmod(F.xxhash64(*columns), len(self.shard_of)).cast("int")
-            for columns in ([self.group], [self.group, self.key])
+            for columns in ([self.group], [self.group, F.lit("overfull")], [self.group, self.key])
         )
-        return F.when(by_group.isin(self.overfull), by_key).otherwise(by_group)
+        if self.oversized is None:
+            return F.when(by_group.isin(self.overfull), by_key).otherwise(by_group)
+        whole = F.when(by_group.isin(self.overfull), elsewhere).otherwise(by_group)
+        return F.when(F.xxhash64(self.group).isin(self.oversized), by_key).otherwise(whole)
 
     def shard(self) -> Column:
         """Each record's shard. The map is a constant in the plan, so there is no join."""
@@ -63,18 +70,24 @@ def balance_shards(
 
     The first version fixes ``slots``, ``key`` and ``group``. A later one starts from the version
     before and moves slots only until no shard is lighter than another by ``tolerance`` of the mean,
-    or no move helps. Earlier versions stay readable.
+    or no move helps. Each version finds the oversized groups anew. Earlier versions stay readable.
 
     Null is a key and a group like any other, and a null size is 0. Records that are equal in both
     always share a slot. An empty table gives a map that deals the slots evenly.
     """
     first = ShardMap(0, shards, key, group, [UNASSIGNED] * slots, [])
-    current = ShardMap.load(folder) or first
+    current = replace(ShardMap.load(folder) or first, oversized=[])
     if not 1 <= shards <= len(current.shard_of):
         raise ValueError(f"cannot make {shards} shards of {len(current.shard_of)} slots")
     loads = _slot_loads(records, size, current)
     fair_share = sum(loads) / shards
-    if overfull := {slot for slot, load in enumerate(loads) if load > fair_share}:
+    if overfull := _slots_above(loads, fair_share):
+        # Fewer groups than there are shards can outweigh a shard's share, so few are collected.
+        groups = records.where(current.slot().isin(overfull)).groupBy(F.xxhash64(current.group))
+        heavy = groups.agg(F.sum(size).alias("load")).where(F.col("load") > fair_share).collect()
+        current = replace(current, oversized=sorted(hashed for hashed, _ in heavy))
+        loads = _slot_loads(records, size, current)
+    if overfull := _slots_above(loads, fair_share):
         current = replace(current, overfull=sorted({*current.overfull, *overfull}))
         loads = _slot_loads(records, size, current)
     shard_of = _rebalanced(current.shard_of, loads, shards, tolerance * fair_share)
@@ -88,6 +101,10 @@ def _slot_loads(records: DataFrame, size: Column, shard_map: ShardMap) -> list[i
     return [found.get(slot) or 0 for slot in range(len(shard_map.shard_of))]
 
 
+def _slots_above(loads: Sequence[int], limit: float) -> list[int]:
+    return [slot for slot, load in enumerate(loads) if load > limit]
+
+
 def _rebalanced(
     shard_of: Sequence[int], loads: Sequence[int], shards: int, slack: float
 ) -> list[int]:

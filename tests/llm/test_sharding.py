@@ -59,6 +59,27 @@ def test_copies_stay_together_unless_they_outweigh_a_shard(spark, tmp_path):
     assert all(sorted(own.slot) == list(range(len(own))) for _, own in shards)
 
 
+def split_texts(records, shard_map) -> set[str]:
+    spread = assign_shards(records, shard_map).groupBy("text").agg(F.count_distinct("shard"))
+    return {text for text, shards in spread.collect() if shards > 1}
+
+
+def test_only_the_heavy_group_of_a_slot_is_split_and_only_while_heavy(spark, tmp_path):
+    common = "one very common text " * 3
+    docs = documents(spark, [prose(n % 300, 10) for n in range(600)] + [common] * 300)
+    folder, size = Folder(spark, str(tmp_path)), F.length("text")
+    assert split_texts(docs, balance_shards(docs, size, 4, folder, slots=16)) == {common}
+    assert split_texts(docs, balance_shards(docs, size, 2, folder)) == set()
+
+
+def test_light_groups_leave_an_overfull_slot_whole(spark, tmp_path):
+    docs = documents(spark, [prose(n % 3_000, 10) for n in range(6_000)])
+    docs = docs.where(F.pmod(F.xxhash64("text"), 32) == 0)
+    shard_map = balance_shards(docs, F.length("text"), 2, Folder(spark, str(tmp_path)), slots=32)
+    lighter, heavier = sorted(loads(docs, shard_map))
+    assert split_texts(docs, shard_map) == set() and heavier <= 1.03 * lighter
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     keys = [None, 1] * len(ODD_TEXTS)
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2, keys))
