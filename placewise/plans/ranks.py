@@ -52,7 +52,8 @@ def team_stat_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
             *TEAM, feature, "team_size", "team_mean", "team_max", "mean_place", "max_place"
         )
 
-    return per_match(training_players(spark, data_dir).select(*TEAM, *COMPARED_MEASURES), calculate)
+    players = training_players(spark, data_dir).select(*TEAM, *COMPARED_MEASURES)
+    return per_match(players, calculate, fan_out=len(COMPARED_MEASURES))
 
 
 def team_relative_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

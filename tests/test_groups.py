@@ -9,13 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from placewise.operators import skew
+from placewise.operators import groups, skew
 from placewise.operators.groups import per_group
 from placewise.operators.ordering import with_ordinal, with_running_total
 from placewise.operators.skew import SALT, HotKeys, lookup_join, salted, salted_join
 from placewise.operators.wide_ranks import mean_positions
+from placewise.plans import ranks, ranks_sql
 from placewise.sources.literals import small_table
-from tests.support import assert_same_rows, by_key, from_pandas, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, by_key, from_pandas, plan_of
 
 COLUMNS = "id int, shop string, basket int, x double, y double"
 
@@ -202,3 +203,10 @@ def test_no_partition_receives_a_hot_group_even_of_identical_rows(spark, hot_abo
     assert sum(part["count"] for part in hot_partitions) == 10_000
     assert max(part["count"] for part in hot_partitions) <= 1300
     assert "CartesianProduct" not in plan_of(ranked)
+
+
+def test_team_statistics_get_tasks_for_the_rows_that_they_become(spark, small_data, monkeypatch):
+    monkeypatch.setattr(groups, "FANNED_OUT_ROWS_PER_TASK", 500)
+    ranked = ranks.team_stat_ranks(spark, small_data)
+    assert ranked.rdd.getNumPartitions() >= ranked.count() / 500 > 8
+    assert_matches_sql(ranked, ranks_sql.TEAM_STAT_RANKS, small_data)
