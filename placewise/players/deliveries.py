@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewise.operators.copies import split_off_repeats
 from placewise.operators.versions import latest_per_key
 from placewise.runtime import checkpoint
 from placewise.schema import BIGINT, LABELLED_PLAYERS, TEAM, TEXT, UTC_TIME, struct
@@ -29,7 +30,8 @@ def player_store(folder: Folder, initial_players: DataFrame) -> KeyedTable:
     store = KeyedTable(folder, STORED_PLAYERS, ["player_id"], indexes={"match_id": RANK_INPUTS})
     if store.version() is None:
         undelivered = {name: F.lit(None).cast(STORED_PLAYERS[name].dataType) for name in RECENCY}
-        distinct = initial_players.distinct()
+        single, repeated = split_off_repeats(initial_players, ["player_id"])
+        distinct = single.union(repeated.distinct())
         store.create(distinct.withColumns({**undelivered, "merge_action": F.lit("kept")}))
     return store
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from placewise.operators import skew
+from placewise.operators.copies import split_off_repeats
 from placewise.plans import updates_sql
 from placewise.plans.updates import merge_feed_into_players, refresh_team_ranks
 from placewise.schema import INT, TEXT, struct
@@ -137,3 +138,13 @@ def test_a_refresh_redoes_only_touched_matches_even_after_a_stop(spark, tmp_path
     before = files_under(output)
     refresh_team_ranks(spark, data, str(output))
     assert files_under(output) == before
+
+
+def test_only_repeated_keys_are_left_to_shuffle(spark, monkeypatch):
+    def sides() -> list[list[int]]:
+        rows = small_table(spark, zip(["a", "b", "b", None, None], range(5)), "k string, v int")
+        return [sorted(row.v for row in side.collect()) for side in split_off_repeats(rows, ["k"])]
+
+    assert sides() == [[0], [1, 2, 3, 4]]
+    monkeypatch.setattr(skew, "MAX_BROADCAST_CELLS", 0)
+    assert sides() == [[], [0, 1, 2, 3, 4]]
