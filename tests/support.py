@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -169,3 +170,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
         assert columns == list(zip(expected.columns, map(str, expected.types))), expected.types
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yields a function that tells how many Spark jobs the block has started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
