@@ -22,27 +22,44 @@ from placewise.operators.moments import COUNT, HIGH, LOW, MEAN, SQUARES
 WEIGHT_PENALTY, INTERCEPT_PENALTY = 1.0, 1e-6
 RELATIVE_TOLERANCE = 1e-9
 MAX_PASSES = 100
+# Beyond this margin on the wrong side a row's loss is the margin itself, and odds could overflow.
+LARGEST_MARGIN = 200.0
+# So few rows at a time keep the values of all models in the processor's cache.
+ROWS_PER_PIECE = 512
 
 
-def _block_sums(weights: np.ndarray, held_out: np.ndarray, block: np.ndarray) -> np.ndarray:
+def _block_sums(
+    weights: np.ndarray, held_out: np.ndarray, used: np.ndarray, block: np.ndarray
+) -> np.ndarray:
     """One row per model: hits on its held-out fold; loss, gradient and Hessian on the others.
 
-    A block's columns are the fold, the class and the inputs.
+    A block's columns are the fold, the class and the inputs. Only ``used`` inputs are summed.
     """
-    fold, target, inputs = block[:, :1], block[:, 1:2], block[:, 2:]
-    fitted = fold != held_out
-    margin = inputs @ weights.T
-    softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
-    chance = np.exp(margin - softplus)
-    first, second = np.triu_indices(inputs.shape[1])
-    return np.column_stack(
-        [
-            (~fitted & ((margin > 0) == target)).sum(axis=0),
-            (fitted * (softplus - target * margin)).sum(axis=0),
-            (fitted * (chance - target)).T @ inputs,
-            (fitted * chance * (1 - chance)).T @ (inputs[:, first] * inputs[:, second]),
-        ]
-    )
+    first, second = np.triu_indices(len(used))
+    filled = np.flatnonzero(np.r_[False, True, used, used[first] & used[second]])
+    sums, weights = np.zeros((len(weights), 2 + len(used) + len(first))), weights[:, used]
+    for fold in np.unique(block[:, 0]):
+        own, tested = block[block[:, 0] == fold], held_out == fold
+        target, inputs = own[:, 1], own[:, 2:][:, used].T.copy()
+        sums[tested, 0] += ((weights[tested] @ inputs > 0) == target).sum(axis=1)
+        # With the inputs of class 0 negated, every row counts as one of class 1.
+        signed, fitted = inputs * (2 * target - 1), weights[~tested]
+        pieces = (signed[:, at : at + ROWS_PER_PIECE] for at in range(0, len(own), ROWS_PER_PIECE))
+        parts = zip(*(_newton_sums(fitted, piece) for piece in pieces))
+        sums[np.ix_(~tested, filled)] += np.column_stack(list(map(sum, parts)))
+    return sums
+
+
+def _newton_sums(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each model's loss, gradient and Hessian on rows of class 1, given with a line per input."""
+    against = -weights @ inputs
+    capped = np.minimum(against, LARGEST_MARGIN)
+    odds = np.exp(capped)
+    loss = np.log1p(odds).sum(axis=1) + (against - capped).sum(axis=1)
+    right = 1 / (1 + odds)
+    wrong = odds * right
+    products = np.concatenate([inputs[at:] * inputs[at] for at in range(len(inputs))])
+    return loss, -(wrong @ inputs.T), (wrong * right) @ products.T
 
 
 @dataclass
@@ -115,6 +132,7 @@ class CrossValidatedLogistic(Scorer):
                 _block_sums,
                 np.array([fit.weights for fit in pending]),
                 np.array([fit.fold for fit in pending]),
+                np.isin(np.arange(size), np.concatenate([fit.used for fit in pending])),
             )
             empty = np.zeros((len(pending), 2 + size + size * (size + 1) // 2))
             for fit, sums in zip(pending, reduce_blocks(self._blocks, summarise, np.add, empty)):

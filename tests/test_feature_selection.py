@@ -1,11 +1,14 @@
 """The scorers that share passes agree with fitting every model on its own."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from placewise.models import logistic
 from placewise.models.least_squares import CrossValidatedLeastSquares, LeastSquares
 from placewise.models.logistic import CrossValidatedLogistic
 from placewise.models.selection import EstimatorScorer, Scorer, select_backward, select_forward
@@ -151,3 +154,21 @@ def test_single_measures_are_ranked_by_their_error(spark, small_data):
     players = in_pandas(small_data).dropna()
     assert sorted(ranked.feature) == sorted(MEASURES) and ranked.cv_mae.is_monotonic_increasing
     assert ranked.feature[0] == players[list(MEASURES)].corrwith(players[LABEL]).abs().idxmax()
+
+
+def test_logistic_sums_never_hold_a_value_for_each_row_and_model():
+    chance, rows, models = np.random.default_rng(2), 10_000, 120
+    fold, target = chance.integers(0, 5, rows), chance.integers(0, 2, rows)
+    inputs, used = chance.normal(size=(rows, 25)), np.arange(25) != 3
+    inputs[:20] *= 1_000
+    weights, held_out = chance.normal(size=(models, 25)) * used, np.arange(models) % 5
+    block = np.column_stack([fold, target, inputs])
+    tracemalloc.start()
+    try:
+        sums = logistic._block_sums(weights, held_out, used, block)
+        assert tracemalloc.get_traced_memory()[1] < 8 * rows * models
+    finally:
+        tracemalloc.stop()
+    margin = inputs @ weights.T
+    losses = (np.logaddexp(0, margin) - target[:, None] * margin) * (fold[:, None] != held_out)
+    np.testing.assert_allclose(sums[:, 1], losses.sum(axis=0))
