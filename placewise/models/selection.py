@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 
+from placewise.models.single_feature_trees import can_share_passes, cross_validated_errors
 from placewise.runtime import MAX_CONCURRENT_JOBS
 from placewise.sources.folder import Folder
 
@@ -79,8 +80,8 @@ def select_backward(
 class EstimatorScorer(Scorer):
     """Cross-validates any MLlib estimator on rows that carry a ``fold``.
 
-    It takes one fit per subset and fold. Linear and logistic regression have scorers of their own
-    that share their passes over the data.
+    It takes one fit per subset and fold. Trees on single features share their passes over the
+    data, and linear and logistic regression have scorers of their own that do.
     """
 
     def __init__(self, rows: DataFrame, estimator: Estimator, evaluator: Evaluator, folds: int):
@@ -88,6 +89,9 @@ class EstimatorScorer(Scorer):
         self._estimator, self._evaluator = estimator, evaluator
 
     def score(self, subsets):
+        if can_share_passes(self._estimator, self._evaluator, subsets):
+            features = [name for (name,) in subsets]
+            return list(-cross_validated_errors(self._rows, features, self._estimator, self._folds))
         assembler = VectorAssembler(outputCol=self._estimator.getFeaturesCol())
         validator = CrossValidator(
             estimator=Pipeline(stages=[assembler, self._estimator]),

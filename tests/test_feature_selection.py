@@ -8,14 +8,14 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from placewise.models import logistic
+from placewise.models import logistic, selection
 from placewise.models.least_squares import CrossValidatedLeastSquares, LeastSquares
 from placewise.models.logistic import CrossValidatedLogistic
 from placewise.models.selection import EstimatorScorer, Scorer, select_backward, select_forward
 from placewise.plans import feature_selection
 from placewise.schema import LABEL, MEASURES
 from placewise.sources.folder import Folder
-from tests.support import in_pandas, stopping_at
+from tests.support import counting_jobs, in_pandas, stopping_at
 
 FEATURES = ["constant", "noise", "strong", "twin", "weak"]
 FOLDS = 3
@@ -172,3 +172,15 @@ def test_logistic_sums_never_hold_a_value_for_each_row_and_model():
     margin = inputs @ weights.T
     losses = (np.logaddexp(0, margin) - target[:, None] * margin) * (fold[:, None] != held_out)
     np.testing.assert_allclose(sums[:, 1], losses.sum(axis=0))
+
+
+def test_trees_on_single_features_share_their_passes(spark, planted, monkeypatch):
+    tree = DecisionTreeRegressor(labelCol="y", maxDepth=3)
+    error = RegressionEvaluator(labelCol="y", metricName="mae")
+    scorer = EstimatorScorer(spark.createDataFrame(planted), tree, error, FOLDS)
+    subsets = [[name] for name in FEATURES]
+    with counting_jobs(spark) as jobs:
+        shared = scorer.score(subsets)
+    assert jobs() < len(subsets) * FOLDS
+    monkeypatch.setattr(selection, "can_share_passes", lambda *_: False)
+    assert shared == pytest.approx(scorer.score(subsets))
