@@ -12,6 +12,7 @@ from pyspark.ml.evaluation import Evaluator, RegressionEvaluator
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
+from placewise.models.packing import Packing
 from placewise.models.trees import EDGE_SAMPLE_ROWS, Rules, bin_edges, bins_of, grow, leaf_of
 from placewise.operators.blocks import reduce_table
 
@@ -74,10 +75,11 @@ def cross_validated_errors(
 
 def _by_bin(sums: np.ndarray, rules: Rules) -> np.ndarray:
     """What the tree for these counts and totals predicts in each bin."""
-    bins = np.arange(sums.shape[1])[None]
+    histogram, packing = sums[0] + 1j * sums[1], Packing([sums.shape[1]])
+    bins = packing.pack(np.arange(packing.width)[None])
 
     def within(tree: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        return sums[:, None, None] * (leaf_of(tree, bins) == wanted[:, None, None])
+        return histogram * (leaf_of(tree, bins, packing) == wanted[:, None, None])
 
     tree = grow(1, rules, within)[0]
-    return (tree["total"] / tree["count"])[leaf_of(tree, bins)]
+    return (tree["total"] / tree["count"])[leaf_of(tree, bins, packing)]
