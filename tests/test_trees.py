@@ -1,9 +1,12 @@
 """Packed bins give the histograms of plain ones, and trees grow from them in little memory."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from placewise.models.packing import Packing
+from placewise.models.trees import LEAF, Rules, grow, histogram_source
 
 
 @pytest.mark.parametrize("bin_counts", [(32, 1, 2, 32, 5, 7, 19), (300, 3, 9), (70_000, 2, 2)])
@@ -18,3 +21,17 @@ def test_features_that_share_a_word_are_counted_apart(bin_counts):
             for line, sums in zip(bins[:, rows], found, strict=True):
                 assert (sums.real == np.bincount(line, None, max(bin_counts))).all()
                 assert (sums.imag == np.bincount(line, target[rows], max(bin_counts))).all()
+
+
+def test_a_deep_tree_does_not_copy_the_histograms_of_a_level():
+    chance, size, features = np.random.default_rng(5), 20_000, 100
+    bins, packing = chance.integers(0, 32, (features, size)), Packing([32] * features)
+    source = histogram_source(packing.pack(bins), bins[:20].sum(axis=0).astype(float), packing)
+    tracemalloc.start()
+    try:
+        tree, _ = grow(1, Rules(17, 5, features // 2, 1), source)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    widest = np.bincount(np.log2(tree["number"][tree["feature"] != LEAF]).astype(int)).max()
+    assert peak < 2 * widest * features * 32 * np.dtype(complex).itemsize
