@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from placewise.models import boosting
 from placewise.models.early_stopping import fit_until_stale
 from placewise.models.examples import Examples
 from placewise.models.recipes import ABSOLUTE_LOSS_BOOSTING
@@ -19,3 +20,16 @@ def test_no_tree_prepares_the_rows_again(spark):
     assert jobs() < 4 * len(stopped.trees)
     kept = stopped.best_model(spark).errors_by_tree(examples.validation)
     assert kept == pytest.approx(stopped.validation_errors[: stopped.best_trees])
+
+
+def test_a_further_tree_takes_one_job_for_each_level(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1_000)
+    ids = (F.col("id").cast("string").alias(name) for name in IDS)
+    table = spark.range(2_000).select(*ids, F.rand(1).alias("x"), F.rand(100).alias(LABEL))
+    booster = ABSOLUTE_LOSS_BOOSTING.with_params(max_depth=3).estimator("features", LABEL)
+    rounds = boosting.boost(booster, Examples.prepare(table, ["x"]), None, F.lit(True))
+    next(rounds)
+    with counting_jobs(spark) as jobs:
+        second = next(rounds)
+    rounds.close()
+    assert jobs() == int(second.nodes["number"][-1]).bit_length() - 1 == 3
