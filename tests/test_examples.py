@@ -18,3 +18,9 @@ def test_copies_are_counted_on_stored_columns(spark, monkeypatch, broadcast_cell
     assert rows.count() == 2
     assert by_key(rows, "player_id", "copies", "kills") == {"once": (1, 1), "thrice": (3, 0)}
     assert list(by_key(rows, "player_id", VECTOR)["once"]) == [1, 500]
+
+
+@pytest.mark.parametrize("store", [Examples.prepare, Examples.with_copies])
+def test_examples_are_stored_densely(spark, store):
+    rows = store(frame(spark, [player("once")]), ["kills"]).rows
+    assert any(name.endswith(".zstd.parquet") for name in rows.inputFiles())
