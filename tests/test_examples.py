@@ -1,8 +1,10 @@
 """Examples are stored as columns, and their copies collapse without a shuffle of the others."""
 
 import pytest
+from pyspark.ml.feature import MinMaxScaler
 
 from placewise.models.examples import VECTOR, Examples, HoldOut
+from placewise.models.model import fit_scaler
 from placewise.operators import skew
 from tests.support import by_key, frame, plan_of, player
 
@@ -24,3 +26,17 @@ def test_copies_are_counted_on_stored_columns(spark, monkeypatch, broadcast_cell
 def test_examples_are_stored_densely(spark, store):
     rows = store(frame(spark, [player("once")]), ["kills"]).rows
     assert any(name.endswith(".zstd.parquet") for name in rows.inputFiles())
+
+
+def test_ranges_need_no_vectors_and_equal_those_of_mllib(spark):
+    players = [
+        player("low", kills=-3, walk_distance=float("nan"), heals=None),
+        player("middle", kills=None, walk_distance=7.5, heals=None),
+        player("high", kills=0, walk_distance=9.0, heals=None),
+    ]
+    examples = Examples.with_copies(frame(spark, players), ["kills", "walk_distance", "heals"])
+    expected = MinMaxScaler(inputCol=VECTOR).fit(examples.rows)
+    for rows in (examples.rows.drop(VECTOR), examples.rows.select(VECTOR)):
+        found = fit_scaler(Examples(rows, examples.features))
+        assert found.originalMin == expected.originalMin
+        assert found.originalMax == expected.originalMax
