@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from placewise.models import boosting
 from placewise.models.examples import VECTOR, Examples
@@ -61,3 +62,10 @@ def test_a_deep_tree_takes_fewer_jobs_than_it_has_levels(spark, examples, monkey
     with counting_jobs(spark) as jobs:
         model = Model.fit(recipe, examples)
     assert jobs() < sum(tree.depth for tree in model.learner.trees) == 4 * 17
+
+
+def test_no_pass_has_to_decompress_the_cached_rows(examples, monkeypatch):
+    levels, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, how: levels.append(how) or persist(rdd, how))
+    Model.fit(Recipe("boosted", {"n_estimators": 2}, scaling=False), examples)
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 3
