@@ -40,3 +40,13 @@ def test_ranges_need_no_vectors_and_equal_those_of_mllib(spark):
         found = fit_scaler(Examples(rows, examples.features))
         assert found.originalMin == expected.originalMin
         assert found.originalMax == expected.originalMax
+
+
+def test_features_are_built_by_methods_that_the_jvm_compiles(spark, configure):
+    setting, table = "spark.sql.codegen.hugeMethodLimit", frame(spark, [player("once")])
+    configure(setting, "20000")
+    Examples.assemble(table, ["kills"], HoldOut())
+    assert spark.conf.get(setting) == "20000"
+    spark.conf.unset(setting)
+    Examples.assemble(table, ["kills"], HoldOut())
+    assert spark.conf.get(setting) == "8000"
