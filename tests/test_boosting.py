@@ -1,5 +1,7 @@
 """Boosting on binned blocks gives MLlib's trees, wherever the rows lie, in few jobs."""
 
+import gc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -69,3 +71,12 @@ def test_no_pass_has_to_decompress_the_cached_rows(examples, monkeypatch):
     monkeypatch.setattr(RDD, "persist", lambda rdd, how: levels.append(how) or persist(rdd, how))
     Model.fit(Recipe("boosted", {"n_estimators": 2}, scaling=False), examples)
     assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 3
+
+
+def test_workers_stop_sweeping_their_modules_between_passes(spark):
+    def swept_share(_) -> float:
+        return len(gc.get_objects()) / (len(gc.get_objects()) + gc.get_freeze_count())
+
+    keyed = spark.sparkContext.parallelize([(0, 0), (1, 1)]).partitionBy(2)
+    blocks, scores = (keyed.map(make, preservesPartitioning=True) for make in (dict.fromkeys, list))
+    assert boosting._with_predictions(blocks, scores).map(swept_share).max() < 0.5
