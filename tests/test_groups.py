@@ -1,6 +1,7 @@
 """Group statistics, ranks and joins give the same answers however a table is skewed."""
 
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from placewise.operators.ordering import with_ordinal, with_running_total
 from placewise.operators.skew import SALT, HotKeys, lookup_join, salted, salted_join
 from placewise.operators.wide_ranks import mean_positions
 from placewise.plans import ranks, ranks_sql
+from placewise.runtime import scratch_table
 from placewise.sources.literals import small_table
 from tests.support import assert_matches_sql, assert_same_rows, by_key, from_pandas, plan_of
 
@@ -73,6 +75,47 @@ def test_standings_match_pandas(spark, purchases, any_skew):
     assert_same_rows(found.select(*expected.columns).collect(), from_pandas(expected))
 
 
+def test_blocks_of_a_hot_group_agree_on_ties_and_odd_values(spark, hot_above, monkeypatch):
+    hot_above(0)
+    monkeypatch.setattr(groups, "SUBGROUPS_PER_BLOCK", 7)
+    values = [0.0, -0.0, 1.5, np.inf, -np.inf, np.nan, None, -2.0, 1.5]
+    members = [(n, "ab"[n % 2], values[n % 9]) for n in range(60)] + [(60, "blank", None)]
+
+    def calculate(rows, shops):
+        places = {"up": F.col("best"), "none": F.lit(None), "down": -F.col("best")}
+        return shops.standings(rows, {}, {"best": F.max("x")}, places)
+
+    rows = small_table(spark, members, "id int, shop string, x double")
+    found = per_group(rows, "shop", calculate, "id").select("id", "up", "none", "down")
+
+    table = pd.DataFrame(members, columns=rows.columns)
+    x = table.groupby("shop").x
+    expected = table[["id"]].assign(up=x.rank(ascending=False), none=np.nan, down=x.rank())
+    assert_same_rows(found.collect(), from_pandas(expected))
+
+
+def test_a_hot_group_is_not_shuffled_once_per_formula(spark, hot_above, configure, monkeypatch):
+    rows, plans = spark.range(400).selectExpr("id", "'big' AS shop", "id % 10 AS x"), []
+    places = {f"place_{n}": F.col("best") + n for n in range(40)}
+
+    def calculate(rows, shops):
+        return shops.standings(rows, {}, {"best": F.max("x")}, places)
+
+    def noting(table):
+        plans.append(plan_of(table))
+        return scratch_table(table)
+
+    hot_above(100)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_CELLS", 100)
+    monkeypatch.setattr(groups, "scratch_table", noting)
+    found = by_key(per_group(rows, "shop", calculate, "id"), "id", *places)
+    assert found == {n: (380.5 - 40 * (n % 10),) * 40 for n in range(400)}
+    above_stacked_rows = "".join(plans).split("Generate posexplode")[:-1]
+    steps = (re.findall(r"Join|\w+Aggregate|Exchange|Sort", part) for part in above_stacked_rows)
+    assert {step[-1] for step in steps} == {"HashAggregate"}
+
+
 def test_weighted_ranks_and_ordinals_of_subgroups(spark, either_way):
     members = [("four", 9)] * 4 + [("pair", 5)] * 2 + [("other", 5)] * 2 + [("blank", None)]
     rows = small_table(spark, [("m", *member) for member in members], "m string, t string, x int")

@@ -6,6 +6,7 @@ import pytest
 
 from placewise.catalog import available_jobs
 from placewise.operators import groups
+from placewise.players import full_features
 from placewise.runtime import scratch_table
 from placewise.sources import tables
 from tests.support import assert_same_rows, plan_of
@@ -44,6 +45,16 @@ def test_sorts_do_not_grow_with_the_number_of_ranks(spark, small_data):
     assert plan_of(JOBS["training_features"](spark, small_data)).count("- Sort [") == 2
 
 
+@pytest.mark.parametrize("name", ["training_features", "scoring_features"])
+def test_feature_tasks_grow_with_the_rows_in_one_shuffle(spark, small_data, monkeypatch, name):
+    expected = JOBS[name](spark, small_data).collect()
+    monkeypatch.setattr(full_features, "ROWS_PER_TASK", len(expected) // 12, raising=False)
+    features = JOBS[name](spark, small_data)
+    assert plan_of(features).count("Exchange") == 1 and plan_of(features).count("- Sort [") == 2
+    assert features.rdd.getNumPartitions() >= 12
+    assert_same_rows(features.collect(), expected)
+
+
 def test_hot_matches_take_few_jobs_and_change_nothing(spark, medium_data, hot_above, monkeypatch):
     expected, stored = JOBS["training_features"](spark, medium_data).collect(), []
 
