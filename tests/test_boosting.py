@@ -80,3 +80,21 @@ def test_workers_stop_sweeping_their_modules_between_passes(spark):
     keyed = spark.sparkContext.parallelize([(0, 0), (1, 1)]).partitionBy(2)
     blocks, scores = (keyed.map(make, preservesPartitioning=True) for make in (dict.fromkeys, list))
     assert boosting._with_predictions(blocks, scores).map(swept_share).max() < 0.5
+
+
+def test_features_that_rarely_vary_add_little_to_the_shuffle(spark, monkeypatch):
+    chance, size, features = np.random.default_rng(3), 3_000, [f"rare_{n}" for n in range(60)]
+    shape = size, len(features)
+    values = chance.integers(1, 30, shape) * (chance.random(shape) < 0.05)
+    table = pd.DataFrame(values, columns=features).assign(**{LABEL: values[:, 0] / 30})
+    table = table.assign(**dict.fromkeys(IDS, np.arange(size).astype(str)))
+    examples = Examples.with_copies(spark.createDataFrame(table), features)
+    partition_by, shuffled = RDD.partitionBy, []
+
+    def weighing(pairs, *layout):
+        shuffled.append(pairs.values().map(len).sum())
+        return partition_by(pairs, *layout)
+
+    monkeypatch.setattr(RDD, "partitionBy", weighing)
+    Model.fit(Recipe("boosted", {"n_estimators": 1}, scaling=False), examples)
+    assert 0 < sum(shuffled) < values.size / 3
